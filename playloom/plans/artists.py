@@ -129,3 +129,10 @@ def artist_key_check(dim: DataFrame) -> DataFrame:
     """Keys held by more than one row; NULL keys are one row whenever there are any."""
     counts = dim.groupBy("surrogate_key").agg(F.count(F.lit(1)).alias("n_rows"))
     return counts.where((F.col("n_rows") > 1) | F.col("surrogate_key").isNull())
+
+
+# DuckDB restatement over a view named artist_dim.
+ARTIST_KEY_CHECK_SQL = """
+SELECT surrogate_key, count(*) AS n_rows FROM artist_dim
+GROUP BY 1 HAVING count(*) > 1 OR surrogate_key IS NULL
+"""

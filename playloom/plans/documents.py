@@ -226,5 +226,68 @@ def missing_listener_days(listeners: DataFrame, track_pages: DataFrame, first_da
 
 def landing_rows(track_pages: DataFrame) -> DataFrame:
     """The response that lands for each listener-day: latest successful, body byte-exact."""
-    return (with_day(latest_successful(track_pages.select(*PAGE_COLUMNS, "http_status")))
+    pages = with_day(successful(track_pages.select(*PAGE_COLUMNS, "http_status")))
+    return (latest_per_group(pages, ["user_name", "day"], latest_first())
             .select("user_name", "day", "response_id", "fetched_at", "body"))
+
+
+# DuckDB restatements over views named like the tables. The date range of the
+# named queries is that of the successful responses.
+
+UTC_DAY_SQL = "(DATE '1970-01-01' + CAST(floor({c} / 86400) AS INTEGER))"
+
+PLAY_DAY_WINDOWS_SQL = f"""
+SELECT response_id, {UTC_DAY_SQL.format(c='from_uts')} AS day,
+       strftime({UTC_DAY_SQL.format(c='from_uts')}, '%y%m%d') AS stamp_start,
+       strftime({UTC_DAY_SQL.format(c='to_uts')}, '%Y%m%d') AS stamp_end,
+       (from_uts % 86400 = 0 AND to_uts - from_uts = 86400) AS whole_day
+FROM track_pages
+"""
+
+REQUESTS_SQL = f"""
+WITH r AS (SELECT {UTC_DAY_SQL.format(c='min(from_uts)')} AS s, {UTC_DAY_SQL.format(c='max(from_uts)')} AS e
+           FROM track_pages WHERE http_status = 200),
+l AS (SELECT user_name,
+             greatest(r.s, coalesce(fetch_from, CAST(timezone('UTC', registered_at) AS DATE))) AS st, r.e
+      FROM listeners, r)
+SELECT user_name, CAST(g.d AS DATE) AS day,
+       CAST((CAST(g.d AS DATE) - DATE '1970-01-01') AS BIGINT) * 86400 AS from_uts,
+       CAST((CAST(g.d AS DATE) - DATE '1970-01-01') AS BIGINT) * 86400 + 86400 AS to_uts,
+       strftime(CAST(g.d AS DATE), '%y%m%d') AS day_stamp, 200 AS page_limit
+FROM l, generate_series(CAST(l.st AS TIMESTAMP), CAST(l.e AS TIMESTAMP), INTERVAL 1 DAY) AS g(d)
+WHERE l.st <= l.e
+"""
+
+PLAY_REQUESTS_SQL = REQUESTS_SQL
+
+GOOD_BODY_SQL = ("(http_status = 200 AND CASE WHEN json_valid(body) THEN "
+                 "coalesce(json_type(body, '$.recenttracks') = 'OBJECT', false) ELSE false END)")
+
+MISSING_LISTENER_DAYS_SQL = f"""
+WITH q AS ({REQUESTS_SQL}),
+a AS (SELECT user_name, from_uts, count(*) AS attempts, max(CASE WHEN {GOOD_BODY_SQL} THEN 1 ELSE 0 END) AS covered
+      FROM track_pages GROUP BY 1, 2)
+SELECT q.user_name, q.day, CAST(coalesce(a.attempts, 0) AS INTEGER) AS attempts
+FROM q LEFT JOIN a ON q.user_name = a.user_name AND q.from_uts = a.from_uts
+WHERE coalesce(a.covered, 0) = 0
+"""
+
+FAILED_PLAY_FETCHES_SQL = f"""
+WITH g AS (
+  SELECT user_name, from_uts, http_status, fetched_at,
+         count(*) OVER (PARTITION BY user_name, from_uts) AS attempts,
+         max(CASE WHEN {GOOD_BODY_SQL} THEN 1 ELSE 0 END) OVER (PARTITION BY user_name, from_uts) AS any_good,
+         row_number() OVER (PARTITION BY user_name, from_uts ORDER BY fetched_at DESC, response_id DESC) AS rn
+  FROM track_pages)
+SELECT user_name, {UTC_DAY_SQL.format(c='from_uts')} AS day, CAST(attempts AS INTEGER) AS attempts,
+       http_status AS last_status, fetched_at AS last_fetched_at
+FROM g WHERE rn = 1 AND any_good = 0
+"""
+
+RAW_RESPONSE_LANDING_SQL = f"""
+SELECT user_name, {UTC_DAY_SQL.format(c='from_uts')} AS day, response_id, fetched_at, body FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_name, {UTC_DAY_SQL.format(c='from_uts')}
+                               ORDER BY fetched_at DESC, response_id DESC) AS rn
+  FROM track_pages WHERE http_status = 200)
+WHERE rn = 1
+"""

@@ -154,3 +154,82 @@ def stale_history_keys(history: DataFrame) -> DataFrame:
             .groupBy("user_name", "listen_date", "stored_key", "recomputed_key")
             .agg(F.count(F.lit(1)).alias("n_rows")))
 
+
+
+# DuckDB restatements over views named like the tables; the load time is the
+# default one of the named queries.
+
+PLAY_KEY_SQL = ("md5(artist_mbid || artist_name || CAST(streamable AS VARCHAR) || mbid || album_mbid"
+                " || album_name || song_name || song_url || strftime(dt_listen, '%Y-%m-%d %H:%M:%S'))")
+
+TYPED_STAGING_SQL = """
+SELECT * FROM (
+  SELECT row_id, user_name, coalesce(artist_mbid, '') AS artist_mbid, coalesce(artist_name, '') AS artist_name,
+         try_cast(streamable AS SMALLINT) AS streamable, coalesce(mbid, '') AS mbid,
+         coalesce(album_mbid, '') AS album_mbid, coalesce(album_name, '') AS album_name,
+         coalesce(song_name, '') AS song_name, coalesce(song_url, '') AS song_url,
+         coalesce(try_strptime(dt_listen, '%d %b %Y, %H:%M'), try_strptime(dt_listen, '%d %b %Y %H:%M')) AS dt_listen
+  FROM staged_plays)
+WHERE dt_listen IS NOT NULL AND streamable IS NOT NULL
+"""
+
+KEYED_STAGING_SQL = f"""
+SELECT *, {PLAY_KEY_SQL} AS surrogate_key, CAST(dt_listen AS DATE) AS listen_date FROM ({TYPED_STAGING_SQL})
+"""
+
+UNSAVED_STAGED_SQL = f"""
+SELECT * FROM ({KEYED_STAGING_SQL}) s
+WHERE NOT EXISTS (SELECT 1 FROM listen_history h WHERE h.user_name = s.user_name
+                  AND h.listen_date = s.listen_date AND h.surrogate_key = s.surrogate_key)
+"""
+
+TYPED_STAGING_RELOAD_SQL = f"""
+SELECT row_id, user_name, artist_mbid, artist_name, streamable, mbid, album_mbid, album_name, song_name,
+       song_url, dt_listen FROM ({TYPED_STAGING_SQL})
+"""
+
+UNSAVED_PLAYS_SQL = f"""
+SELECT row_id, surrogate_key, user_name, artist_mbid, artist_name, streamable, mbid, album_mbid,
+       album_name, song_name, song_url, dt_listen FROM ({UNSAVED_STAGED_SQL})
+"""
+
+STAGED_HISTORY_LOAD_SQL = f"""
+SELECT surrogate_key, user_name, artist_mbid, artist_name, streamable, mbid, album_mbid, album_name,
+       song_name, song_url, dt_listen, TIMESTAMPTZ '2025-01-01 00:00:00+00' AS dt_insert, listen_date
+FROM ({UNSAVED_STAGED_SQL})
+"""
+
+HISTORY_BOOTSTRAP_SQL = f"""
+SELECT surrogate_key, user_name, artist_mbid, artist_name, streamable, mbid, album_mbid, album_name,
+       song_name, song_url, dt_listen, TIMESTAMPTZ '2025-01-01 00:00:00+00' AS dt_insert, listen_date
+FROM ({KEYED_STAGING_SQL})
+"""
+
+PLAY_SURROGATE_KEYS_SQL = f"SELECT row_id, surrogate_key FROM ({KEYED_STAGING_SQL})"
+
+LISTEN_TIME_PARSE_SQL = """
+SELECT row_id, dt_listen AS dt_text,
+       coalesce(try_strptime(dt_listen, '%d %b %Y, %H:%M'), try_strptime(dt_listen, '%d %b %Y %H:%M')) AS dt_listen
+FROM staged_plays
+"""
+
+DATED_STAGED_ROWS_SQL = "SELECT * FROM staged_plays WHERE dt_listen IS NOT NULL AND dt_listen <> ''"
+
+STAGED_COLUMN_MAPPING_SQL = """
+SELECT row_id, user_name, coalesce(artist_mbid, '') AS artist_mbid, coalesce(artist_name, '') AS artist_name,
+       coalesce(streamable, '') AS streamable, coalesce(mbid, '') AS mbid, coalesce(album_mbid, '') AS album_mbid,
+       coalesce(album_name, '') AS album_name, coalesce(song_name, '') AS song_name,
+       coalesce(song_url, '') AS song_url, dt_listen
+FROM staged_plays WHERE dt_listen IS NOT NULL AND dt_listen <> ''
+"""
+
+AUDIT_COLUMN_BACKFILL_SQL = "SELECT *, TIMESTAMPTZ '2025-01-01 00:00:00+00' AS dt_insert FROM staged_plays"
+
+HISTORY_REKEY_SQL = f"SELECT * REPLACE ({PLAY_KEY_SQL} AS surrogate_key) FROM listen_history"
+
+STALE_HISTORY_KEYS_SQL = f"""
+SELECT user_name, listen_date, stored_key, recomputed_key, count(*) AS n_rows FROM (
+  SELECT user_name, listen_date, surrogate_key AS stored_key, {PLAY_KEY_SQL} AS recomputed_key FROM listen_history)
+WHERE stored_key IS DISTINCT FROM recomputed_key OR stored_key IS NULL OR recomputed_key IS NULL
+GROUP BY ALL
+"""

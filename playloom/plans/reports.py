@@ -159,3 +159,96 @@ def tag_plays_by_year(history: DataFrame, dim: DataFrame) -> DataFrame:
     return (per_user.join(broadcast_if_small(tags), "artist_name")
             .groupBy("tag", "year")
             .agg(F.sum("plays").alias("plays"), F.countDistinct("user_name").alias("listeners")))
+
+
+# DuckDB restatements of the reports, over views named like the tables. The
+# report date is the default one: two days after the newest saved day.
+
+DAYTIME_PLAYS_SQL = """
+SELECT * FROM listen_history
+WHERE hour(dt_listen + INTERVAL 5 HOUR) > 7 AND hour(dt_listen + INTERVAL 5 HOUR) < 22
+"""
+
+DAYTIME_COUNTS_RANKED_SQL = """
+WITH c AS (
+  SELECT CAST(year(dt_listen) AS INTEGER) AS year, rpad(strftime(dt_listen, '%A'), 9, ' ') AS day,
+         count(*) AS cnt
+  FROM listen_history
+  WHERE hour(dt_listen + INTERVAL 5 HOUR) > 7 AND hour(dt_listen + INTERVAL 5 HOUR) < 22
+  GROUP BY 1, 2)
+SELECT CAST(row_number() OVER (ORDER BY cnt, year, day) AS INTEGER) AS rank, year, day, cnt FROM c
+"""
+
+DAYTIME_COUNTS_BY_USER_SQL = """
+SELECT user_name, CAST(year(dt_listen) AS INTEGER) AS year, rpad(strftime(dt_listen, '%A'), 9, ' ') AS day,
+       count(*) AS cnt
+FROM listen_history
+WHERE hour(dt_listen + INTERVAL 5 HOUR) > 7 AND hour(dt_listen + INTERVAL 5 HOUR) < 22
+GROUP BY 1, 2, 3
+"""
+
+LATEST_PLAYS_SQL = """
+SELECT user_name, position, dt_listen, song, dt_local, dt_insert FROM (
+  SELECT user_name,
+         CAST(row_number() OVER (PARTITION BY user_name ORDER BY dt_listen DESC NULLS FIRST,
+                                 surrogate_key ASC NULLS LAST, dt_insert ASC) AS INTEGER) AS position,
+         dt_listen, artist_name || ' :: ' || album_name || ' :: ' || song_name AS song,
+         dt_listen + INTERVAL 5 HOUR AS dt_local, dt_insert
+  FROM listen_history)
+WHERE position <= 10
+"""
+
+LISTEN_HOUR_PROFILE_SQL = """
+SELECT user_name, CAST(hour(dt_listen + INTERVAL 5 HOUR) AS INTEGER) AS local_hour, count(*) AS plays,
+       count(DISTINCT CAST(dt_listen + INTERVAL 5 HOUR AS DATE)) AS days
+FROM listen_history WHERE dt_listen IS NOT NULL GROUP BY 1, 2
+"""
+
+TOP_ARTISTS_SQL = """
+SELECT user_name, year, rank, artist_name, plays FROM (
+  SELECT user_name, CAST(year(dt_listen) AS INTEGER) AS year, artist_name, count(*) AS plays,
+         CAST(row_number() OVER (PARTITION BY user_name, year(dt_listen)
+                                 ORDER BY count(*) DESC, artist_name ASC) AS INTEGER) AS rank
+  FROM listen_history WHERE artist_name IS NOT NULL
+  GROUP BY user_name, year(dt_listen), artist_name)
+WHERE rank <= 10
+"""
+
+PLAYS_TWO_DAYS_BACK_SQL = """
+SELECT user_name, artist_mbid, artist_name FROM listen_history
+WHERE listen_date = (SELECT max(listen_date) FROM listen_history)
+"""
+
+ARTISTS_FOR_DAY_SQL = """
+SELECT DISTINCT artist_name FROM listen_history
+WHERE listen_date = (SELECT max(listen_date) FROM listen_history)
+"""
+
+ARTISTS_ALL_HISTORY_SQL = "SELECT DISTINCT artist_name FROM listen_history"
+
+ARTIST_LOOKUP_REQUESTS_SQL = """
+SELECT DISTINCT artist_name, 'ru' AS lang FROM listen_history
+WHERE listen_date = (SELECT max(listen_date) FROM listen_history) AND artist_name IS NOT NULL
+"""
+
+CURRENT_DIM_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY artist_name ORDER BY dt_insert DESC, surrogate_key DESC) AS rn
+  FROM artist_dim) WHERE rn = 1
+"""
+
+ENRICHED_PLAYS_SQL = f"""
+WITH d AS ({CURRENT_DIM_SQL})
+SELECT h.surrogate_key, h.user_name, h.artist_name, h.song_name, h.dt_listen, h.listen_date,
+       d.surrogate_key AS dim_key, d.artist_url, d.tags, d.dt_published
+FROM listen_history h LEFT JOIN d ON h.artist_name = d.artist_name
+"""
+
+TAG_PLAYS_BY_YEAR_SQL = f"""
+WITH d AS ({CURRENT_DIM_SQL}),
+t AS (SELECT DISTINCT d.artist_name, lower(trim(u.tag, ' ')) AS tag FROM d, unnest(d.tags) AS u(tag))
+SELECT t.tag, CAST(year(h.dt_listen) AS INTEGER) AS year, count(*) AS plays,
+       count(DISTINCT h.user_name) AS listeners
+FROM listen_history h JOIN t ON h.artist_name = t.artist_name
+WHERE t.tag IS NOT NULL GROUP BY 1, 2
+"""
