@@ -20,6 +20,7 @@ from playloom.operators.responses import (
     earliest_first, latest_first, LISTENER_DAY, PAGE_LIMIT, explode_records, is_marker,
     latest_successful, parse_document, record_fields, records_of, successful, track_text, with_day)
 from playloom.schemas import TRACK_RECORD
+from playloom.sources.landing import landing_rows
 from playloom.functions.timefmt import SECONDS_PER_DAY
 
 PAGE_COLUMNS = ["response_id", "user_name", "from_uts", "fetched_at", "body"]
@@ -224,11 +225,34 @@ def missing_listener_days(listeners: DataFrame, track_pages: DataFrame, first_da
             .select("user_name", "day", F.coalesce(F.col("attempts"), F.lit(0)).alias("attempts")))
 
 
-def landing_rows(track_pages: DataFrame) -> DataFrame:
+def compact_export_rows(track_pages: DataFrame) -> DataFrame:
+    """Rows of the eight-column export: every record but a leading marker, '' for absent text."""
+    recs = with_day(_latest_records(track_pages))
+    kept = recs.where(~((F.col("position") == 0) & F.col("is_marker")))
+    return kept.select("user_name", "day", "position",
+                       *record_fields(F.col("record"), absent="", streamable=False))
+
+
+def projected_export_split(track_pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(accepted, rejected) records of the ten-column export; markers are in neither."""
+    r = F.col("record")
+    recs = with_day(_latest_records(track_pages)).where(~F.col("is_marker"))
+    reason = (F.when(r["artist"].isNull(), F.lit("no_artist"))
+              .when(r["album"].isNull(), F.lit("no_album"))
+              .when(r["date"].isNull(), F.lit("no_date"))
+              .when(F.coalesce(F.size(r["image"]), F.lit(0)) <= 0, F.lit("no_image")))
+    tagged = recs.withColumn("reason", reason)
+    accepted = (tagged.where(F.col("reason").isNull())
+                .select("user_name", "day", "position", *record_fields(r, absent="", image=True)))
+    rejected = (tagged.where(F.col("reason").isNotNull())
+                .select("response_id", "user_name", "day", "position", "reason",
+                        F.to_json(r).alias("record")))
+    return accepted, rejected
+
+
+def raw_response_landing(track_pages: DataFrame) -> DataFrame:
     """The response that lands for each listener-day: latest successful, body byte-exact."""
-    pages = with_day(successful(track_pages.select(*PAGE_COLUMNS, "http_status")))
-    return (latest_per_group(pages, ["user_name", "day"], latest_first())
-            .select("user_name", "day", "response_id", "fetched_at", "body"))
+    return landing_rows(track_pages).select("user_name", "day", "response_id", "fetched_at", "body")
 
 
 # DuckDB restatements over views named like the tables. The date range of the

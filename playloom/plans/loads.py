@@ -51,16 +51,16 @@ def plays_of_responses(responses: DataFrame) -> DataFrame:
     return P.keyed(P.plays_from_records(recs, ["user_name", "from_uts"]))
 
 
-def play_backfill_plan(track_pages: DataFrame, history: DataFrame, first_day: dt.date,
-                       last_day: dt.date, load_ts) -> tuple[DataFrame, DataFrame]:
-    """Rows a day-by-day load of [first, last] would append, in one job, and drop counts.
+def load_plan(responses: DataFrame, history: DataFrame, load_ts,
+              several_days: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Rows a day-by-day load of ``responses`` (one per listener-day) would append, and drop counts.
 
     Days are loaded as if in order: a key appended by an earlier day is not
     appended again by a later day's response.
     """
-    plays = plays_of_responses(responses_for_days(track_pages, first_day, last_day))
+    plays = plays_of_responses(responses)
     good = P.loadable(plays)
-    if first_day != last_day:
+    if several_days:
         good = first_batch_wins(good, "from_uts")
     delta = (unsaved_plays(good, history)
              .withColumn("dt_insert", F.lit(load_ts).cast("timestamp"))
@@ -68,6 +68,13 @@ def play_backfill_plan(track_pages: DataFrame, history: DataFrame, first_day: dt
     return delta, P.drop_counts(plays)
 
 
+def play_backfill_plan(track_pages: DataFrame, history: DataFrame, first_day: dt.date,
+                       last_day: dt.date, load_ts) -> tuple[DataFrame, DataFrame]:
+    """The backfill of [first, last] straight from the response log."""
+    return load_plan(responses_for_days(track_pages, first_day, last_day), history, load_ts,
+                     several_days=first_day != last_day)
+
+
 def play_backfill(track_pages: DataFrame, history: DataFrame, first_day: dt.date,
                   last_day: dt.date, load_ts) -> DataFrame:
     return play_backfill_plan(track_pages, history, first_day, last_day, load_ts)[0]

@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 
 from playloom.plans import artists as AR
 from playloom.plans import audits, documents as D, loads as L, reports as R
-from playloom.session import require_utc
+from playloom.plans import catalog as C
+from playloom.plans import jobs as J
+from playloom.sources.tables import table_path
+from playloom.session import require_utc, scratch_path
 from playloom.sources.tables import read_table
 
 # Load time stamped on rows written by the default runs.
@@ -217,7 +220,7 @@ def missing_listener_days(spark, base):
 
 
 def raw_response_landing(spark, base):
-    return D.landing_rows(_t(spark, base, "track_pages"))
+    return D.raw_response_landing(_t(spark, base, "track_pages"))
 
 
 # artists
@@ -279,3 +282,39 @@ def failed_artist_lookups(spark, base):
 
 def artist_key_check(spark, base):
     return AR.artist_key_check(_t(spark, base, "artist_dim"))
+
+
+# queries whose job writes files; outputs go to a fresh folder under the checkpoint root
+
+def compact_play_export(spark, base):
+    return J.export_compact(_t(spark, base, "track_pages"), scratch_path(spark, "compact-export"))
+
+
+def projected_play_export(spark, base):
+    return J.export_projected(_t(spark, base, "track_pages"), scratch_path(spark, "projected-export"),
+                              scratch_path(spark, "projected-quarantine"))
+
+
+def csv_round_trip(spark, base):
+    return J.csv_round_trip(_t(spark, base, "staged_plays"), scratch_path(spark, "staged-csv"))
+
+
+def history_partitioned_write(spark, base):
+    return J.rewrite_history_partitioned(_t(spark, base, "listen_history"), scratch_path(spark, "history"))
+
+
+def daily_run(spark, base):
+    run_date = _last_day(spark, base) + dt.timedelta(days=1)
+    return J.daily_run_plan(_t(spark, base, "track_pages"), _t(spark, base, "listen_history"),
+                            _t(spark, base, "artist_pages"), _t(spark, base, "artist_dim"), run_date, LOAD_TS)
+
+
+def unsaved_plays_view(spark, base):
+    return C.define_unsaved_view(spark, "unsaved_plays_view",
+                                 C.parquet_source(table_path(base, "staged_plays")),
+                                 C.parquet_source(table_path(base, "listen_history")))
+
+
+def table_migration(spark, base):
+    return C.migrate_tables(spark, _t(spark, base, "listen_history"), _t(spark, base, "artist_dim"),
+                            scratch_path(spark, "warehouse"))
