@@ -33,15 +33,16 @@ def unsaved_plays(batch: DataFrame, history: DataFrame,
     return batch.join(saved, list(keys), "left_anti")
 
 
-def first_batch_wins(plays: DataFrame, batch_col: str,
+def first_batch_wins(plays: DataFrame, batch_col: str | Sequence[str],
                      keys: Sequence[str] = PLAY_MATCH_KEYS) -> DataFrame:
     """Across several batches loaded in order, keep each key only from the first batch holding it.
 
     Equal rows of that batch are all kept, as a one-at-a-time load would save them.
     """
+    order = F.col(batch_col) if isinstance(batch_col, str) else F.struct(*batch_col)
     w = Window.partitionBy(*keys)
-    return (plays.withColumn("_first", F.min(batch_col).over(w))
-            .where(F.col(batch_col) == F.col("_first")).drop("_first"))
+    return (plays.withColumn("_batch", order).withColumn("_first", F.min("_batch").over(w))
+            .where(F.col("_batch") == F.col("_first")).drop("_first", "_batch"))
 
 
 def latest_staged_per_key(staged: DataFrame, key: str = "surrogate_key",

@@ -10,6 +10,7 @@ scrobble stays two rows).
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,23 +46,24 @@ def responses_for_days(track_pages: DataFrame, first_day: dt.date, last_day: dt.
     return latest_successful(pages.where(in_range))
 
 
-def plays_of_responses(responses: DataFrame) -> DataFrame:
+def plays_of_responses(responses: DataFrame, order: Sequence[str] = ("from_uts",)) -> DataFrame:
     """All records of the responses as typed, keyed plays with ``drop_reason``."""
-    recs = explode_records(responses.select("user_name", "from_uts", "body"))
-    return P.keyed(P.plays_from_records(recs, ["user_name", "from_uts"]))
+    keep = ["user_name", *[c for c in order if c != "user_name"]]
+    recs = explode_records(responses.select(*keep, "body"))
+    return P.keyed(P.plays_from_records(recs, keep))
 
 
-def load_plan(responses: DataFrame, history: DataFrame, load_ts,
-              several_days: bool = True) -> tuple[DataFrame, DataFrame]:
-    """Rows a day-by-day load of ``responses`` (one per listener-day) would append, and drop counts.
+def load_plan(responses: DataFrame, history: DataFrame, load_ts, several_days: bool = True,
+              order: Sequence[str] = ("from_uts",)) -> tuple[DataFrame, DataFrame]:
+    """Rows a one-by-one load of ``responses`` (one per listener-day) would append, and drop counts.
 
-    Days are loaded as if in order: a key appended by an earlier day is not
-    appended again by a later day's response.
+    Responses are loaded as if in ``order`` (window day by default): a key
+    appended by an earlier response is not appended again by a later one.
     """
-    plays = plays_of_responses(responses)
+    plays = plays_of_responses(responses, order)
     good = P.loadable(plays)
     if several_days:
-        good = first_batch_wins(good, "from_uts")
+        good = first_batch_wins(good, list(order))
     delta = (unsaved_plays(good, history)
              .withColumn("dt_insert", F.lit(load_ts).cast("timestamp"))
              .select(*HISTORY_COLUMNS))

@@ -17,6 +17,8 @@ from playloom.plans import artists as AR
 from playloom.plans import audits, documents as D, loads as L, reports as R
 from playloom.plans import catalog as C
 from playloom.plans import jobs as J
+from playloom.plans import similar as G
+from playloom.streaming import daytime as daytime_stream
 from playloom.sources.tables import table_path
 from playloom.session import require_utc, scratch_path
 from playloom.sources.tables import read_table
@@ -318,3 +320,19 @@ def unsaved_plays_view(spark, base):
 def table_migration(spark, base):
     return C.migrate_tables(spark, _t(spark, base, "listen_history"), _t(spark, base, "artist_dim"),
                             scratch_path(spark, "warehouse"))
+
+
+def daytime_weekday_stream(spark, base):
+    root = scratch_path(spark, "daytime-stream")
+    return daytime_stream.run_to_end(spark, table_path(base, "listen_history"), f"{root}/result",
+                                     f"{root}/checkpoint")
+
+
+# the similar-artists graph
+
+def similar_artist_components(spark, base):
+    return G.similar_artist_components(_t(spark, base, "artist_pages"))
+
+
+def similar_artist_rank(spark, base):
+    return G.similar_artist_rank(_t(spark, base, "artist_pages"))

@@ -38,10 +38,13 @@ def read_current(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish(df: DataFrame, root: str, validate: Callable[[DataFrame], None] | None = None,
-            partition_by: Sequence[str] = ()) -> str:
-    """Write ``df`` as a new snapshot, validate it, then make it current. Returns its path."""
+            partition_by: Sequence[str] = (), prefix: str = "") -> str:
+    """Write ``df`` as a new snapshot, validate it, then make it current. Returns its path.
+
+    ``prefix`` leads the snapshot name, so e.g. a stream's batch number orders snapshots.
+    """
     spark = df.sparkSession
-    name = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:12]}"
+    name = f"{prefix}{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:12]}"
     path = f"{root}/snapshots/{name}"
     writer = df.write.mode("errorifexists")
     if partition_by:
