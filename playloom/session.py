@@ -6,6 +6,7 @@ run with the session time zone pinned to UTC.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,15 +42,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Scratch tables, stream checkpoints and lineage cuts all live under it, so on a
-    cluster they land on shared storage, never on one machine's disk.
+    cluster they land on shared storage, never on one machine's disk. Only a
+    local-mode session, whose single machine is the whole cluster, gets a fresh
+    temporary folder when the setting is absent.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            spark.sparkContext.setCheckpointDir(root)
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        if not root and spark.sparkContext.master.startswith("local"):
+            root = tempfile.mkdtemp(prefix="playloom-checkpoints-")
+        if not root:
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir() or root
     return root.rstrip("/")
 
 
