@@ -18,6 +18,7 @@ from playloom.plans import audits, documents as D, loads as L, reports as R
 from playloom.plans import catalog as C
 from playloom.plans import jobs as J
 from playloom.plans import similar as G
+from playloom.plans import recommend
 from playloom.streaming import daytime as daytime_stream
 from playloom.sources.tables import table_path
 from playloom.session import require_utc, scratch_path
@@ -336,3 +337,7 @@ def similar_artist_components(spark, base):
 
 def similar_artist_rank(spark, base):
     return G.similar_artist_rank(_t(spark, base, "artist_pages"))
+
+
+def listener_artist_recommendations(spark, base):
+    return recommend.listener_artist_recommendations(_t(spark, base, "listen_history"))
