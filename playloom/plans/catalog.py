@@ -87,9 +87,12 @@ def migrate_tables(spark: SparkSession, history: DataFrame, dim: DataFrame, loca
         user_name STRING, artist_mbid STRING, artist_name STRING, streamable STRING, mbid STRING,
         album_mbid STRING, album_name STRING, song_name STRING, song_url STRING, dt_listen STRING)
         USING parquet""")
+    # Tables keep their own folders, so a rename changes only the catalog entry.
     (history.select(*HISTORY_COLUMNS).repartitionByRange("listen_date", "user_name")
-     .write.partitionBy("listen_date").format("parquet").saveAsTable(f"{db}.plays"))
-    dim.select(*ARTIST_DIM_COLUMNS).write.format("parquet").saveAsTable(f"{db}.artists")
+     .write.partitionBy("listen_date").format("parquet").option("path", f"{location}/data/plays")
+     .saveAsTable(f"{db}.plays"))
+    (dim.select(*ARTIST_DIM_COLUMNS).write.format("parquet").option("path", f"{location}/data/artists")
+     .saveAsTable(f"{db}.artists"))
     for column, comment in COLUMN_COMMENTS.items():
         spark.sql(f"ALTER TABLE {db}.plays ALTER COLUMN {column} COMMENT '{comment}'")
     spark.sql(f"ALTER TABLE {db}.artists ALTER COLUMN artist_name COMMENT '{COLUMN_COMMENTS['artist_name']}'")
