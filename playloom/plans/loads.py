@@ -242,3 +242,12 @@ SELECT user_name, listen_date, stored_key, recomputed_key, count(*) AS n_rows FR
 WHERE stored_key IS DISTINCT FROM recomputed_key OR stored_key IS NULL OR recomputed_key IS NULL
 GROUP BY ALL
 """
+
+UNSAVED_VIEW_ROWS_SQL = f"""
+SELECT surrogate_key, user_name, artist_mbid, artist_name, streamable, mbid, album_mbid, album_name,
+       song_name, song_url, dt_listen FROM ({UNSAVED_STAGED_SQL})
+"""
+
+CSV_ROUND_TRIP_SQL = "SELECT * FROM staged_plays"
+
+HISTORY_PARTITIONED_WRITE_SQL = "SELECT * FROM listen_history"

@@ -38,6 +38,9 @@ CASES = {
     "failed_play_fetches": (Q.failed_play_fetches, D.FAILED_PLAY_FETCHES_SQL),
     "raw_response_landing": (Q.raw_response_landing, D.RAW_RESPONSE_LANDING_SQL),
     "artist_key_check": (Q.artist_key_check, AR.ARTIST_KEY_CHECK_SQL),
+    "unsaved_plays_view": (Q.unsaved_plays_view, L.UNSAVED_VIEW_ROWS_SQL),
+    "csv_round_trip": (Q.csv_round_trip, L.CSV_ROUND_TRIP_SQL),
+    "history_partitioned_write": (Q.history_partitioned_write, L.HISTORY_PARTITIONED_WRITE_SQL),
 }
 
 FOLDERS = ["sf0.001", "sf0.01", "odd"]
