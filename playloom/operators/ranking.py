@@ -1,9 +1,9 @@
 """Per-group selection: latest row per key and top-k per group.
 
-``top_k_per_group`` is skew-safe: one listener may hold a large share of all
-rows, so rows are first cut to k per (group, salt bucket), spread over many
-tasks, and only those candidates meet in one task per group. The result is
-exact, since a group's top k is contained in the union of its buckets' top k.
+Both are ``row_number`` windows with a small limit. For such windows Spark
+plans a partial group limit before the shuffle (``WindowGroupLimit``): each
+task keeps at most k rows per group, so a listener holding a large share of all
+rows sends only k rows per task to the final ranking, not all of its rows.
 """
 
 from __future__ import annotations
@@ -13,24 +13,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_SALT_BUCKETS = 64
-
 
 def latest_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Keep the first row of each key group under ``order`` (one shuffle on the keys)."""
+    """Keep the first row of each key group under ``order``."""
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def top_k_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int,
-                    rank_col: str = "rank", salt_cols: Sequence[str] | None = None,
-                    salt_buckets: int = DEFAULT_SALT_BUCKETS) -> DataFrame:
+                    rank_col: str = "rank") -> DataFrame:
     """Rows ranked 1..k within each group under ``order``, with ``rank_col`` added."""
-    salt_source = [F.col(c) for c in (salt_cols or df.columns)]
-    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*salt_source), F.lit(salt_buckets)))
-    local = Window.partitionBy(*keys, "_salt").orderBy(*order)
-    candidates = (salted.withColumn("_rn", F.row_number().over(local))
-                  .where(F.col("_rn") <= k).drop("_rn", "_salt"))
-    final = Window.partitionBy(*keys).orderBy(*order)
-    return (candidates.withColumn(rank_col, F.row_number().over(final))
-            .where(F.col(rank_col) <= k))
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
