@@ -121,8 +121,12 @@ def artist_lookup_pairs(history: DataFrame, pages: DataFrame, as_of: dt.date) ->
     return A.lookup_pairs(names, pages)
 
 
-def failed_artist_lookups(pages: DataFrame) -> DataFrame:
-    return A.failed_lookups(pages)
+def failed_artist_lookups(pages: DataFrame, strict: bool = False) -> DataFrame:
+    """Failed lookups; in strict mode any non-200 status fails the job instead."""
+    failed = A.failed_lookups(pages)
+    if strict and failed.where(F.col("failure") == "http").limit(1).count():
+        raise LookupFailure("artist lookups failed with a non-200 status")
+    return failed
 
 
 def artist_key_check(dim: DataFrame) -> DataFrame:

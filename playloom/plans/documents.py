@@ -26,7 +26,8 @@ from playloom.functions.timefmt import SECONDS_PER_DAY
 PAGE_COLUMNS = ["response_id", "user_name", "from_uts", "fetched_at", "body"]
 
 
-def _latest_records(track_pages: DataFrame) -> DataFrame:
+def latest_records(track_pages: DataFrame) -> DataFrame:
+    """Every record of the latest successful response of each listener-day."""
     return explode_records(latest_successful(track_pages.select(*PAGE_COLUMNS, "http_status")).drop("http_status"))
 
 
@@ -86,25 +87,25 @@ def exploded_play_records(track_pages: DataFrame) -> DataFrame:
 
 
 def compact_play_fields(track_pages: DataFrame) -> DataFrame:
-    recs = _latest_records(track_pages)
+    recs = latest_records(track_pages)
     return recs.select("response_id", "position", *record_fields(F.col("record"), streamable=False))
 
 
 def projected_play_fields(track_pages: DataFrame) -> DataFrame:
-    recs = _latest_records(track_pages)
+    recs = latest_records(track_pages)
     return recs.select("response_id", "position", *record_fields(F.col("record"), image=True))
 
 
 def marker_free_records(track_pages: DataFrame) -> DataFrame:
     r = F.col("record")
-    return (_latest_records(track_pages).where(~F.col("is_marker"))
+    return (latest_records(track_pages).where(~F.col("is_marker"))
             .select("response_id", "position", r["artist"]["#text"].alias("artist_name"),
                     r["name"].alias("song_name"), r["date"]["#text"].alias("dt_listen")))
 
 
 def leading_marker_drop(track_pages: DataFrame) -> DataFrame:
     r = F.col("record")
-    return (_latest_records(track_pages)
+    return (latest_records(track_pages)
             .where(~((F.col("position") == 0) & F.col("is_marker")))
             .select("response_id", "position", "is_marker", r["artist"]["#text"].alias("artist_name"),
                     r["name"].alias("song_name"), r["date"]["#text"].alias("dt_listen")))
@@ -127,7 +128,7 @@ def quarantine_status(records: DataFrame) -> DataFrame:
 
 
 def malformed_play_quarantine(track_pages: DataFrame) -> DataFrame:
-    return (quarantine_status(_latest_records(track_pages))
+    return (quarantine_status(latest_records(track_pages))
             .select("response_id", "position", "status", "reason"))
 
 
@@ -227,7 +228,7 @@ def missing_listener_days(listeners: DataFrame, track_pages: DataFrame, first_da
 
 def compact_export_rows(track_pages: DataFrame) -> DataFrame:
     """Rows of the eight-column export: every record but a leading marker, '' for absent text."""
-    recs = with_day(_latest_records(track_pages))
+    recs = with_day(latest_records(track_pages))
     kept = recs.where(~((F.col("position") == 0) & F.col("is_marker")))
     return kept.select("user_name", "day", "position",
                        *record_fields(F.col("record"), absent="", streamable=False))
@@ -236,7 +237,7 @@ def compact_export_rows(track_pages: DataFrame) -> DataFrame:
 def projected_export_split(track_pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted, rejected) records of the ten-column export; markers are in neither."""
     r = F.col("record")
-    recs = with_day(_latest_records(track_pages)).where(~F.col("is_marker"))
+    recs = with_day(latest_records(track_pages)).where(~F.col("is_marker"))
     reason = (F.when(r["artist"].isNull(), F.lit("no_artist"))
               .when(r["album"].isNull(), F.lit("no_album"))
               .when(r["date"].isNull(), F.lit("no_date"))

@@ -240,3 +240,47 @@ def csv_round_trip(staged: DataFrame, path: str) -> DataFrame:
     back = csvio.read_csv_text(staged.sparkSession, path, STAGED_COLUMNS)
     types = {f.name: f.dataType for f in STAGED_PLAYS.fields}
     return back.select(*[F.col(c).cast(types[c]).alias(c) for c in STAGED_COLUMNS])
+
+
+def run_artist_upsert(spark: SparkSession, pages: DataFrame, dim_root: str, load_ts) -> str:
+    """Merge all found lookups into the current dimension and publish the result."""
+    dim = snapshots.read_current(spark, dim_root)
+    return publish_dimension(AR.artist_upsert(dim, pages, load_ts), dim_root)
+
+
+def run_new_artist_insert(spark: SparkSession, pages: DataFrame, dim_root: str, load_ts) -> int:
+    """Append found artists with new keys to the current dimension snapshot.
+
+    Existing files are never rewritten; only new rows are added. Returns their number.
+    """
+    current = snapshots.current_path(spark, dim_root)
+    if current is None:
+        raise FileNotFoundError(f"no dimension published under {dim_root}")
+    dim = spark.read.parquet(current)
+    new = (AR.one_per_key(AR.staged_from_pages(pages))
+           .join(dim.select("surrogate_key"), "surrogate_key", "left_anti")
+           .withColumn("dt_insert", F.lit(load_ts).cast("timestamp"))
+           .select(*AR.ARTIST_DIM_COLUMNS)).persist()
+    n = new.count()
+    if n:
+        new.write.mode("append").parquet(current)
+    new.unpersist()
+    return n
+
+
+def run_typed_staging_reload(spark: SparkSession, staged: DataFrame, staging_root: str) -> dict[str, int]:
+    """Replace the typed staging table with this batch in one commit; returns dropped rows per reason."""
+    typed = L.typed_staging(staged)
+    snapshots.publish(L.typed_staging_reload(staged), staging_root)
+    drops = typed.where(F.col("drop_reason").isNotNull()).groupBy("drop_reason").agg(F.count(F.lit(1)).alias("rows"))
+    return _drops(drops)
+
+
+def write_quarantine(track_pages: DataFrame, path: str) -> DataFrame:
+    """Write the rejected records of the latest responses, with their reason and raw record."""
+    records = D.quarantine_status(D.latest_records(track_pages))
+    rejected = (records.where(F.col("status") == "rejected")
+                .select("response_id", "user_name", "from_uts", "position", "reason",
+                        F.to_json("record").alias("record")))
+    rejected.write.mode("errorifexists").parquet(path)
+    return track_pages.sparkSession.read.parquet(path)

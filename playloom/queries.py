@@ -18,7 +18,7 @@ from playloom.plans import audits, documents as D, loads as L, reports as R
 from playloom.plans import catalog as C
 from playloom.plans import jobs as J
 from playloom.plans import similar as G
-from playloom.plans import recommend
+from playloom.plans import habits, recommend
 from playloom.streaming import daytime as daytime_stream
 from playloom.sources.tables import table_path
 from playloom.session import require_utc, scratch_path
@@ -341,3 +341,13 @@ def similar_artist_rank(spark, base):
 
 def listener_artist_recommendations(spark, base):
     return recommend.listener_artist_recommendations(_t(spark, base, "listen_history"))
+
+
+# listening habits
+
+def listening_sessions(spark, base):
+    return habits.listening_sessions(_t(spark, base, "listen_history"))
+
+
+def artist_discoveries_by_month(spark, base):
+    return habits.artist_discoveries_by_month(_t(spark, base, "listen_history"))
