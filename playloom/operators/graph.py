@@ -1,10 +1,14 @@
 """Graph algorithms on edge DataFrames: connected components and PageRank.
 
 Both iterate joins and aggregations on the edge list; the driver only loops
-over iterations and reads one number per iteration. Lineage is cut with
-reliable checkpoints in the session's checkpoint folder, so a lost executor
-recomputes at most a few iterations. Aggregations by vertex combine partially
-per task, so a vertex with very many neighbours does not pile up in one task.
+over iterations and reads one number per iteration. Each iteration reads the
+previous state twice (to send messages and to compare), so the state is
+written as a reliable checkpoint in the session's checkpoint folder after
+every iteration: the next plan starts from those files, its size stays
+constant, and a lost executor never recomputes more than one iteration. Aggregations by vertex combine partially per task,
+so a vertex with very many neighbours does not pile up in one task. When the
+vertex count (known after the first pass) is small enough, the per-vertex
+state is broadcast into the edge joins, leaving one shuffle per iteration.
 """
 
 from __future__ import annotations
@@ -12,35 +16,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playloom.operators.joins import DEFAULT_BROADCAST_ROWS
 from playloom.session import checkpoint_root
 
-CHECKPOINT_EVERY = 5
 
 
-def _cut(df: DataFrame, iteration: int) -> DataFrame:
-    if iteration % CHECKPOINT_EVERY == 0:
-        checkpoint_root(df.sparkSession)
-        return df.checkpoint(eager=True)
-    return df
+def _cut(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` into the checkpoint folder and continue from the files.
+
+    The frame is cached while it is written, so the write does not compute it a second time.
+    """
+    checkpoint_root(df.sparkSession)
+    cached = df.persist()
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
+
+
+def _maybe_broadcast(df: DataFrame, small: bool) -> DataFrame:
+    return F.broadcast(df) if small else df
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_iterations: int = 1000) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame, max_iterations: int = 1000,
+                         broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """``vertices(id)``, undirected ``edges(src, dst)`` → ``(id, component)``, the component being
     the smallest id reachable. Minimum labels spread one hop per iteration until none changes."""
     both = (edges.select("src", "dst")
             .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
             .where(F.col("src") != F.col("dst")).distinct())
-    both = _cut(both.persist(), 0)
-    labels = vertices.select("id", F.col("id").alias("label")).distinct()
+    both = _cut(both)
+    labels = _cut(vertices.select("id", F.col("id").alias("label")).distinct())
+    small = labels.count() <= broadcast_rows
     for i in range(1, max_iterations + 1):
-        offers = (both.join(labels.withColumnRenamed("id", "src"), "src")
+        offers = (both.join(_maybe_broadcast(labels.withColumnRenamed("id", "src"), small), "src")
                   .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("offer")))
         new = (labels.join(offers, "id", "left")
                .select("id", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                       (F.col("offer") < F.col("label")).alias("_changed")))
-        new = _cut(new.persist(), i)
-        changed = new.where("_changed").limit(1).count()
-        labels.unpersist()
+                       F.coalesce(F.col("offer") < F.col("label"), F.lit(False)).alias("_changed")))
+        new = _cut(new)
+        changed = new.agg(F.max(F.col("_changed").cast("int"))).first()[0]
         labels = new.drop("_changed")
         if not changed:
             break
@@ -48,35 +62,35 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_iterations:
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9,
-             max_iterations: int = 10_000) -> DataFrame:
+             max_iterations: int = 10_000, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """PageRank of directed ``edges(src, dst)`` (distinct, no self loops) → ``(id, score)``.
 
     Teleport is uniform over all N vertices and a vertex without out-edges
     spreads its score uniformly, so scores sum to 1. Iterates until the total
     absolute change of an iteration is below ``tolerance``.
     """
-    edges = edges.select("src", "dst").distinct().persist()
+    edges = _cut(edges.select("src", "dst").distinct())
     out_deg = edges.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("out"))
     ids = edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id"))).distinct()
     vertices = ids.join(out_deg, "id", "left").select("id", F.coalesce("out", F.lit(0)).alias("out"))
-    vertices = _cut(vertices.persist(), 0)
+    vertices = _cut(vertices)
     n = vertices.count()
     if n == 0:
         return vertices.select("id", F.lit(0.0).alias("score"))
-    ranks = vertices.select("id", "out", F.lit(1.0 / n).alias("score")).persist()
+    small = n <= broadcast_rows
+    ranks = vertices.select("id", "out", F.lit(1.0 / n).alias("score"))
     dangling = ranks.where("out = 0").agg(F.sum("score")).first()[0] or 0.0
     for i in range(1, max_iterations + 1):
-        contrib = (edges.join(ranks.where("out > 0").select(F.col("id").alias("src"),
-                                                            (F.col("score") / F.col("out")).alias("share")), "src")
+        shares = ranks.where("out > 0").select(F.col("id").alias("src"), (F.col("score") / F.col("out")).alias("share"))
+        contrib = (edges.join(_maybe_broadcast(shares, small), "src")
                    .groupBy(F.col("dst").alias("id")).agg(F.sum("share").alias("inflow")))
         base = (1.0 - damping) / n + damping * dangling / n
         new = (ranks.join(contrib, "id", "left")
                .select("id", "out", F.col("score").alias("_old"),
                        (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("score")))
-        new = _cut(new.persist(), i)
+        new = _cut(new)
         change, dangling = new.agg(F.sum(F.abs(F.col("score") - F.col("_old"))),
                                    F.sum(F.when(F.col("out") == 0, F.col("score")).otherwise(0.0))).first()
-        ranks.unpersist()
         ranks = new.drop("_old")
         dangling = dangling or 0.0
         if change < tolerance:
