@@ -284,3 +284,34 @@ def write_quarantine(track_pages: DataFrame, path: str) -> DataFrame:
                         F.to_json("record").alias("record")))
     rejected.write.mode("errorifexists").parquet(path)
     return track_pages.sparkSession.read.parquet(path)
+
+
+def export_flattened(track_pages: DataFrame, out_path: str) -> DataFrame:
+    """Every record of the latest responses, flattened to dotted columns, as one CSV with a
+    header per listener and day; the first column is the record's position and lists are
+    JSON text. Returns the written rows."""
+    from playloom.operators.flatten import flatten, lists_as_text
+    records = with_day_records(track_pages)
+    flat = lists_as_text(flatten(records, "record", keep=["user_name", "day", "position"]))
+    csvio.write_csv(flat, out_path, partition_by=["user_name", "day"])
+    return flat
+
+
+def with_day_records(track_pages: DataFrame) -> DataFrame:
+    from playloom.operators.responses import with_day
+    return with_day(D.latest_records(track_pages))
+
+
+def read_flattened(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """Flattened CSV files back as text, with the listener and day from their folders."""
+    from pyspark.sql import types as T
+    parts = T.StructType([T.StructField("user_name", T.StringType()), T.StructField("day", T.DateType())])
+    return csvio.read_csv_text(spark, path, columns, partition_schema=parts)
+
+
+def run_compact_export(spark: SparkSession, requests: DataFrame, make_transport, out_path: str) -> DataFrame:
+    """Fetch each request and export its plays straight to the eight-column CSV files."""
+    from playloom.sources import remote
+    fetched = remote.fetch(requests, make_transport, keep=["user_name", "from_uts", "to_uts"])
+    pages = fetched.withColumn("response_id", F.monotonically_increasing_id())
+    return export_compact(pages, out_path)
