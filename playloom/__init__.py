@@ -6,5 +6,3 @@ artist dimension current, and answers listening reports. Every operator is a
 DataFrame-in, DataFrame-out function so one code path serves a single day, a
 multi-year backfill or a stream.
 """
-
-__all__ = ["session"]

@@ -14,14 +14,19 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from playloom.functions.timefmt import SECONDS_PER_DAY
+from playloom.operators.flatten import flatten, lists_as_text
+from playloom.operators.merge import unsaved_plays
+from playloom.operators.plays import keyed
+from playloom.operators.responses import with_day
 from playloom.plans import artists as AR
 from playloom.plans import documents as D
 from playloom.plans import loads as L
 from playloom.plans.reports import artists_for_day
-from playloom.schemas import HISTORY, HISTORY_COLUMNS
-from playloom.sources import csvio, fs, landing, snapshots
-from playloom.functions.timefmt import SECONDS_PER_DAY
+from playloom.schemas import HISTORY, HISTORY_COLUMNS, STAGED_COLUMNS, STAGED_PLAYS
+from playloom.sources import csvio, fs, landing, remote, snapshots
 
 
 class DuplicateKeys(snapshots.SnapshotRejected):
@@ -128,8 +133,6 @@ def run_staged_load(spark: SparkSession, staged: DataFrame, staging_root: str, h
         F.count(F.lit(1)).alias("rows"))
     snapshots.publish(L.typed_staging_reload(staged), staging_root)
     batch = snapshots.read_current(spark, staging_root)
-    from playloom.operators.plays import keyed
-    from playloom.operators.merge import unsaved_plays
     delta = (unsaved_plays(keyed(batch), read_history(spark, history_path))
              .withColumn("dt_insert", F.lit(load_ts).cast("timestamp")).select(*HISTORY_COLUMNS))
     delta = delta.persist()
@@ -235,7 +238,6 @@ def export_projected(track_pages: DataFrame, out_path: str, quarantine_path: str
 
 def csv_round_trip(staged: DataFrame, path: str) -> DataFrame:
     """Write staged rows as CSV with a header and read them back with their types."""
-    from playloom.schemas import STAGED_COLUMNS, STAGED_PLAYS
     csvio.write_csv(staged.select(*STAGED_COLUMNS), path)
     back = csvio.read_csv_text(staged.sparkSession, path, STAGED_COLUMNS)
     types = {f.name: f.dataType for f in STAGED_PLAYS.fields}
@@ -290,28 +292,20 @@ def export_flattened(track_pages: DataFrame, out_path: str) -> DataFrame:
     """Every record of the latest responses, flattened to dotted columns, as one CSV with a
     header per listener and day; the first column is the record's position and lists are
     JSON text. Returns the written rows."""
-    from playloom.operators.flatten import flatten, lists_as_text
-    records = with_day_records(track_pages)
+    records = with_day(D.latest_records(track_pages))
     flat = lists_as_text(flatten(records, "record", keep=["user_name", "day", "position"]))
     csvio.write_csv(flat, out_path, partition_by=["user_name", "day"])
     return flat
 
 
-def with_day_records(track_pages: DataFrame) -> DataFrame:
-    from playloom.operators.responses import with_day
-    return with_day(D.latest_records(track_pages))
-
-
 def read_flattened(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Flattened CSV files back as text, with the listener and day from their folders."""
-    from pyspark.sql import types as T
     parts = T.StructType([T.StructField("user_name", T.StringType()), T.StructField("day", T.DateType())])
     return csvio.read_csv_text(spark, path, columns, partition_schema=parts)
 
 
 def run_compact_export(spark: SparkSession, requests: DataFrame, make_transport, out_path: str) -> DataFrame:
     """Fetch each request and export its plays straight to the eight-column CSV files."""
-    from playloom.sources import remote
     fetched = remote.fetch(requests, make_transport, keep=["user_name", "from_uts", "to_uts"])
     pages = fetched.withColumn("response_id", F.monotonically_increasing_id())
     return export_compact(pages, out_path)

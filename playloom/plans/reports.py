@@ -38,13 +38,13 @@ def daytime_plays(history: DataFrame) -> DataFrame:
     return history.where(is_daytime("dt_listen"))
 
 
-def _year_day(df: DataFrame) -> list:
+def _year_day() -> list:
     return [F.year("dt_listen").alias("year"), weekday_label("dt_listen").alias("day")]
 
 
 def daytime_counts(history: DataFrame, by_user: bool = False) -> DataFrame:
     """Daytime plays per (listener,) year and weekday; year and weekday use the unshifted time."""
-    keys = (["user_name"] if by_user else []) + _year_day(history)
+    keys = (["user_name"] if by_user else []) + _year_day()
     return (daytime_plays(history.select("user_name", "dt_listen") if by_user else history.select("dt_listen"))
             .groupBy(*keys).agg(F.count(F.lit(1)).alias("cnt")))
 

@@ -11,7 +11,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from playloom.plans import artists as AR
 from playloom.plans import audits, documents as D, loads as L, reports as R

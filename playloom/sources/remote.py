@@ -12,7 +12,6 @@ never repeats a request.
 from __future__ import annotations
 
 import datetime as dt
-import json
 import time
 import urllib.error
 import urllib.parse
@@ -100,6 +99,3 @@ def fetch(requests: DataFrame, make_transport: Callable[[], Transport], keep: Se
 
     return requests.repartition(tasks).mapInPandas(run, schema)
 
-
-def error_body(code: int, message: str) -> str:
-    return json.dumps({"error": code, "message": message})
