@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playloom.functions import is_daytime, shift_to_local, weekday_label
-from playloom.operators.joins import broadcast_if_small
+from playloom.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from playloom.operators.ranking import latest_per_group, top_k_per_group
 
 DAYS_BACK = 2
@@ -134,17 +134,22 @@ def current_dim_per_name(dim: DataFrame) -> DataFrame:
                             [F.col("dt_insert").desc(), F.col("surrogate_key").desc()])
 
 
-def enriched_plays(history: DataFrame, dim: DataFrame) -> DataFrame:
-    """Every play with the current dimension attributes of its artist (NULL when unknown)."""
+def enriched_plays(history: DataFrame, dim: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Every play with the current dimension attributes of its artist (NULL when unknown).
+
+    The dimension is broadcast when it has at most ``broadcast_rows`` names;
+    otherwise both sides shuffle on the name and adaptive execution splits the
+    partition of a hot artist.
+    """
     d = current_dim_per_name(dim).select(
         "artist_name", F.col("surrogate_key").alias("dim_key"), "artist_url", "tags", "dt_published")
     plays = history.select("surrogate_key", "user_name", "artist_name", "song_name", "dt_listen", "listen_date")
-    return plays.join(broadcast_if_small(d), "artist_name", "left").select(
+    return plays.join(broadcast_if_small(d, broadcast_rows), "artist_name", "left").select(
         "surrogate_key", "user_name", "artist_name", "song_name", "dt_listen", "listen_date",
         "dim_key", "artist_url", "tags", "dt_published")
 
 
-def tag_plays_by_year(history: DataFrame, dim: DataFrame) -> DataFrame:
+def tag_plays_by_year(history: DataFrame, dim: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Plays and listeners per normalised tag and year.
 
     History is first reduced to (artist, year, listener) counts, so the join with
@@ -156,7 +161,7 @@ def tag_plays_by_year(history: DataFrame, dim: DataFrame) -> DataFrame:
             .where(F.col("tag").isNotNull()))
     per_user = (history.groupBy("artist_name", F.year("dt_listen").alias("year"), "user_name")
                 .agg(F.count(F.lit(1)).alias("plays")))
-    return (per_user.join(broadcast_if_small(tags), "artist_name")
+    return (per_user.join(broadcast_if_small(tags, broadcast_rows), "artist_name")
             .groupBy("tag", "year")
             .agg(F.sum("plays").alias("plays"), F.countDistinct("user_name").alias("listeners")))
 
