@@ -206,3 +206,14 @@ def test_table_migration_keeps_data(spark, base, scratch_dir):
     assert out["listen_history"] == history.count()
     assert out["artist_dim"] == dim.count()
     assert out["raw_plays"] == 0 and out["unsaved_songs"] == 0
+
+
+def test_compact_export_files_read_back_exactly(spark, base, scratch_dir):
+    from pyspark.sql import types as T
+    pages = read_table(spark, base, "track_pages")
+    rows = J.export_compact(pages, f"{scratch_dir}/compact")
+    text_cols = [c for c in rows.columns if c not in ("user_name", "day", "position")]
+    parts = T.StructType([T.StructField("user_name", T.StringType()), T.StructField("day", T.DateType())])
+    back = csvio.read_csv_text(spark, f"{scratch_dir}/compact", text_cols, partition_schema=parts)
+    assert_same_rows(rows_of_spark(back.select("user_name", "day", *text_cols)),
+                     rows_of_spark(rows.select("user_name", "day", *text_cols)))
