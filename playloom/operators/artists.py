@@ -2,7 +2,7 @@
 
 An unknown artist answers status 200 with an error object and no ``artist``
 key; such a lookup is 'not_found'. Any other status is an 'http' failure. A
-name may fail one day and succeed on another, so each row is judged alone.
+name may fail one day and succeed on another, so each row is classified on its own.
 """
 
 from __future__ import annotations

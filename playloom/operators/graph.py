@@ -1,6 +1,6 @@
 """Graph algorithms on edge DataFrames: connected components and PageRank.
 
-Both iterate joins and aggregations on the edge list; the driver only loops
+Both iterate joins and aggregations on the edge list; the Spark driver only loops
 over iterations and reads one number per iteration. Each iteration reads the
 previous state twice (to send messages and to compare), so the state is
 written as a reliable checkpoint in the session's checkpoint folder after
