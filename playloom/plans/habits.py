@@ -60,7 +60,32 @@ def artist_discoveries_by_month(history: DataFrame) -> DataFrame:
             .select("user_name", "month", F.coalesce("new_artists", F.lit(0)).alias("new_artists"), "plays"))
 
 
-# DuckDB restatements over a view named listen_history.
+RETENTION_MONTHS = (1, 3, 6)
+
+
+def listener_retention_by_month(listeners: DataFrame, history: DataFrame,
+                                months: tuple[int, ...] = RETENTION_MONTHS) -> DataFrame:
+    """Per signup month: listeners who signed up, and how many of them played in the
+    calendar month 1, 3 and 6 months later.
+
+    History is first reduced to distinct (listener, month) pairs, so each listener
+    counts once per month however much they play.
+    """
+    cohorts = listeners.select("user_name", F.trunc(F.to_date("registered_at"), "month").alias("cohort_month"))
+    active = (history.where(F.col("dt_listen").isNotNull())
+              .select("user_name", F.trunc(F.to_date("dt_listen"), "month").alias("month")).distinct())
+    offsets = (active.join(cohorts, "user_name")
+               .withColumn("_k", F.months_between("month", "cohort_month").cast("int")))
+    retained = offsets.groupBy("cohort_month").agg(
+        *[F.sum(F.when(F.col("_k") == k, 1).otherwise(0)).cast("bigint").alias(f"retained_{k}m") for k in months])
+    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("listeners"))
+    return (sizes.join(retained, "cohort_month", "left")
+            .select("cohort_month", "listeners",
+                    *[F.coalesce(F.col(f"retained_{k}m"), F.lit(0).cast("bigint")).alias(f"retained_{k}m")
+                      for k in months]))
+
+
+# DuckDB restatements over views named listen_history and listeners.
 
 LISTENING_SESSIONS_SQL = """
 WITH g AS (
@@ -86,3 +111,17 @@ p AS (SELECT user_name, CAST(date_trunc('month', dt_listen) AS DATE) AS month, c
 SELECT p.user_name, p.month, coalesce(n.new_artists, 0) AS new_artists, p.plays
 FROM p LEFT JOIN n ON p.user_name = n.user_name AND p.month = n.month
 """
+
+LISTENER_RETENTION_BY_MONTH_SQL = """
+WITH c AS (SELECT user_name, CAST(date_trunc('month', timezone('UTC', registered_at)) AS DATE) AS cohort_month
+           FROM listeners),
+a AS (SELECT DISTINCT user_name, CAST(date_trunc('month', dt_listen) AS DATE) AS month
+      FROM listen_history WHERE dt_listen IS NOT NULL),
+j AS (SELECT c.cohort_month, date_diff('month', c.cohort_month, a.month) AS k FROM a JOIN c USING (user_name)),
+r AS (SELECT cohort_month, sum(CASE WHEN k = 1 THEN 1 ELSE 0 END) AS r1, sum(CASE WHEN k = 3 THEN 1 ELSE 0 END) AS r3,
+             sum(CASE WHEN k = 6 THEN 1 ELSE 0 END) AS r6 FROM j GROUP BY 1),
+s AS (SELECT cohort_month, count(*) AS listeners FROM c GROUP BY 1)
+SELECT s.cohort_month, s.listeners, CAST(coalesce(r.r1, 0) AS BIGINT) AS retained_1m,
+       CAST(coalesce(r.r3, 0) AS BIGINT) AS retained_3m, CAST(coalesce(r.r6, 0) AS BIGINT) AS retained_6m
+FROM s LEFT JOIN r USING (cohort_month)
+"""

@@ -350,3 +350,7 @@ def listening_sessions(spark, base):
 
 def artist_discoveries_by_month(spark, base):
     return habits.artist_discoveries_by_month(_t(spark, base, "listen_history"))
+
+
+def listener_retention_by_month(spark, base):
+    return habits.listener_retention_by_month(_t(spark, base, "listeners"), _t(spark, base, "listen_history"))

@@ -41,6 +41,7 @@ CASES = {
     "unsaved_plays_view": (Q.unsaved_plays_view, L.UNSAVED_VIEW_ROWS_SQL),
     "listening_sessions": (Q.listening_sessions, habits.LISTENING_SESSIONS_SQL),
     "artist_discoveries_by_month": (Q.artist_discoveries_by_month, habits.ARTIST_DISCOVERIES_BY_MONTH_SQL),
+    "listener_retention_by_month": (Q.listener_retention_by_month, habits.LISTENER_RETENTION_BY_MONTH_SQL),
     "csv_round_trip": (Q.csv_round_trip, L.CSV_ROUND_TRIP_SQL),
     "history_partitioned_write": (Q.history_partitioned_write, L.HISTORY_PARTITIONED_WRITE_SQL),
 }
