@@ -29,6 +29,16 @@ PAGE_LIMIT = 200
 
 
 
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """Spread rows over the cores before parsing bodies, when the scan gives fewer tasks.
+
+    A few large Parquet row groups can leave the whole JSON parse in one or two
+    tasks; a large input already has enough splits and is returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def successful(track_pages: DataFrame) -> DataFrame:
     return track_pages.where(F.col("http_status") == 200)
 

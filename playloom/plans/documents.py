@@ -18,8 +18,9 @@ from playloom.functions import epoch_of_day, parse_display_time, utc_day_of_epoc
 from playloom.operators.ranking import latest_per_group
 from playloom.operators.responses import (
     earliest_first, latest_first, LISTENER_DAY, PAGE_LIMIT, explode_records, is_marker,
-    latest_successful, parse_document, record_fields, records_of, successful, track_text, with_day)
-from playloom.schemas import TRACK_RECORD
+    latest_successful, parse_document, record_fields, records_of, spread_for_parsing, successful, track_text,
+    with_day)
+from playloom.schemas import MARKER_ONLY
 from playloom.sources.landing import landing_rows
 from playloom.functions.timefmt import SECONDS_PER_DAY
 
@@ -34,7 +35,7 @@ def latest_records(track_pages: DataFrame) -> DataFrame:
 def document_shape(track_pages: DataFrame) -> DataFrame:
     """Per successful response: parse status, track shape, record and marker counts, reported total."""
     doc = parse_document("body")
-    pages = successful(track_pages).select("response_id", "user_name", "from_uts", "fetched_at",
+    pages = spread_for_parsing(successful(track_pages)).select("response_id", "user_name", "from_uts", "fetched_at",
                                            track_text(doc).alias("_track"),
                                            doc["recenttracks"]["@attr"]["total"].alias("_total"))
     recs = records_of(F.col("_track"))
@@ -80,9 +81,9 @@ def exploded_play_records(track_pages: DataFrame) -> DataFrame:
     track = track_text(parse_document("body"))
     as_text = (F.when(F.ltrim(track).startswith("{"), F.array(track))
                .otherwise(F.from_json(track, "array<string>")))
-    rows = (successful(track_pages).select("response_id", "user_name", as_text.alias("_recs"))
+    rows = (spread_for_parsing(successful(track_pages)).select("response_id", "user_name", as_text.alias("_recs"))
             .select("response_id", "user_name", F.posexplode("_recs").alias("position", "record")))
-    marker = F.from_json(F.col("record"), TRACK_RECORD)["@attr"].isNotNull()
+    marker = F.from_json(F.col("record"), MARKER_ONLY)["@attr"].isNotNull()
     return rows.select("response_id", "user_name", "position", marker.alias("is_marker"), "record")
 
 
@@ -136,8 +137,8 @@ def failed_play_fetches(track_pages: DataFrame) -> DataFrame:
     """Listener-days with no successful, parseable response, for a refetch."""
     doc_ok = parse_document("body")["recenttracks"].isNotNull()
     good = (F.col("http_status") == 200) & doc_ok
-    groups = (track_pages.select("user_name", "from_uts", "fetched_at", "response_id", "http_status",
-                                 good.alias("_good"))
+    groups = (spread_for_parsing(track_pages).select("user_name", "from_uts", "fetched_at", "response_id",
+                                                     "http_status", good.alias("_good"))
               .groupBy("user_name", "from_uts")
               .agg(F.count(F.lit(1)).cast("int").alias("attempts"),
                    F.max(F.col("_good").cast("int")).alias("_any_good"),
@@ -217,7 +218,8 @@ def missing_listener_days(listeners: DataFrame, track_pages: DataFrame, first_da
     """Expected listener-days without a good response, with the attempts made for each."""
     expected = play_requests(listeners, first_day, last_day).select("user_name", "day", "from_uts")
     doc_ok = parse_document("body")["recenttracks"].isNotNull()
-    attempts = (track_pages.select("user_name", "from_uts", ((F.col("http_status") == 200) & doc_ok).alias("_good"))
+    attempts = (spread_for_parsing(track_pages)
+                .select("user_name", "from_uts", ((F.col("http_status") == 200) & doc_ok).alias("_good"))
                 .groupBy("user_name", "from_uts")
                 .agg(F.count(F.lit(1)).cast("int").alias("attempts"),
                      F.max(F.col("_good").cast("int")).alias("_covered")))

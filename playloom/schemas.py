@@ -26,6 +26,8 @@ TRACK_RECORD = T.StructType([
     T.StructField("@attr", S),
 ])
 TRACK_RECORDS = T.ArrayType(TRACK_RECORD)
+# Just the marker key of a record, for reading it from the record's raw text.
+MARKER_ONLY = T.StructType([T.StructField("@attr", S)])
 
 PAGE_ATTR = T.StructType([T.StructField(n, S) for n in ("user", "page", "perPage", "totalPages", "total")])
 
