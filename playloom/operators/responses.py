@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from playloom import schemas
 from playloom.functions import utc_day_of_epoch
@@ -58,15 +59,15 @@ def track_text(doc: Column) -> Column:
     return doc["recenttracks"]["track"]
 
 
-def records_of(track: Column) -> Column:
+def records_of(track: Column, schema: T.ArrayType = schemas.TRACK_RECORDS) -> Column:
     """The track records as an array; a lone object becomes a one-element array."""
-    return F.from_json(track, schemas.TRACK_RECORDS)
+    return F.from_json(track, schema)
 
 
-def with_records(df: DataFrame, body: str = "body") -> DataFrame:
+def with_records(df: DataFrame, body: str = "body", schema: T.ArrayType = schemas.TRACK_RECORDS) -> DataFrame:
     """Add ``records``: NULL when the body does not parse or has no track list."""
     doc = parse_document(body)
-    return df.withColumn("records", records_of(track_text(doc)))
+    return df.withColumn("records", records_of(track_text(doc), schema))
 
 
 def is_marker(rec: Column) -> Column:
@@ -74,9 +75,9 @@ def is_marker(rec: Column) -> Column:
     return rec["@attr"].isNotNull()
 
 
-def explode_records(df: DataFrame, body: str = "body") -> DataFrame:
+def explode_records(df: DataFrame, body: str = "body", schema: T.ArrayType = schemas.TRACK_RECORDS) -> DataFrame:
     """One row per track record with its 0-based ``position``, ``record`` and ``is_marker``."""
-    out = with_records(df, body).drop(body)
+    out = with_records(df, body, schema).drop(body)
     other = [c for c in out.columns if c != "records"]
     return (out.select(*other, F.posexplode("records").alias("position", "record"))
             .withColumn("is_marker", is_marker(F.col("record"))))

@@ -20,7 +20,7 @@ from playloom.functions.timefmt import SECONDS_PER_DAY
 from playloom.operators import plays as P
 from playloom.operators.merge import first_batch_wins, unsaved_plays
 from playloom.operators.responses import explode_records, latest_successful, successful
-from playloom.schemas import HISTORY_COLUMNS, STAGED_COLUMNS
+from playloom.schemas import HISTORY_COLUMNS, LOAD_RECORDS, STAGED_COLUMNS
 
 TYPED_PLAY_COLUMNS = ["user_name", "artist_mbid", "artist_name", "streamable", "mbid", "album_mbid",
                       "album_name", "song_name", "song_url", "dt_listen"]
@@ -49,7 +49,7 @@ def responses_for_days(track_pages: DataFrame, first_day: dt.date, last_day: dt.
 def plays_of_responses(responses: DataFrame, order: Sequence[str] = ("from_uts",)) -> DataFrame:
     """All records of the responses as typed, keyed plays with ``drop_reason``."""
     keep = ["user_name", *[c for c in order if c != "user_name"]]
-    recs = explode_records(responses.select(*keep, "body"))
+    recs = explode_records(responses.select(*keep, "body"), schema=LOAD_RECORDS)
     return P.keyed(P.plays_from_records(recs, keep))
 
 

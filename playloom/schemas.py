@@ -26,6 +26,8 @@ TRACK_RECORD = T.StructType([
     T.StructField("@attr", S),
 ])
 TRACK_RECORDS = T.ArrayType(TRACK_RECORD)
+# A record as loads read it: the image list is not needed there.
+LOAD_RECORDS = T.ArrayType(T.StructType([f for f in TRACK_RECORD.fields if f.name != "image"]))
 # Just the marker key of a record, for reading it from the record's raw text.
 MARKER_ONLY = T.StructType([T.StructField("@attr", S)])
 
