@@ -100,3 +100,18 @@ def test_cli_daily_run_is_repeatable(spark, scratch_dir):
                             read_table(spark, tables, "artist_pages"), read_table(spark, tables, "artist_dim"),
                             run_date, LOAD_TS)
     assert_same_rows(dim_after, rows_of_spark(want.drop("dt_insert")))
+
+
+def test_cli_backfill_resumes(spark, scratch_dir):
+    tables = base()
+    hist, progress = f"{scratch_dir}/history", f"{scratch_dir}/progress"
+    J.append_history(read_table(spark, tables, "listen_history"), hist)
+    last = L.day_range(read_table(spark, tables, "track_pages"))[1]
+    first = last - dt.timedelta(days=13)
+    args = ["backfill", "--tables", tables, "--history", hist, "--first-day", first.isoformat(),
+            "--last-day", last.isoformat(), "--progress", progress, "--chunk-days", "7",
+            "--load-ts", "2025-01-01T00:00:00"]
+    done = cli.main(args)
+    assert done["chunks"] == 2 and done["appended"] > 0
+    again = cli.main(args)
+    assert again == {"appended": 0, "chunks": 0}
