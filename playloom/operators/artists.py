@@ -43,8 +43,8 @@ def similar_names(similar_json: Column) -> Column:
     return F.coalesce(F.transform(items, lambda t: t["name"]), F.array().cast("array<string>"))
 
 
-def published_text(bio_json: Column) -> Column:
-    return F.get_json_object(bio_json, "$.published")
+def published_text(bio: Column) -> Column:
+    return bio["published"]
 
 
 def found(pages: DataFrame) -> DataFrame:

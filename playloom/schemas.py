@@ -41,14 +41,15 @@ TRACK_DOCUMENT = T.StructType([
     ])),
 ])
 
-# An artist-info response. Optional sub-objects are raw text, parsed on demand.
+# An artist-info response. Lists that may come as a lone object are raw text, parsed on
+# demand; of the (long) bio only the publish date is read, so the text is never copied.
 ARTIST_DOCUMENT = T.StructType([
     T.StructField("artist", T.StructType([
         T.StructField("name", S),
         T.StructField("mbid", S),
         T.StructField("url", S),
         T.StructField("tags", S),
-        T.StructField("bio", S),
+        T.StructField("bio", T.StructType([T.StructField("published", S)])),
         T.StructField("similar", S),
     ])),
     T.StructField("error", S),
