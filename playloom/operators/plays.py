@@ -11,21 +11,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playloom.functions import parse_display_time, play_surrogate_key
-from playloom.functions.keys import PLAY_COLUMNS
 from playloom.operators.responses import record_fields
 from playloom.schemas import STAGED_TEXT_COLUMNS
 
-TEXT_PLAY_COLUMNS = [c for c in PLAY_COLUMNS if c not in ("streamable", "dt_listen")]
-
-
 def _typed(df: DataFrame, marker_col: str | None) -> DataFrame:
     """Cast ``streamable``/``dt_listen`` text and attach ``drop_reason`` (NULL when loadable)."""
     text = F.col("dt_listen")
     typed = (df.withColumn("_dt", parse_display_time(text))
              .withColumn("_st", F.col("streamable").try_cast("smallint")))
-    reason = F.when(text.isNull() | (text == ""), F.lit("no_date"))
-    if marker_col is not None:
-        reason = F.when(F.col(marker_col), F.lit("marker")).when(text.isNull() | (text == ""), F.lit("no_date"))
+    empty = text.isNull() | (text == "")
+    reason = (F.when(F.col(marker_col), F.lit("marker")).when(empty, F.lit("no_date")) if marker_col
+              else F.when(empty, F.lit("no_date")))
     reason = (reason.when(F.col("_dt").isNull(), F.lit("bad_date"))
               .when(F.col("_st").isNull(), F.lit("bad_streamable")))
     return (typed.withColumn("drop_reason", reason)

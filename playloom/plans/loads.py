@@ -1,10 +1,10 @@
 """Loading plays into the history: from landed responses or from staged CSV rows.
 
-A load is one lazy plan: pick the latest successful response per listener-day,
-explode its records, type and key them, then anti-join against the history
+A load picks the latest successful response per listener-day, explodes its
+records, types and keys them, then anti-joins them against the history
 narrowed to the batch's days. Reruns add nothing because saved keys no longer
 pass the anti join; equal plays inside one batch are all saved (a double
-scrobble stays two rows).
+scrobble stays two rows). Staged rows take the same path from their text.
 """
 
 from __future__ import annotations
