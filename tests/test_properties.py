@@ -36,3 +36,26 @@ def test_play_key_matches_hashlib(spark, rows):
     want = [hashlib.md5("".join([r[0], r[1], str(r[2]), *r[3:8], r[8].strftime("%Y-%m-%d %H:%M:%S")])
                         .encode("utf-8")).hexdigest() for r in rows]
     assert got == want
+
+
+MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
+
+
+def _expected(text):
+    for fmt in ("%d %b %Y, %H:%M", "%d %b %Y %H:%M"):
+        try:
+            return dt.datetime.strptime(text, fmt)
+        except ValueError:
+            pass
+    return None
+
+
+@settings(max_examples=3, deadline=None)
+@given(st.lists(st.tuples(st.integers(1, 31), st.sampled_from(MONTHS), st.integers(1990, 2030),
+                          st.booleans(), st.integers(0, 23), st.integers(0, 59)), min_size=1, max_size=80))
+def test_display_time_parse_matches_strptime(spark, rows):
+    from playloom.functions import parse_display_time
+    texts = [f"{d:02d} {m} {y}{',' if comma else ''} {h:02d}:{mi:02d}" for d, m, y, comma, h, mi in rows]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(parse_display_time("t")).collect()]
+    assert got == [_expected(t) for t in texts]
