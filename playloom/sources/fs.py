@@ -1,5 +1,6 @@
 """Storage helpers through the Hadoop file system of the session, so the same code
-works on local disks, HDFS or object stores. Nothing here deletes or renames."""
+works on local disks, HDFS or object stores. Nothing here renames; the only
+removal is of paths the caller itself created earlier in the same run."""
 
 from __future__ import annotations
 
@@ -29,3 +30,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder that the calling job created earlier in this run."""
+    fs, p = _fs(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)

@@ -37,6 +37,12 @@ def read_current(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def marker_of(path: str) -> str:
+    """The publication marker of a snapshot folder."""
+    root, _, name = path.rstrip("/").rpartition("/snapshots/")
+    return f"{root}/{MARKERS}/{name}"
+
+
 def publish(df: DataFrame, root: str, validate: Callable[[DataFrame], None] | None = None,
             partition_by: Sequence[str] = (), prefix: str = "") -> str:
     """Write ``df`` as a new snapshot, validate it, then make it current. Returns its path.

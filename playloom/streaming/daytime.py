@@ -4,7 +4,8 @@ The aggregation keeps one counter per (year, weekday) in checkpointed state;
 no watermark is set, because a play of any age must still be counted. Each
 micro-batch publishes the complete result table as a new snapshot, so readers
 always see a whole table, and a restart from the checkpoint resumes the counts
-without losing or repeating rows.
+without losing or repeating rows. A run keeps its latest ``keep`` snapshots and
+removes older ones it published itself.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playloom.functions import is_daytime, weekday_label
 from playloom.schemas import HISTORY
-from playloom.sources import snapshots
+from playloom.sources import fs, snapshots
 from playloom.streaming.sources import read_parquet_stream
 
 
@@ -26,12 +27,17 @@ def daytime_counts(rows: DataFrame) -> DataFrame:
 
 
 def start(spark: SparkSession, source: str, result_root: str, checkpoint: str,
-          max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+          max_files_per_trigger: int | None = None, available_now: bool = True, keep: int = 2) -> StreamingQuery:
     """Start the stream; with ``available_now`` it stops once the source is drained."""
     rows = read_parquet_stream(spark, source, HISTORY, max_files_per_trigger)
+    published: list[str] = []
 
     def publish_batch(batch: DataFrame, epoch: int) -> None:
-        snapshots.publish(batch.coalesce(1), result_root, prefix=f"{epoch:012d}-")
+        published.append(snapshots.publish(batch.coalesce(1), result_root, prefix=f"{epoch:012d}-"))
+        while len(published) > keep:
+            old = published.pop(0)
+            fs.remove_own(spark, snapshots.marker_of(old))
+            fs.remove_own(spark, old)
 
     writer = (daytime_counts(rows).writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint).foreachBatch(publish_batch))

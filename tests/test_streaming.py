@@ -55,3 +55,16 @@ def test_play_stream_matches_backfill_and_restarts(spark, scratch_dir):
     batch = L.play_backfill(recent, history, first, last_day, dt.datetime(2025, 1, 1)).select(*cols)
     assert gained.count() > 0
     assert_same_rows(rows_of_spark(gained), rows_of_spark(batch))
+
+
+def test_daytime_stream_keeps_only_recent_snapshots(spark, scratch_dir):
+    from playloom.sources import fs
+    history = read_table(spark, f"{data_root()}/sf0.001", "listen_history")
+    src, res, ck = f"{scratch_dir}/src", f"{scratch_dir}/res", f"{scratch_dir}/ck"
+    for part in _split(history, "dt_insert", 4):
+        part.coalesce(1).write.mode("append").parquet(src)
+    got = daytime.run_to_end(spark, src, res, ck, max_files_per_trigger=1)
+    assert len(fs.list_names(spark, f"{res}/snapshots")) == 2
+    assert len(fs.list_names(spark, f"{res}/_published")) == 2
+    want = R.daytime_plays_by_year_weekday(history).drop("rank")
+    assert_same_rows(rows_of_spark(got.select("year", "day", "cnt")), rows_of_spark(want))
