@@ -140,3 +140,34 @@ ARTIST_KEY_CHECK_SQL = """
 SELECT surrogate_key, count(*) AS n_rows FROM artist_dim
 GROUP BY 1 HAVING count(*) > 1 OR surrogate_key IS NULL
 """
+
+# Found lookups with their staged fields, over a view named artist_pages.
+FOUND_ARTISTS_SQL = """
+SELECT lookup_id, artist_query,
+       coalesce(json_extract_string(body, '$.artist.name'), '') AS artist_name,
+       coalesce(json_extract_string(body, '$.artist.mbid'), '') AS artist_mbid,
+       coalesce(json_extract_string(body, '$.artist.url'), '') AS artist_url,
+       json_extract_string(body, '$.artist.bio.published') AS published_text
+FROM artist_pages
+WHERE http_status = 200 AND json_valid(body) AND json_type(body, '$.artist') = 'OBJECT'
+"""
+
+ARTIST_SURROGATE_KEYS_SQL = f"""
+SELECT lookup_id, artist_name, md5(artist_name || artist_mbid || artist_url) AS surrogate_key
+FROM ({FOUND_ARTISTS_SQL})
+"""
+
+ARTIST_PUBLISH_PARSE_SQL = f"""
+SELECT lookup_id, published_text,
+       coalesce(try_strptime(published_text, '%d %b %Y, %H:%M'), try_strptime(published_text, '%d %b %Y %H:%M'))
+           AS dt_published
+FROM ({FOUND_ARTISTS_SQL})
+"""
+
+FAILED_ARTIST_LOOKUPS_SQL = """
+SELECT lookup_id, artist_query, http_status,
+       CASE WHEN http_status <> 200 THEN 'http' ELSE 'not_found' END AS failure,
+       CASE WHEN json_valid(body) THEN TRY_CAST(json_extract_string(body, '$.error') AS INTEGER) END AS error_code
+FROM artist_pages
+WHERE NOT (http_status = 200 AND coalesce(json_valid(body) AND json_type(body, '$.artist') = 'OBJECT', false))
+"""

@@ -318,3 +318,69 @@ SELECT user_name, {UTC_DAY_SQL.format(c='from_uts')} AS day, response_id, fetche
   FROM track_pages WHERE http_status = 200)
 WHERE rn = 1
 """
+
+LATEST_GOOD_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_name, from_uts ORDER BY fetched_at DESC, response_id DESC) AS rn
+  FROM track_pages WHERE http_status = 200)
+WHERE rn = 1
+"""
+
+# Records of a set of responses with their 0-based position; a lone object is one record.
+RECORDS_SQL = """
+WITH t AS (SELECT *, CASE WHEN json_valid(body) THEN json_extract(body, '$.recenttracks.track') END AS track
+           FROM ({pages})),
+r AS (SELECT *, CASE json_type(track) WHEN 'ARRAY' THEN json_extract(track, '$[*]')
+                                     WHEN 'OBJECT' THEN [track] END AS recs FROM t)
+SELECT response_id, user_name, from_uts, unnest(recs) AS rec, generate_subscripts(recs, 1) - 1 AS position
+FROM r WHERE recs IS NOT NULL
+"""
+
+MARKER_SQL = "coalesce(json_type(rec, '$.\"@attr\"') <> 'NULL', false)"
+
+COMPACT_PLAY_FIELDS_SQL = f"""
+SELECT response_id, CAST(position AS INTEGER) AS position,
+       json_extract_string(rec, '$.artist.mbid') AS artist_mbid,
+       json_extract_string(rec, '$.artist."#text"') AS artist_name,
+       json_extract_string(rec, '$.mbid') AS mbid,
+       json_extract_string(rec, '$.album.mbid') AS album_mbid,
+       json_extract_string(rec, '$.album."#text"') AS album_name,
+       json_extract_string(rec, '$.name') AS song_name,
+       json_extract_string(rec, '$.url') AS song_url,
+       json_extract_string(rec, '$.date."#text"') AS dt_listen
+FROM ({RECORDS_SQL.format(pages=LATEST_GOOD_SQL)})
+"""
+
+MARKER_FREE_RECORDS_SQL = f"""
+SELECT response_id, CAST(position AS INTEGER) AS position,
+       json_extract_string(rec, '$.artist."#text"') AS artist_name,
+       json_extract_string(rec, '$.name') AS song_name,
+       json_extract_string(rec, '$.date."#text"') AS dt_listen
+FROM ({RECORDS_SQL.format(pages=LATEST_GOOD_SQL)}) WHERE NOT {MARKER_SQL}
+"""
+
+LEADING_MARKER_DROP_SQL = f"""
+SELECT response_id, CAST(position AS INTEGER) AS position, {MARKER_SQL} AS is_marker,
+       json_extract_string(rec, '$.artist."#text"') AS artist_name,
+       json_extract_string(rec, '$.name') AS song_name,
+       json_extract_string(rec, '$.date."#text"') AS dt_listen
+FROM ({RECORDS_SQL.format(pages=LATEST_GOOD_SQL)}) WHERE NOT (position = 0 AND {MARKER_SQL})
+"""
+
+PLAY_DOCUMENTS_SQL = """
+WITH t AS (SELECT response_id, user_name,
+                  CASE WHEN json_valid(body) THEN json_extract(body, '$.recenttracks.track') END AS track,
+                  CASE WHEN json_valid(body) THEN json_extract_string(body, '$.recenttracks."@attr".total') END AS total
+           FROM track_pages WHERE http_status = 200),
+r AS (SELECT *, CASE json_type(track) WHEN 'ARRAY' THEN json_extract(track, '$[*]')
+                                     WHEN 'OBJECT' THEN [track] END AS recs FROM t)
+SELECT response_id, user_name, coalesce(json_type(track) <> 'NULL', false) AS parsed,
+       CASE json_type(track) WHEN 'ARRAY' THEN 'list' WHEN 'OBJECT' THEN 'object' ELSE 'none' END AS track_shape,
+       CAST(coalesce(len(recs), 0) AS INTEGER) AS n_records,
+       CAST(coalesce(len(list_filter(recs, lambda x: coalesce(json_type(x, '$."@attr"') <> 'NULL', false))), 0)
+            AS INTEGER) AS n_markers,
+       TRY_CAST(total AS INTEGER) AS reported_total,
+       (coalesce(len(recs), 0) = 200 OR coalesce(TRY_CAST(total AS INTEGER) > coalesce(len(recs), 0), false))
+            AS truncated
+FROM r
+"""

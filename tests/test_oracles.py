@@ -41,6 +41,13 @@ CASES = {
     "unsaved_plays_view": (Q.unsaved_plays_view, L.UNSAVED_VIEW_ROWS_SQL),
     "listening_sessions": (Q.listening_sessions, habits.LISTENING_SESSIONS_SQL),
     "artist_discoveries_by_month": (Q.artist_discoveries_by_month, habits.ARTIST_DISCOVERIES_BY_MONTH_SQL),
+    "compact_play_fields": (Q.compact_play_fields, D.COMPACT_PLAY_FIELDS_SQL),
+    "marker_free_records": (Q.marker_free_records, D.MARKER_FREE_RECORDS_SQL),
+    "leading_marker_drop": (Q.leading_marker_drop, D.LEADING_MARKER_DROP_SQL),
+    "play_documents": (Q.play_documents, D.PLAY_DOCUMENTS_SQL),
+    "artist_surrogate_keys": (Q.artist_surrogate_keys, AR.ARTIST_SURROGATE_KEYS_SQL),
+    "artist_publish_parse": (Q.artist_publish_parse, AR.ARTIST_PUBLISH_PARSE_SQL),
+    "failed_artist_lookups": (Q.failed_artist_lookups, AR.FAILED_ARTIST_LOOKUPS_SQL),
     "listener_retention_by_month": (Q.listener_retention_by_month, habits.LISTENER_RETENTION_BY_MONTH_SQL),
     "csv_round_trip": (Q.csv_round_trip, L.CSV_ROUND_TRIP_SQL),
     "history_partitioned_write": (Q.history_partitioned_write, L.HISTORY_PARTITIONED_WRITE_SQL),
