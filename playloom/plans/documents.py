@@ -384,3 +384,60 @@ SELECT response_id, user_name, coalesce(json_type(track) <> 'NULL', false) AS pa
             AS truncated
 FROM r
 """
+
+PROJECTED_PLAY_FIELDS_SQL = f"""
+SELECT response_id, CAST(position AS INTEGER) AS position,
+       json_extract_string(rec, '$.artist.mbid') AS artist_mbid,
+       json_extract_string(rec, '$.artist."#text"') AS artist_name,
+       json_extract_string(rec, '$.streamable') AS streamable,
+       json_extract_string(rec, '$.mbid') AS mbid,
+       json_extract_string(rec, '$.album.mbid') AS album_mbid,
+       json_extract_string(rec, '$.album."#text"') AS album_name,
+       json_extract_string(rec, '$.name') AS song_name,
+       json_extract_string(rec, '$.url') AS song_url,
+       json_extract_string(rec, '$.date."#text"') AS dt_listen,
+       json_extract_string(rec, '$.image[0]."#text"') AS image_url
+FROM ({RECORDS_SQL.format(pages=LATEST_GOOD_SQL)})
+"""
+
+DATE_TEXT_SQL = "json_extract_string(rec, '$.date.\"#text\"')"
+PARSED_DATE_SQL = (f"coalesce(try_strptime({DATE_TEXT_SQL}, '%d %b %Y, %H:%M'), "
+                   f"try_strptime({DATE_TEXT_SQL}, '%d %b %Y %H:%M'))")
+
+MALFORMED_PLAY_QUARANTINE_SQL = f"""
+WITH r AS (
+  SELECT response_id, position, {MARKER_SQL} AS marker,
+         CASE WHEN coalesce(json_type(rec, '$.artist'), 'NULL') = 'NULL' THEN 'no_artist'
+              WHEN coalesce(json_type(rec, '$.album'), 'NULL') = 'NULL' THEN 'no_album'
+              WHEN coalesce({DATE_TEXT_SQL}, '') = '' THEN 'no_date'
+              WHEN {PARSED_DATE_SQL} IS NULL THEN 'bad_date'
+              WHEN coalesce(json_array_length(rec, '$.image'), 0) = 0 THEN 'no_image' END AS why
+  FROM ({RECORDS_SQL.format(pages=LATEST_GOOD_SQL)}))
+SELECT response_id, CAST(position AS INTEGER) AS position,
+       CASE WHEN marker THEN 'marker' WHEN why IS NOT NULL THEN 'rejected' ELSE 'good' END AS status,
+       CASE WHEN marker THEN NULL ELSE why END AS reason
+FROM r
+"""
+
+SHAPE_OF_LATEST_SQL = f"""
+WITH l AS ({LATEST_GOOD_SQL}),
+t AS (SELECT *, CASE WHEN json_valid(body) THEN json_extract(body, '$.recenttracks.track') END AS track,
+             CASE WHEN json_valid(body) THEN json_extract_string(body, '$.recenttracks."@attr".total') END AS total
+      FROM l),
+r AS (SELECT *, CASE json_type(track) WHEN 'ARRAY' THEN json_extract(track, '$[*]')
+                                     WHEN 'OBJECT' THEN [track] END AS recs FROM t)
+SELECT user_name, {UTC_DAY_SQL.format(c='from_uts')} AS day, response_id,
+       CAST(coalesce(len(recs), 0) AS INTEGER) AS n_records,
+       CAST(coalesce(len(list_filter(recs, lambda x: coalesce(json_type(x, '$."@attr"') <> 'NULL', false))), 0)
+            AS INTEGER) AS n_markers,
+       TRY_CAST(total AS INTEGER) AS reported_total
+FROM r
+"""
+
+EMPTY_PLAY_DAYS_SQL = f"""
+SELECT user_name, day, response_id, n_markers FROM ({SHAPE_OF_LATEST_SQL}) WHERE n_records - n_markers <= 0
+"""
+
+TRUNCATED_PLAY_DAYS_SQL = f"""
+SELECT user_name, day, response_id, reported_total FROM ({SHAPE_OF_LATEST_SQL}) WHERE n_records = 200
+"""

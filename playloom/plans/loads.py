@@ -259,3 +259,56 @@ SELECT surrogate_key, user_name, artist_mbid, artist_name, streamable, mbid, alb
 CSV_ROUND_TRIP_SQL = "SELECT * FROM staged_plays"
 
 HISTORY_PARTITIONED_WRITE_SQL = "SELECT * FROM listen_history"
+
+# Loadable plays of the latest successful responses for whole-day windows from
+# {first} to {last} (epoch seconds), typed and keyed, with the window start.
+RESPONSE_PLAYS_SQL = """
+WITH l AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_name, from_uts ORDER BY fetched_at DESC, response_id DESC) AS rn
+    FROM track_pages
+    WHERE http_status = 200 AND from_uts BETWEEN {first} AND {last} AND from_uts % 86400 = 0)
+  WHERE rn = 1),
+t AS (SELECT *, CASE WHEN json_valid(body) THEN json_extract(body, '$.recenttracks.track') END AS track FROM l),
+r AS (SELECT *, CASE json_type(track) WHEN 'ARRAY' THEN json_extract(track, '$[*]')
+                                     WHEN 'OBJECT' THEN [track] END AS recs FROM t),
+e AS (SELECT user_name, from_uts, unnest(recs) AS rec FROM r WHERE recs IS NOT NULL),
+f AS (
+  SELECT user_name, from_uts,
+         coalesce(json_extract_string(rec, '$.artist.mbid'), '') AS artist_mbid,
+         coalesce(json_extract_string(rec, '$.artist."#text"'), '') AS artist_name,
+         TRY_CAST(coalesce(json_extract_string(rec, '$.streamable'), '') AS SMALLINT) AS streamable,
+         coalesce(json_extract_string(rec, '$.mbid'), '') AS mbid,
+         coalesce(json_extract_string(rec, '$.album.mbid'), '') AS album_mbid,
+         coalesce(json_extract_string(rec, '$.album."#text"'), '') AS album_name,
+         coalesce(json_extract_string(rec, '$.name'), '') AS song_name,
+         coalesce(json_extract_string(rec, '$.url'), '') AS song_url,
+         coalesce(try_strptime(json_extract_string(rec, '$.date."#text"'), '%d %b %Y, %H:%M'),
+                  try_strptime(json_extract_string(rec, '$.date."#text"'), '%d %b %Y %H:%M')) AS dt_listen
+  FROM e WHERE NOT coalesce(json_type(rec, '$."@attr"') <> 'NULL', false))
+SELECT *, md5(artist_mbid || artist_name || CAST(streamable AS VARCHAR) || mbid || album_mbid || album_name
+              || song_name || song_url || strftime(dt_listen, '%Y-%m-%d %H:%M:%S')) AS surrogate_key,
+       CAST(dt_listen AS DATE) AS listen_date
+FROM f WHERE dt_listen IS NOT NULL AND streamable IS NOT NULL
+"""
+
+# Appended rows: a key is appended from the first window holding it, unless already saved.
+RESPONSE_LOAD_SQL = """
+WITH p AS ({plays}),
+w AS (SELECT *, min(from_uts) OVER (PARTITION BY user_name, listen_date, surrogate_key) AS first_uts FROM p)
+SELECT surrogate_key, user_name, artist_mbid, artist_name, streamable, mbid, album_mbid, album_name, song_name,
+       song_url, dt_listen, TIMESTAMPTZ '2025-01-01 00:00:00+00' AS dt_insert, listen_date
+FROM w
+WHERE from_uts = first_uts
+  AND NOT EXISTS (SELECT 1 FROM listen_history h WHERE h.user_name = w.user_name
+                  AND h.listen_date = w.listen_date AND h.surrogate_key = w.surrogate_key)
+"""
+
+LAST_WINDOW_SQL = "(SELECT max(from_uts) - max(from_uts) % 86400 FROM track_pages WHERE http_status = 200)"
+FIRST_WINDOW_SQL = "(SELECT min(from_uts) - min(from_uts) % 86400 FROM track_pages WHERE http_status = 200)"
+
+DAILY_PLAY_LOAD_SQL = RESPONSE_LOAD_SQL.format(
+    plays=RESPONSE_PLAYS_SQL.format(first=LAST_WINDOW_SQL, last=LAST_WINDOW_SQL))
+
+PLAY_BACKFILL_SQL = RESPONSE_LOAD_SQL.format(
+    plays=RESPONSE_PLAYS_SQL.format(first=FIRST_WINDOW_SQL, last=LAST_WINDOW_SQL))

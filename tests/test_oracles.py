@@ -48,6 +48,12 @@ CASES = {
     "artist_surrogate_keys": (Q.artist_surrogate_keys, AR.ARTIST_SURROGATE_KEYS_SQL),
     "artist_publish_parse": (Q.artist_publish_parse, AR.ARTIST_PUBLISH_PARSE_SQL),
     "failed_artist_lookups": (Q.failed_artist_lookups, AR.FAILED_ARTIST_LOOKUPS_SQL),
+    "projected_play_fields": (Q.projected_play_fields, D.PROJECTED_PLAY_FIELDS_SQL),
+    "malformed_play_quarantine": (Q.malformed_play_quarantine, D.MALFORMED_PLAY_QUARANTINE_SQL),
+    "empty_play_days": (Q.empty_play_days, D.EMPTY_PLAY_DAYS_SQL),
+    "truncated_play_days": (Q.truncated_play_days, D.TRUNCATED_PLAY_DAYS_SQL),
+    "daily_play_load": (Q.daily_play_load, L.DAILY_PLAY_LOAD_SQL),
+    "play_backfill": (Q.play_backfill, L.PLAY_BACKFILL_SQL),
     "listener_retention_by_month": (Q.listener_retention_by_month, habits.LISTENER_RETENTION_BY_MONTH_SQL),
     "csv_round_trip": (Q.csv_round_trip, L.CSV_ROUND_TRIP_SQL),
     "history_partitioned_write": (Q.history_partitioned_write, L.HISTORY_PARTITIONED_WRITE_SQL),
