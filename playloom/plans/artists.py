@@ -171,3 +171,117 @@ SELECT lookup_id, artist_query, http_status,
 FROM artist_pages
 WHERE NOT (http_status = 200 AND coalesce(json_valid(body) AND json_type(body, '$.artist') = 'OBJECT', false))
 """
+
+# Every found lookup as a staged artist row; a lone tag object counts as one tag.
+STAGED_ARTISTS_SQL = """
+WITH f AS (
+  SELECT lookup_id, artist_query, fetched_at, body,
+         coalesce(json_extract_string(body, '$.artist.name'), '') AS artist_name,
+         coalesce(json_extract_string(body, '$.artist.mbid'), '') AS artist_mbid,
+         coalesce(json_extract_string(body, '$.artist.url'), '') AS artist_url,
+         coalesce(try_strptime(json_extract_string(body, '$.artist.bio.published'), '%d %b %Y, %H:%M'),
+                  try_strptime(json_extract_string(body, '$.artist.bio.published'), '%d %b %Y %H:%M'))
+             AS dt_published
+  FROM artist_pages
+  WHERE http_status = 200 AND json_valid(body) AND json_type(body, '$.artist') = 'OBJECT')
+SELECT lookup_id, artist_query, fetched_at, artist_name, artist_mbid, artist_url,
+       CASE json_type(body, '$.artist.tags.tag')
+            WHEN 'ARRAY' THEN json_extract_string(body, '$.artist.tags.tag[*].name')
+            WHEN 'OBJECT' THEN [json_extract_string(body, '$.artist.tags.tag.name')]
+            ELSE CAST([] AS VARCHAR[]) END AS tags,
+       dt_published, md5(artist_name || artist_mbid || artist_url) AS surrogate_key
+FROM f
+"""
+
+ONE_PER_KEY_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY surrogate_key
+                               ORDER BY dt_published DESC NULLS LAST, tags ASC, lookup_id DESC) AS rn
+  FROM ({staged}))
+WHERE rn = 1
+"""
+
+ARTIST_FIELDS_SQL = f"""
+SELECT lookup_id, artist_query, artist_name, artist_mbid, artist_url, tags, dt_published FROM ({STAGED_ARTISTS_SQL})
+"""
+
+LATEST_STAGED_ARTISTS_SQL = f"""
+WITH s AS ({STAGED_ARTISTS_SQL}),
+n AS (SELECT surrogate_key, CAST(count(*) AS INTEGER) AS n_lookups FROM s GROUP BY 1)
+SELECT o.surrogate_key, o.artist_name, o.artist_mbid, o.artist_url, o.tags, o.dt_published, n.n_lookups
+FROM ({ONE_PER_KEY_SQL.format(staged=STAGED_ARTISTS_SQL)}) o JOIN n USING (surrogate_key)
+"""
+
+UNSAVED_ARTISTS_SQL = f"""
+SELECT lookup_id, surrogate_key, artist_name, artist_mbid, artist_url, tags, dt_published
+FROM ({STAGED_ARTISTS_SQL}) s
+WHERE NOT EXISTS (SELECT 1 FROM artist_dim d WHERE d.surrogate_key = s.surrogate_key)
+"""
+
+RESTAGED_DIM_ARTISTS_SQL = f"""
+SELECT * FROM artist_dim WHERE artist_url IN (SELECT artist_url FROM ({STAGED_ARTISTS_SQL}))
+"""
+
+UPSERT_SQL = """
+WITH s AS ({one})
+SELECT coalesce(d.surrogate_key, s.surrogate_key) AS surrogate_key,
+       CASE WHEN d.surrogate_key IS NOT NULL THEN d.artist_name ELSE s.artist_name END AS artist_name,
+       CASE WHEN d.surrogate_key IS NOT NULL THEN d.artist_mbid ELSE s.artist_mbid END AS artist_mbid,
+       CASE WHEN d.surrogate_key IS NOT NULL THEN d.artist_url ELSE s.artist_url END AS artist_url,
+       CASE WHEN s.surrogate_key IS NOT NULL THEN s.tags ELSE d.tags END AS tags,
+       CASE WHEN s.surrogate_key IS NOT NULL THEN s.dt_published ELSE d.dt_published END AS dt_published,
+       CASE WHEN s.surrogate_key IS NOT NULL THEN TIMESTAMPTZ '2025-01-01 00:00:00+00' ELSE d.dt_insert END
+           AS dt_insert
+FROM artist_dim d FULL OUTER JOIN s ON d.surrogate_key = s.surrogate_key
+"""
+
+INSERT_NEW_SQL = """
+WITH s AS ({one})
+SELECT surrogate_key, artist_name, artist_mbid, artist_url, tags, dt_published, dt_insert FROM artist_dim
+UNION ALL
+SELECT surrogate_key, artist_name, artist_mbid, artist_url, tags, dt_published,
+       TIMESTAMPTZ '2025-01-01 00:00:00+00' AS dt_insert
+FROM s WHERE NOT EXISTS (SELECT 1 FROM artist_dim d WHERE d.surrogate_key = s.surrogate_key)
+"""
+
+ARTIST_UPSERT_SQL = UPSERT_SQL.format(one=ONE_PER_KEY_SQL.format(staged=STAGED_ARTISTS_SQL))
+NEW_ARTIST_INSERT_SQL = INSERT_NEW_SQL.format(one=ONE_PER_KEY_SQL.format(staged=STAGED_ARTISTS_SQL))
+ARTIST_DIM_BOOTSTRAP_SQL = f"""
+SELECT surrogate_key, artist_name, artist_mbid, artist_url, tags, dt_published,
+       TIMESTAMPTZ '2025-01-01 00:00:00+00' AS dt_insert
+FROM ({ONE_PER_KEY_SQL.format(staged=STAGED_ARTISTS_SQL)})
+"""
+
+# Names played on the newest saved day (the default report date is two days after it).
+DAY_NAMES_SQL = """
+SELECT DISTINCT artist_name FROM listen_history
+WHERE listen_date = (SELECT max(listen_date) FROM listen_history) AND artist_name IS NOT NULL
+"""
+ALL_NAMES_SQL = "SELECT DISTINCT artist_name FROM listen_history WHERE artist_name IS NOT NULL"
+
+USABLE_FOR_NAMES_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY artist_query ORDER BY fetched_at DESC, lookup_id DESC) AS rn
+  FROM ({staged}) WHERE artist_query IN ({names}))
+WHERE rn = 1
+"""
+
+ARTIST_REFRESH_DAILY_SQL = UPSERT_SQL.format(one=ONE_PER_KEY_SQL.format(
+    staged=USABLE_FOR_NAMES_SQL.format(staged=STAGED_ARTISTS_SQL, names=DAY_NAMES_SQL)))
+ARTIST_REFRESH_FULL_SQL = INSERT_NEW_SQL.format(one=ONE_PER_KEY_SQL.format(
+    staged=USABLE_FOR_NAMES_SQL.format(staged=STAGED_ARTISTS_SQL, names=ALL_NAMES_SQL)))
+
+ARTIST_LOOKUP_PAIRS_SQL = f"""
+WITH n AS ({DAY_NAMES_SQL}),
+l AS (SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY artist_query ORDER BY fetched_at DESC, lookup_id DESC) AS rn
+        FROM artist_pages WHERE artist_query IN (SELECT artist_name FROM n))
+      WHERE rn = 1),
+o AS (SELECT *, (http_status = 200 AND coalesce(json_valid(body) AND json_type(body, '$.artist') = 'OBJECT', false))
+                AS found FROM l)
+SELECT n.artist_name AS request_name, o.lookup_id, o.http_status,
+       CASE WHEN o.lookup_id IS NULL THEN 'missing' WHEN o.http_status <> 200 THEN 'http'
+            WHEN NOT o.found THEN 'not_found' ELSE 'ok' END AS outcome,
+       CASE WHEN o.found THEN json_extract_string(o.body, '$.artist.name') END AS response_name
+FROM n LEFT JOIN o ON o.artist_query = n.artist_name
+"""

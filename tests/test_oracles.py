@@ -54,6 +54,16 @@ CASES = {
     "truncated_play_days": (Q.truncated_play_days, D.TRUNCATED_PLAY_DAYS_SQL),
     "daily_play_load": (Q.daily_play_load, L.DAILY_PLAY_LOAD_SQL),
     "play_backfill": (Q.play_backfill, L.PLAY_BACKFILL_SQL),
+    "artist_fields": (Q.artist_fields, AR.ARTIST_FIELDS_SQL),
+    "latest_staged_artists": (Q.latest_staged_artists, AR.LATEST_STAGED_ARTISTS_SQL),
+    "unsaved_artists": (Q.unsaved_artists, AR.UNSAVED_ARTISTS_SQL),
+    "restaged_dim_artists": (Q.restaged_dim_artists, AR.RESTAGED_DIM_ARTISTS_SQL),
+    "artist_upsert": (Q.artist_upsert, AR.ARTIST_UPSERT_SQL),
+    "new_artist_insert": (Q.new_artist_insert, AR.NEW_ARTIST_INSERT_SQL),
+    "artist_dim_bootstrap": (Q.artist_dim_bootstrap, AR.ARTIST_DIM_BOOTSTRAP_SQL),
+    "artist_refresh_daily": (Q.artist_refresh_daily, AR.ARTIST_REFRESH_DAILY_SQL),
+    "artist_refresh_full": (Q.artist_refresh_full, AR.ARTIST_REFRESH_FULL_SQL),
+    "artist_lookup_pairs": (Q.artist_lookup_pairs, AR.ARTIST_LOOKUP_PAIRS_SQL),
     "listener_retention_by_month": (Q.listener_retention_by_month, habits.LISTENER_RETENTION_BY_MONTH_SQL),
     "csv_round_trip": (Q.csv_round_trip, L.CSV_ROUND_TRIP_SQL),
     "history_partitioned_write": (Q.history_partitioned_write, L.HISTORY_PARTITIONED_WRITE_SQL),
