@@ -441,3 +441,62 @@ SELECT user_name, day, response_id, n_markers FROM ({SHAPE_OF_LATEST_SQL}) WHERE
 TRUNCATED_PLAY_DAYS_SQL = f"""
 SELECT user_name, day, response_id, reported_total FROM ({SHAPE_OF_LATEST_SQL}) WHERE n_records = 200
 """
+
+COMPACT_EXPORT_ROWS_SQL = f"""
+SELECT user_name, {UTC_DAY_SQL.format(c='from_uts')} AS day, CAST(position AS INTEGER) AS position,
+       coalesce(json_extract_string(rec, '$.artist.mbid'), '') AS artist_mbid,
+       coalesce(json_extract_string(rec, '$.artist."#text"'), '') AS artist_name,
+       coalesce(json_extract_string(rec, '$.mbid'), '') AS mbid,
+       coalesce(json_extract_string(rec, '$.album.mbid'), '') AS album_mbid,
+       coalesce(json_extract_string(rec, '$.album."#text"'), '') AS album_name,
+       coalesce(json_extract_string(rec, '$.name'), '') AS song_name,
+       coalesce(json_extract_string(rec, '$.url'), '') AS song_url,
+       coalesce(json_extract_string(rec, '$.date."#text"'), '') AS dt_listen
+FROM ({RECORDS_SQL.format(pages=LATEST_GOOD_SQL)}) WHERE NOT (position = 0 AND {MARKER_SQL})
+"""
+
+PROJECTED_EXPORT_ROWS_SQL = f"""
+SELECT user_name, {UTC_DAY_SQL.format(c='from_uts')} AS day, CAST(position AS INTEGER) AS position,
+       coalesce(json_extract_string(rec, '$.artist.mbid'), '') AS artist_mbid,
+       coalesce(json_extract_string(rec, '$.artist."#text"'), '') AS artist_name,
+       coalesce(json_extract_string(rec, '$.streamable'), '') AS streamable,
+       coalesce(json_extract_string(rec, '$.mbid'), '') AS mbid,
+       coalesce(json_extract_string(rec, '$.album.mbid'), '') AS album_mbid,
+       coalesce(json_extract_string(rec, '$.album."#text"'), '') AS album_name,
+       coalesce(json_extract_string(rec, '$.name'), '') AS song_name,
+       coalesce(json_extract_string(rec, '$.url'), '') AS song_url,
+       coalesce(json_extract_string(rec, '$.date."#text"'), '') AS dt_listen,
+       coalesce(json_extract_string(rec, '$.image[0]."#text"'), '') AS image_url
+FROM ({RECORDS_SQL.format(pages=LATEST_GOOD_SQL)})
+WHERE NOT {MARKER_SQL}
+  AND coalesce(json_type(rec, '$.artist'), 'NULL') <> 'NULL'
+  AND coalesce(json_type(rec, '$.album'), 'NULL') <> 'NULL'
+  AND coalesce(json_type(rec, '$.date'), 'NULL') <> 'NULL'
+  AND coalesce(json_array_length(rec, '$.image'), 0) > 0
+"""
+
+LATE_SCROBBLES_SQL = f"""
+WITH g AS (
+  SELECT *, count(*) OVER w AS n, min(fetched_at) OVER w AS first_fetched_at, max(fetched_at) OVER w AS last_fetched_at,
+         row_number() OVER (PARTITION BY user_name, from_uts ORDER BY fetched_at, response_id) AS rf,
+         row_number() OVER (PARTITION BY user_name, from_uts ORDER BY fetched_at DESC, response_id DESC) AS rl
+  FROM track_pages
+  WHERE http_status = 200 AND json_valid(body) AND json_type(body, '$.recenttracks') = 'OBJECT'
+  WINDOW w AS (PARTITION BY user_name, from_uts)),
+sel AS (SELECT * FROM g WHERE n > 1 AND (rf = 1 OR rl = 1)),
+r AS (SELECT x.*, sel.rf = 1 AS is_first, sel.first_fetched_at, sel.last_fetched_at
+      FROM ({RECORDS_SQL.format(pages="SELECT * FROM sel")}) x JOIN sel USING (response_id)
+      WHERE NOT {MARKER_SQL.replace("rec", "x.rec")}),
+c AS (SELECT user_name, from_uts, first_fetched_at, last_fetched_at,
+             coalesce(json_extract_string(rec, '$.artist."#text"'), '') AS artist_name,
+             coalesce(json_extract_string(rec, '$.name'), '') AS song_name,
+             coalesce(json_extract_string(rec, '$.album."#text"'), '') AS album,
+             coalesce(json_extract_string(rec, '$.date."#text"'), '') AS dt_text,
+             sum(CASE WHEN is_first THEN 1 ELSE 0 END) AS in_first,
+             sum(CASE WHEN is_first THEN 0 ELSE 1 END) AS in_last
+      FROM r GROUP BY ALL)
+SELECT user_name, {UTC_DAY_SQL.format(c='from_uts')} AS day, artist_name, song_name, dt_text,
+       first_fetched_at, last_fetched_at
+FROM c, range(CAST(in_last - in_first AS BIGINT)) AS k(i)
+WHERE in_last > in_first
+"""

@@ -24,6 +24,8 @@ from playloom.operators.responses import with_day
 from playloom.plans import artists as AR
 from playloom.plans import documents as D
 from playloom.plans import loads as L
+from playloom.plans.loads import DAILY_PLAY_LOAD_SQL, LAST_WINDOW_SQL
+from playloom.plans.artists import ONE_PER_KEY_SQL, STAGED_ARTISTS_SQL, UPSERT_SQL, USABLE_FOR_NAMES_SQL
 from playloom.plans.reports import artists_for_day
 from playloom.schemas import HISTORY, HISTORY_COLUMNS, STAGED_COLUMNS, STAGED_PLAYS
 from playloom.sources import csvio, fs, landing, remote, snapshots
@@ -309,3 +311,15 @@ def run_compact_export(spark: SparkSession, requests: DataFrame, make_transport,
     fetched = remote.fetch(requests, make_transport, keep=["user_name", "from_uts", "to_uts"])
     pages = fetched.withColumn("response_id", F.monotonically_increasing_id())
     return export_compact(pages, out_path)
+
+
+# DuckDB restatement of the dimension after the default scheduled run (run date = the
+# day after the newest landed window), over views named like the tables.
+DAILY_RUN_SQL = UPSERT_SQL.replace("WITH s AS (", f"""WITH delta AS ({DAILY_PLAY_LOAD_SQL}),
+run_names AS (
+  SELECT DISTINCT artist_name FROM (
+    SELECT artist_name, listen_date FROM listen_history UNION ALL SELECT artist_name, listen_date FROM delta)
+  WHERE artist_name IS NOT NULL
+    AND listen_date = DATE '1970-01-01' + CAST({LAST_WINDOW_SQL} / 86400 AS INTEGER) - 1),
+s AS (""", 1).format(one=ONE_PER_KEY_SQL.format(
+    staged=USABLE_FOR_NAMES_SQL.format(staged=STAGED_ARTISTS_SQL, names="SELECT artist_name FROM run_names")))

@@ -257,3 +257,11 @@ SELECT t.tag, CAST(year(h.dt_listen) AS INTEGER) AS year, count(*) AS plays,
 FROM listen_history h JOIN t ON h.artist_name = t.artist_name
 WHERE t.tag IS NOT NULL GROUP BY 1, 2
 """
+
+# The streaming report's final table: the flagship counts without the rank.
+DAYTIME_COUNTS_SQL = """
+SELECT CAST(year(dt_listen) AS INTEGER) AS year, rpad(strftime(dt_listen, '%A'), 9, ' ') AS day, count(*) AS cnt
+FROM listen_history
+WHERE hour(dt_listen + INTERVAL 5 HOUR) > 7 AND hour(dt_listen + INTERVAL 5 HOUR) < 22
+GROUP BY 1, 2
+"""

@@ -3,7 +3,7 @@
 import pytest
 
 import playloom.queries as Q
-from playloom.plans import artists as AR, audits, documents as D, habits, loads as L, reports as R
+from playloom.plans import artists as AR, audits, documents as D, habits, jobs as J, loads as L, reports as R
 from tests.compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
 from tests.conftest import data_root
 
@@ -64,6 +64,11 @@ CASES = {
     "artist_refresh_daily": (Q.artist_refresh_daily, AR.ARTIST_REFRESH_DAILY_SQL),
     "artist_refresh_full": (Q.artist_refresh_full, AR.ARTIST_REFRESH_FULL_SQL),
     "artist_lookup_pairs": (Q.artist_lookup_pairs, AR.ARTIST_LOOKUP_PAIRS_SQL),
+    "daytime_weekday_stream": (Q.daytime_weekday_stream, R.DAYTIME_COUNTS_SQL),
+    "compact_play_export": (Q.compact_play_export, D.COMPACT_EXPORT_ROWS_SQL),
+    "projected_play_export": (Q.projected_play_export, D.PROJECTED_EXPORT_ROWS_SQL),
+    "late_scrobbles": (Q.late_scrobbles, D.LATE_SCROBBLES_SQL),
+    "daily_run": (Q.daily_run, J.DAILY_RUN_SQL),
     "listener_retention_by_month": (Q.listener_retention_by_month, habits.LISTENER_RETENTION_BY_MONTH_SQL),
     "csv_round_trip": (Q.csv_round_trip, L.CSV_ROUND_TRIP_SQL),
     "history_partitioned_write": (Q.history_partitioned_write, L.HISTORY_PARTITIONED_WRITE_SQL),
