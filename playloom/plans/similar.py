@@ -38,3 +38,26 @@ def similar_artist_rank(pages: DataFrame) -> DataFrame:
     edges = (_pairs(used).where(_valid(F.col("src")) & _valid(F.col("dst")) & (F.col("src") != F.col("dst")))
              .distinct())
     return pagerank(edges).select(F.col("id").alias("artist_name"), "score")
+
+
+# DuckDB restatement over a view named artist_pages: reachability by a recursive union,
+# which is quadratic in a component's size and meant only for checking small graphs.
+SIMILAR_ARTIST_COMPONENTS_SQL = """
+WITH RECURSIVE latest AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY artist_query ORDER BY fetched_at DESC, lookup_id DESC) AS rn
+    FROM artist_pages) WHERE rn = 1),
+used AS (SELECT json_extract_string(body, '$.artist.name') AS name, body FROM latest
+         WHERE http_status = 200 AND json_valid(body) AND json_type(body, '$.artist') = 'OBJECT'),
+sims AS (SELECT name, unnest(CASE json_type(body, '$.artist.similar.artist')
+                               WHEN 'ARRAY' THEN json_extract_string(body, '$.artist.similar.artist[*].name')
+                               WHEN 'OBJECT' THEN [json_extract_string(body, '$.artist.similar.artist.name')]
+                               ELSE CAST([] AS VARCHAR[]) END) AS sim_name
+         FROM used),
+v AS (SELECT name AS id FROM used WHERE name IS NOT NULL AND name <> ''
+      UNION SELECT sim_name FROM sims WHERE sim_name IS NOT NULL AND sim_name <> ''),
+e AS (SELECT name AS src, sim_name AS dst FROM sims WHERE name <> '' AND sim_name <> ''
+      UNION SELECT sim_name, name FROM sims WHERE name <> '' AND sim_name <> ''),
+reach(a, b) AS (SELECT id, id FROM v UNION SELECT r.a, e.dst FROM reach r JOIN e ON r.b = e.src)
+SELECT a AS artist_name, min(b) AS component, count(DISTINCT b) AS component_size FROM reach GROUP BY a
+"""

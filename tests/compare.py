@@ -46,12 +46,12 @@ def rows_of_spark(df) -> list[tuple]:
 
 
 def rows_of_duck(con, sql: str, columns: list[str]) -> list[tuple]:
-    rel = con.sql(sql)
-    got = rel.columns
+    cur = con.execute(sql)
+    got = [d[0] for d in cur.description]
     missing = [c for c in columns if c not in got]
     assert not missing, f"SQL lacks columns {missing}"
-    out = con.sql(f"SELECT {', '.join(chr(34) + c + chr(34) for c in columns)} FROM ({sql})").fetchall()
-    return [tuple(_norm(x) for x in r) for r in out]
+    idx = [got.index(c) for c in columns]
+    return [tuple(_norm(r[i]) for i in idx) for r in cur.fetchall()]
 
 
 def _key(row):

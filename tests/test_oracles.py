@@ -3,7 +3,7 @@
 import pytest
 
 import playloom.queries as Q
-from playloom.plans import artists as AR, audits, documents as D, habits, jobs as J, loads as L, reports as R
+from playloom.plans import artists as AR, audits, documents as D, habits, jobs as J, loads as L, reports as R, similar
 from tests.compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
 from tests.conftest import data_root
 
@@ -69,6 +69,7 @@ CASES = {
     "projected_play_export": (Q.projected_play_export, D.PROJECTED_EXPORT_ROWS_SQL),
     "late_scrobbles": (Q.late_scrobbles, D.LATE_SCROBBLES_SQL),
     "daily_run": (Q.daily_run, J.DAILY_RUN_SQL),
+    "similar_artist_components": (Q.similar_artist_components, similar.SIMILAR_ARTIST_COMPONENTS_SQL),
     "listener_retention_by_month": (Q.listener_retention_by_month, habits.LISTENER_RETENTION_BY_MONTH_SQL),
     "csv_round_trip": (Q.csv_round_trip, L.CSV_ROUND_TRIP_SQL),
     "history_partitioned_write": (Q.history_partitioned_write, L.HISTORY_PARTITIONED_WRITE_SQL),
