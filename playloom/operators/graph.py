@@ -22,7 +22,7 @@ from playloom.session import checkpoint_root
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` into the checkpoint folder and continue from the files.
+    """Continue from ``df`` written into the checkpoint folder.
 
     The frame is cached while it is written, so the write does not compute it a second time.
     """
@@ -33,6 +33,15 @@ def _cut(df: DataFrame) -> DataFrame:
     return out
 
 
+def _cut_on_first_use(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Like ``_cut``, but the write happens right after the first action on the result
+    (the iteration's convergence check), saving a job. Returns the result and the cached
+    frame, to be released once that action has run."""
+    checkpoint_root(df.sparkSession)
+    cached = df.persist()
+    return cached.checkpoint(eager=False), cached
+
+
 def _maybe_broadcast(df: DataFrame, small: bool) -> DataFrame:
     return F.broadcast(df) if small else df
 
@@ -53,8 +62,9 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_iterations:
         new = (labels.join(offers, "id", "left")
                .select("id", F.least("label", F.coalesce("offer", "label")).alias("label"),
                        F.coalesce(F.col("offer") < F.col("label"), F.lit(False)).alias("_changed")))
-        new = _cut(new)
+        new, cached = _cut_on_first_use(new)
         changed = new.agg(F.max(F.col("_changed").cast("int"))).first()[0]
+        cached.unpersist()
         labels = new.drop("_changed")
         if not changed:
             break
@@ -88,9 +98,10 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9,
         new = (ranks.join(contrib, "id", "left")
                .select("id", "out", F.col("score").alias("_old"),
                        (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("score")))
-        new = _cut(new)
+        new, cached = _cut_on_first_use(new)
         change, dangling = new.agg(F.sum(F.abs(F.col("score") - F.col("_old"))),
                                    F.sum(F.when(F.col("out") == 0, F.col("score")).otherwise(0.0))).first()
+        cached.unpersist()
         ranks = new.drop("_old")
         dangling = dangling or 0.0
         if change < tolerance:
