@@ -20,7 +20,6 @@ from playloom.operators.joins import DEFAULT_BROADCAST_ROWS
 from playloom.session import checkpoint_root
 
 
-
 def _cut(df: DataFrame) -> DataFrame:
     """Continue from ``df`` written into the checkpoint folder.
 
@@ -46,29 +45,49 @@ def _maybe_broadcast(df: DataFrame, small: bool) -> DataFrame:
     return F.broadcast(df) if small else df
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_iterations: int = 1000,
-                         broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def star_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+    """Undirected ``edges(src, dst)`` → ``(id, component)`` for every vertex that has an edge to
+    another one, the component being the smallest id reachable.
+
+    Each round links a vertex's larger neighbours, then its smaller ones, to the smallest
+    vertex it knows, so paths shrink by a factor per round and a long chain takes
+    about as many rounds as its length has binary digits. A round is joins and
+    minimum aggregations only: no vertex's neighbours are ever gathered in one row. Edges with
+    a null end are left out. Raises ``RuntimeError`` rather than return unfinished labels.
+    """
+    # Edges point from the larger to the smaller end throughout.
+    edges = _cut(edges.where(F.col("src") != F.col("dst"))
+                 .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct())
+    for _ in range(max_rounds):
+        if _is_forest_of_stars(edges):
+            return (edges.select(F.col("src").alias("id"), F.col("dst").alias("component"))
+                    .unionByName(edges.select(F.col("dst").alias("id"), F.col("dst").alias("component")).distinct()))
+        both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        nearest = both.groupBy("src").agg(F.min("dst").alias("low")).withColumn("low", F.least("src", "low"))
+        hooked = (both.where("dst > src").join(nearest, "src")
+                  .select(F.col("dst").alias("src"), F.col("low").alias("dst")).distinct())
+        lowest = hooked.groupBy("src").agg(F.min("dst").alias("low"))
+        edges = _cut(hooked.join(lowest, "src").where("dst != low")
+                     .select(F.col("dst").alias("src"), F.col("low").alias("dst"))
+                     .unionByName(lowest.select("src", F.col("low").alias("dst"))).distinct())
+    raise RuntimeError(f"components have not settled after {max_rounds} rounds")
+
+
+def _is_forest_of_stars(edges: DataFrame) -> bool:
+    """Whether every vertex either points to one centre or is a centre that points nowhere."""
+    roles = (edges.select(F.col("src").alias("id"), F.lit(1).alias("up"), F.lit(0).alias("down"))
+             .unionByName(edges.select(F.col("dst").alias("id"), F.lit(0).alias("up"), F.lit(1).alias("down"))))
+    unsettled = (roles.groupBy("id").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+                 .where("up > 1 OR (up = 1 AND down = 1)"))
+    return unsettled.isEmpty()
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """``vertices(id)``, undirected ``edges(src, dst)`` → ``(id, component)``, the component being
-    the smallest id reachable. Minimum labels spread one hop per iteration until none changes."""
-    both = (edges.select("src", "dst")
-            .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-            .where(F.col("src") != F.col("dst")).distinct())
-    both = _cut(both)
-    labels = _cut(vertices.select("id", F.col("id").alias("label")).distinct())
-    small = labels.count() <= broadcast_rows
-    for i in range(1, max_iterations + 1):
-        offers = (both.join(_maybe_broadcast(labels.withColumnRenamed("id", "src"), small), "src")
-                  .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("offer")))
-        new = (labels.join(offers, "id", "left")
-               .select("id", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                       F.coalesce(F.col("offer") < F.col("label"), F.lit(False)).alias("_changed")))
-        new, cached = _cut_on_first_use(new)
-        changed = new.agg(F.max(F.col("_changed").cast("int"))).first()[0]
-        cached.unpersist()
-        labels = new.drop("_changed")
-        if not changed:
-            break
-    return labels.withColumnRenamed("label", "component")
+    the smallest id reachable; a vertex without edges is its own component."""
+    found = star_components(edges.select("src", "dst"), max_rounds)
+    return (vertices.select("id").distinct().join(found, "id", "left")
+            .select("id", F.coalesce("component", "id").alias("component")))
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9,
@@ -77,7 +96,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9,
 
     Teleport is uniform over all N vertices and a vertex without out-edges
     spreads its score uniformly, so scores sum to 1. Iterates until the total
-    absolute change of an iteration is below ``tolerance``.
+    absolute change of an iteration is below ``tolerance``; raises ``RuntimeError``
+    rather than return scores that have not settled.
     """
     edges = _cut(edges.select("src", "dst").distinct())
     out_deg = edges.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("out"))
@@ -90,7 +110,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9,
     small = n <= broadcast_rows
     ranks = vertices.select("id", "out", F.lit(1.0 / n).alias("score"))
     dangling = ranks.where("out = 0").agg(F.sum("score")).first()[0] or 0.0
-    for i in range(1, max_iterations + 1):
+    for _ in range(max_iterations):
         shares = ranks.where("out > 0").select(F.col("id").alias("src"), (F.col("score") / F.col("out")).alias("share"))
         contrib = (edges.join(_maybe_broadcast(shares, small), "src")
                    .groupBy(F.col("dst").alias("id")).agg(F.sum("share").alias("inflow")))
@@ -105,5 +125,5 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9,
         ranks = new.drop("_old")
         dangling = dangling or 0.0
         if change < tolerance:
-            break
-    return ranks.select("id", "score")
+            return ranks.select("id", "score")
+    raise RuntimeError(f"scores have not settled after {max_iterations} iterations")
