@@ -164,6 +164,8 @@ class TokenBytes:
         byte_of = {c: b for b, c in enumerate(_byte_alphabet())}
         self._of = {i: bytes(map(byte_of.__getitem__, t)) for t, i in spec["model"]["vocab"].items()}
         self._of.update((m["id"], m["content"].encode()) for m in spec["added_tokens"])
+        self.lengths = np.zeros(max(self._of) + 1, np.int64)
+        self.lengths[list(self._of)] = list(map(len, self._of.values()))
 
     def decode(self, ids) -> str:
         """The text of the ids; bytes that are no valid UTF-8 become replacement characters."""
