@@ -36,7 +36,7 @@ def with_computed(df: DataFrame, inputs: Sequence[str], fields: str,
             if not batch.num_rows:
                 continue
             read = [batch.column(batch.schema.get_field_index(c)) for c in inputs]
-            rows = [compute(*(c[i].as_py() for c in read)) for i in range(batch.num_rows)]
+            rows = [compute(*(_value(c[i]) for c in read)) for i in range(batch.num_rows)]
             new = [pa.array(values, type=kind) for values, kind in zip(zip(*rows), kinds)]
             old = [batch.column(batch.schema.get_field_index(c)) for c in kept_names]
             yield pa.RecordBatch.from_arrays(old + new, names=names)
@@ -44,6 +44,13 @@ def with_computed(df: DataFrame, inputs: Sequence[str], fields: str,
     return df.mapInArrow(run, T.StructType(kept + added.fields))
 
 
+def _value(scalar: pa.Scalar):
+    """The Python value; numbers of a list together instead of one by one."""
+    if pa.types.is_list(scalar.type) and pa.types.is_integer(scalar.type.value_type) and scalar.is_valid and not scalar.values.null_count:
+        return scalar.values.to_numpy().tolist()
+    return scalar.as_py()
+
+
 def space_words(text: str | None) -> list[bytes]:
     """Words between ASCII white space, as UTF-8; none for a null text."""
     return text.encode("utf-8", "surrogatepass").split() if text else []

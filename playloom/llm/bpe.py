@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 from functools import lru_cache
 
 import ahocorasick
@@ -31,8 +32,8 @@ _SPLIT = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_SP
 _CUT = re.compile(r" (?=\S)")
 _NEVER = 1 << 60
 
-# Entries that each of a task's caches holds before it starts afresh.
-MAX_CACHED = 200_000
+# Entries that each of a task's caches takes before it lets go of unused ones.
+MAX_CACHED = 120_000
 
 
 def _byte_alphabet() -> list[str]:
@@ -43,15 +44,19 @@ def _byte_alphabet() -> list[str]:
 
 
 class _Known(dict):
-    """Results of a function of one key, computed on first use. Starts afresh when it is full."""
+    """Results of a function of one key, computed on first use. When it is full, only
+    results that are asked for again before it next fills up are kept."""
 
     def __init__(self, compute):
         super().__init__()
-        self._compute = compute
+        self._compute, self._older = compute, {}
 
     def __missing__(self, key):
-        found = self._compute(key)
+        found = self._older.get(key)
+        if found is None:
+            found = self._compute(key)
         if len(self) >= MAX_CACHED:
+            self._older = dict(self)
             self.clear()
         if len(key) < 64:
             self[key] = found
@@ -79,7 +84,7 @@ class BytePairCoder:
         self._marks = re.compile("(" + "|".join(map(re.escape, sorted(self.marks, key=len, reverse=True))) + ")") if marks else None
 
         ids = model["vocab"]
-        self._shown = dict(enumerate(_byte_alphabet()))  # for str.translate of Latin-1 text
+        byte_of = {c: chr(b) for b, c in enumerate(_byte_alphabet())}
         self._length = {i: len(t) for t, i in ids.items()}
         self._rank, self._made_of = {}, {}
         for rank, merge in enumerate(model["merges"]):
@@ -90,7 +95,8 @@ class BytePairCoder:
         self._ends = ahocorasick.Automaton()
         for token, i in ids.items():
             if len(token) == 1 or i in self._made_of:
-                self._ends.add_word(token, (i, len(token)))
+                # Bytes are written as the characters of the same number.
+                self._ends.add_word("".join(map(byte_of.__getitem__, token)), (i, len(token)))
         self._ends.make_automaton()
         self._follows = _Known(self._may_follow)
         self._pieces = _Known(self._piece)
@@ -122,7 +128,7 @@ class BytePairCoder:
 
     def _word(self, word: str) -> bytes:
         """Ids of one split-off word."""
-        shown = word.encode("utf-8", "surrogatepass").decode("latin-1").translate(self._shown)
+        shown = word if word.isascii() else word.encode("utf-8", "surrogatepass").decode("latin-1")
         last: list[int] = []  # the last token of each prefix
         follows = self._follows
         for end, (token, length) in self._ends.iter(shown):
@@ -132,12 +138,12 @@ class BytePairCoder:
         while at:
             ids.append(last[at - 1])
             at -= self._length[ids[-1]]
-        return np.array(ids[::-1], np.int32).tobytes()
+        return array("i", reversed(ids)).tobytes()
 
     def _piece(self, piece: str) -> bytes:
         if piece in self.marks:
             return np.int32(self.marks[piece]).tobytes()
-        words = _SPLIT.findall(piece)
+        words = [piece] if piece[1:].isalpha() and (piece[0] == " " or piece[0].isalpha()) else _SPLIT.findall(piece)
         return self._word(piece) if len(words) == 1 else b"".join(map(self._pieces.__getitem__, words))
 
     def pieces(self, text: str) -> list[str]:
