@@ -28,8 +28,8 @@ from playloom.operators.graph import star_components
 # 64 hash functions, hence 128 signature values in 32 bands of 4: two documents of similarity 0.8 miss each other
 # in every band once in twenty million times, more similar ones less often.
 HASH_FUNCTIONS, BAND_VALUES = 64, 4
-# Bits of the finer sketch that classes of split buckets are compared with, two for each hash function.
-SKETCH_BITS = 1024
+# Bits of the finer sketch that pairs are compared by before their full sets are, two for each hash function.
+SKETCH_BITS = 2048
 _FACTORS = np.random.default_rng(7).integers(1, 2**63, size=SKETCH_BITS // 2, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SLICE = 4096
 # Classes of a bucket with which all others are compared first. More leaders leave fewer classes apart.
@@ -108,15 +108,18 @@ def _ordered(pairs: DataFrame) -> DataFrame:
             .distinct())
 
 
-def _maybe_similar(percent: int) -> "F.Column":
-    """Join condition that meets a pair of classes in the first bucket they share, and only if their sketches
-    are no further apart than those of documents of just the wanted similarity ever are (5 standard deviations)."""
+def _first_shared_band() -> "F.Column":
+    """Join condition that meets a pair of classes only in the first bucket they share."""
     n_bands = 2 * HASH_FUNCTIONS // BAND_VALUES
-    first = F.coalesce(*(F.when(F.col("bands")[i] == F.col("other_bands")[i], F.col("bands")[i]) for i in range(n_bands)))
+    return F.col("band") == F.coalesce(*(F.when(F.col("bands")[i] == F.col("other_bands")[i], F.col("bands")[i]) for i in range(n_bands)))
+
+
+def _close_sketches(percent: int) -> "F.Column":
+    """Whether two sketches are no further apart than those of documents of just the wanted
+    similarity ever are (5 standard deviations)."""
     differing = sum((F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("other_sketch")[i])) for i in range(SKETCH_BITS // 64)), F.lit(0))
     share = (1 - percent / 100) / 2
-    most = SKETCH_BITS * share + 5 * (SKETCH_BITS * share * (1 - share)) ** 0.5
-    return (F.col("band") == first) & (differing <= most)
+    return differing <= SKETCH_BITS * share + 5 * (SKETCH_BITS * share * (1 - share)) ** 0.5
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_col: str = "doc_id",
@@ -140,7 +143,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     shared = written(buckets.join(leaders, "band"), "buckets")
     near_leader = _ordered(shared.select("class", F.explode("leaders").alias("other")))
     sets = written(_shingle_sets(docs, classes.join(shared.select("class").distinct(), "class"), shingle_words), "shingles")
-    links = written(_confirmed(near_leader, sets, percent), "links")
+    close = (near_leader.join(sets.select(F.col("class").alias("dst"), F.col("sketch").alias("other_sketch")), "dst")
+             .join(sets.select(F.col("class").alias("src"), "sketch"), "src").where(_close_sketches(percent)).select("src", "dst"))
+    links = written(_confirmed(close, sets, percent), "links")
 
     joined = star_components(links)
     part_of = joined.select(F.col("id").alias("class"), F.col("component").alias("part"))
@@ -153,7 +158,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     split = placed.join(main, "band").join(known, "class")
     apart = split.where("part != main_part").select(
         "band", *(F.col(c).alias(f"other_{c}") for c in ("class", "part", "bands", "sketch")))
-    rest = (split.join(apart, "band").where((F.col("part") != F.col("other_part")) & _maybe_similar(percent))
+    rest = (split.join(apart, "band").where((F.col("part") != F.col("other_part")) & _first_shared_band() & _close_sketches(percent))
             .select("class", F.col("other_class").alias("other")))
     rest = _ordered(rest).join(near_leader, ["src", "dst"], "left_anti")
     more = written(_confirmed(rest, sets, percent), "links")
