@@ -68,6 +68,18 @@ def append_history(delta: DataFrame, history_path: str) -> None:
      .write.mode("append").partitionBy("listen_date").parquet(history_path))
 
 
+def append_and_count(delta: DataFrame, history_path: str) -> int:
+    """Append rows computed once, although they are read from the history that they go to; returns their number."""
+    delta = delta.persist()
+    try:
+        n = delta.count()
+        if n:
+            append_history(delta, history_path)
+        return n
+    finally:
+        delta.unpersist()
+
+
 @dataclass
 class LoadResult:
     appended: int
@@ -87,11 +99,7 @@ def run_daily_load(spark: SparkSession, landing_path: str, history_path: str, da
     """Load one landed day into the history; a rerun appends nothing."""
     responses = landing.read_landing(spark, landing_path).where(F.col("day") == F.lit(day))
     delta, drops = L.load_plan(responses, read_history(spark, history_path), load_ts, several_days=False)
-    delta = delta.persist()
-    appended = delta.count()
-    if appended:
-        append_history(delta, history_path)
-    delta.unpersist()
+    appended = append_and_count(delta, history_path)
     return LoadResult(appended, _drops(drops))
 
 
@@ -116,11 +124,7 @@ def run_backfill(spark: SparkSession, track_pages: DataFrame, listeners: DataFra
             responses = (L.responses_for_days(track_pages, start, end)
                          .join(requests, ["user_name", "from_uts"], "left_semi"))
             delta, drops = L.load_plan(responses, read_history(spark, history_path), load_ts)
-            delta = delta.persist()
-            appended = delta.count()
-            if appended:
-                append_history(delta, history_path)
-            delta.unpersist()
+            appended = append_and_count(delta, history_path)
             fs.touch(spark, f"{progress_path}/{marker}")
             results.append(LoadResult(appended, _drops(drops)))
         start = end + dt.timedelta(days=1)
@@ -137,11 +141,7 @@ def run_staged_load(spark: SparkSession, staged: DataFrame, staging_root: str, h
     batch = snapshots.read_current(spark, staging_root)
     delta = (unsaved_plays(keyed(batch), read_history(spark, history_path))
              .withColumn("dt_insert", F.lit(load_ts).cast("timestamp")).select(*HISTORY_COLUMNS))
-    delta = delta.persist()
-    appended = delta.count()
-    if appended:
-        append_history(delta, history_path)
-    delta.unpersist()
+    appended = append_and_count(delta, history_path)
     return LoadResult(appended, _drops(drops))
 
 

@@ -60,22 +60,17 @@ def load_plan(responses: DataFrame, history: DataFrame, load_ts, several_days: b
     Responses are loaded as if in ``order`` (window day by default): a key
     appended by an earlier response is not appended again by a later one.
 
-    Bodies are parsed once: the typed plays are cached while the drop counts,
-    the batch's day range and the delta are computed from them, then released.
-    The returned delta is materialised (cached); writers unpersist it when done.
+    Both are plans, computed afresh whenever they are read. A writing job caches the rows
+    before it appends them, and releases them afterwards.
     """
-    plays = plays_of_responses(responses, order).persist()
-    spark = plays.sparkSession
-    drops = spark.createDataFrame(P.drop_counts(plays).collect(), "drop_reason string, rows bigint")
+    plays = plays_of_responses(responses, order)
     good = P.loadable(plays)
     if several_days:
         good = first_batch_wins(good, list(order))
     delta = (unsaved_plays(good, history)
              .withColumn("dt_insert", F.lit(load_ts).cast("timestamp"))
-             .select(*HISTORY_COLUMNS)).persist()
-    delta.count()
-    plays.unpersist()
-    return delta, drops
+             .select(*HISTORY_COLUMNS))
+    return delta, P.drop_counts(plays)
 
 
 def play_backfill_plan(track_pages: DataFrame, history: DataFrame, first_day: dt.date,

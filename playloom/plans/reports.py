@@ -19,8 +19,15 @@ from playloom.operators.ranking import latest_per_group, top_k_per_group
 DAYS_BACK = 2
 LATEST_PLAYS = 10
 TOP_ARTISTS = 10
-# Relative standard deviation of the distinct-count sketches.
-APPROX_RSD = 0.02
+# Binary logarithm of the size of the distinct-count sketches.
+SKETCH_LOG_SIZE = 12
+
+
+def _distinct_about(column: str):
+    """Distinct values from a small sketch, exact but for hash collisions in small groups.
+    The sketch skips empty text, so every value gets a first character."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), F.col(column)), SKETCH_LOG_SIZE))
+
 
 
 def default_as_of(history: DataFrame) -> dt.date:
@@ -95,16 +102,16 @@ def top_artists_per_listener_year(history: DataFrame, k: int = TOP_ARTISTS) -> D
     return top.select("user_name", "year", F.col("rank").cast("int").alias("rank"), "artist_name", "plays")
 
 
-def approx_artist_listeners(history: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
+def approx_artist_listeners(history: DataFrame) -> DataFrame:
     """Exact plays and sketched distinct listeners per artist (one small sketch per group)."""
     return (history.groupBy("artist_name")
             .agg(F.count(F.lit(1)).alias("plays"),
-                 F.approx_count_distinct("user_name", rsd).alias("listeners")))
+                 _distinct_about("user_name").alias("listeners")))
 
 
-def approx_artist_reach_by_user_year(history: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
+def approx_artist_reach_by_user_year(history: DataFrame) -> DataFrame:
     return (history.groupBy("user_name", F.year("dt_listen").alias("year"))
-            .agg(F.approx_count_distinct("artist_name", rsd).alias("distinct_artists")))
+            .agg(_distinct_about("artist_name").alias("distinct_artists")))
 
 
 def plays_two_days_back(history: DataFrame, as_of: dt.date) -> DataFrame:

@@ -1,9 +1,8 @@
 """The raw landing: the response that counts for each listener-day, body verbatim.
 
-The landing is partitioned by window day. Landing a set of days recomputes the
-latest successful fetch of each listener-day from the response log and
-overwrites only those days' partitions, so a refetch replaces that listener's
-day and leaves every other day untouched; landing the same input twice yields
+The landing is partitioned by window day. New responses are merged with what the days they
+cover already hold, keeping the latest successful fetch of each listener-day, so a refetch replaces that listener's
+day and leaves everything else untouched; landing the same input twice yields
 the same rows.
 """
 
@@ -15,6 +14,8 @@ from pyspark.sql import types as T
 
 from playloom.operators.ranking import latest_per_group
 from playloom.operators.responses import latest_first, successful, with_day
+from playloom.session import checkpoint_root
+from playloom.sources import fs
 
 LANDING = T.StructType([
     T.StructField("user_name", T.StringType()),
@@ -42,11 +43,17 @@ def failed_responses(track_pages: DataFrame) -> DataFrame:
 
 
 def land(track_pages: DataFrame, landing_path: str) -> DataFrame:
-    """Write the landing rows of the given responses, replacing only the days they cover.
-
-    Returns the failed responses of the input.
+    """Land the given responses. A listener's day is replaced by a newer fetch of it; all
+    other listeners and days stay as they are. Returns the failed responses of the input.
     """
-    (landing_rows(track_pages).repartition("day")
+    spark, new = track_pages.sparkSession, landing_rows(track_pages)
+    if fs.exists(spark, landing_path):
+        landed = read_landing(spark, landing_path).join(new.select("day").distinct(), "day", "left_semi")
+        both = landed.select(*LANDING.names).unionByName(new)
+        # The days are overwritten below, so what they held is written elsewhere first.
+        checkpoint_root(spark)
+        new = latest_per_group(both, ["user_name", "day"], latest_first()).checkpoint()
+    (new.repartitionByRange("day", "user_name")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(landing_path))
     return failed_responses(track_pages)

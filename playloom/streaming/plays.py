@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playloom.operators.ranking import latest_per_group
 from playloom.operators.responses import LISTENER_DAY, latest_first, successful
-from playloom.plans.jobs import append_history, read_history
+from playloom.plans.jobs import append_and_count, read_history
 from playloom.plans.loads import load_plan
 from playloom.schemas import TRACK_PAGES
 from playloom.sources import fs
@@ -32,12 +32,7 @@ def load_batch(spark: SparkSession, batch: DataFrame, history_path: str, load_ts
     latest = latest_per_group(successful(batch), LISTENER_DAY, latest_first())
     delta, _ = load_plan(latest, read_history(spark, history_path), load_ts, several_days=True,
                          order=ARRIVAL_ORDER)
-    delta = delta.persist()
-    n = delta.count()
-    if n:
-        append_history(delta, history_path)
-    delta.unpersist()
-    return n
+    return append_and_count(delta, history_path)
 
 
 def start(spark: SparkSession, source: str, history_path: str, checkpoint: str,

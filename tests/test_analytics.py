@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import playloom.queries as Q
-from playloom.plans import recommend
+from playloom.plans import recommend, reports as R
 from playloom.sources.tables import read_table
 from tests import model as M
 from tests.conftest import data_root
@@ -140,3 +140,11 @@ def test_recommendations_beat_chance_on_held_out_plays(spark):
                 - train.select("user_name", "artist_name").distinct().count())
     chance = held.count() / max(unplayed, 1) * recs.count()
     assert hits > 1.5 * chance
+
+
+@pytest.mark.parametrize("size", [5, 15])
+def test_sketches_of_small_groups_are_exact(spark, size):
+    plays = spark.range(20_000 * size).selectExpr(
+        "concat('a', id % 20000) AS artist_name", "IF(id < 20000, '', concat('u', id)) AS user_name")
+    worst = R.approx_artist_listeners(plays).agg(F.max(F.abs(F.col("listeners") - size))).first()[0]
+    assert worst <= 0.05 * size

@@ -162,6 +162,28 @@ def test_landing_replaces_only_written_days(spark, base, scratch_dir):
     assert_same_rows(rows_of_spark(landing.read_landing(spark, path)), full)
 
 
+def test_refetch_of_one_listener_leaves_the_others(spark, base, scratch_dir):
+    pages = read_table(spark, base, "track_pages")
+    path = f"{scratch_dir}/landing"
+    landing.land(pages, path)
+    full = rows_of_spark(landing.read_landing(spark, path))
+    user = pages.where("http_status = 200").first()["user_name"]
+    landing.land(pages.where(F.col("user_name") == user), path)
+    assert_same_rows(rows_of_spark(landing.read_landing(spark, path)), full)
+
+
+def test_loads_see_rows_saved_by_others(spark, base, scratch_dir):
+    pages, path = read_table(spark, base, "track_pages"), f"{scratch_dir}/history"
+    read_table(spark, base, "listen_history").write.parquet(path)
+    history = spark.read.parquet(path)
+    first, last = L.day_range(pages)
+    gained = L.play_backfill(pages, history, first, last, dt.datetime(2025, 1, 1))
+    saved = gained.toPandas()
+    assert len(saved) and not spark.sparkContext._jsc.getPersistentRDDs()
+    spark.createDataFrame(saved, gained.schema).write.mode("append").parquet(path)
+    assert L.play_backfill(pages, spark.read.parquet(path), first, last, dt.datetime(2025, 1, 1)).count() == 0
+
+
 def test_partitioned_history_reads_one_day(spark, base, scratch_dir):
     history = read_table(spark, base, "listen_history")
     out = J.rewrite_history_partitioned(history, f"{scratch_dir}/h")
