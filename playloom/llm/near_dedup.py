@@ -117,7 +117,9 @@ def _first_shared_band() -> "F.Column":
 def _close_sketches(percent: int) -> "F.Column":
     """Whether two sketches are no further apart than those of documents of just the wanted
     similarity ever are (5 standard deviations)."""
-    differing = sum((F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("other_sketch")[i])) for i in range(SKETCH_BITS // 64)), F.lit(0))
+    # As one array function, since a long sum of terms makes joins too large for the JVM to compile.
+    bits = F.zip_with("sketch", "other_sketch", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+    differing = F.aggregate(bits, F.lit(0), lambda total, n: total + n)
     share = (1 - percent / 100) / 2
     return differing <= SKETCH_BITS * share + 5 * (SKETCH_BITS * share * (1 - share)) ** 0.5
 
