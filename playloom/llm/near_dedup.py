@@ -8,7 +8,7 @@ sets, so hashing only decides which pairs are looked at.
 Groups of copies can be very large, so buckets are never expanded into all pairs:
 
 1. Documents with equal shingle sets form one class and count once from here on.
-2. In each bucket every class is compared with a few leaders.
+2. Each bucket has a few leaders. Every class is compared with those that it shares most buckets with.
 3. Only classes that the links so far haven't joined to the largest part of their bucket are compared with the
    rest of the bucket, by short bit sketches first, leaving out pairs that are already joined. So no link is lost, and a large group
    of near copies, which its leaders join, costs comparisons in proportion to its size.
@@ -32,7 +32,7 @@ HASH_FUNCTIONS, BAND_VALUES = 64, 4
 SKETCH_BITS = 2048
 _FACTORS = np.random.default_rng(7).integers(1, 2**63, size=SKETCH_BITS // 2, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SLICE = 4096
-# Classes of a bucket with which all others are compared first. More leaders leave fewer classes apart.
+# Leaders of a bucket, and leaders that each class is compared with first. More of them leave fewer classes apart.
 LEADERS = 6
 
 
@@ -108,6 +108,15 @@ def _ordered(pairs: DataFrame) -> DataFrame:
             .distinct())
 
 
+def _nearest_leaders(shared: DataFrame) -> DataFrame:
+    """Pairs of each class with the leaders that most of its buckets have, which are the likeliest to be similar."""
+    met = (shared.repartition("class").select("class", F.explode("leaders").alias("other")).where("class != other")
+           .groupBy("class", "other").agg(F.count(F.lit(1)).alias("buckets")))
+    # A class meets no more leaders than its bands have, so the lists stay short.
+    best = met.groupBy("class").agg(F.sort_array(F.collect_list(F.struct("buckets", "other")), asc=False).alias("met"))
+    return _ordered(best.select("class", F.explode(F.slice("met", 1, LEADERS)["other"]).alias("other")))
+
+
 def _first_shared_band() -> "F.Column":
     """Join condition that meets a pair of classes only in the first bucket they share."""
     n_bands = 2 * HASH_FUNCTIONS // BAND_VALUES
@@ -139,19 +148,23 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
         F.min("id").alias("first_id"), F.min(F.struct("id", "text_hash")).alias("sample"), F.first("bands").alias("bands")), "classes")
 
     buckets = classes.select("class", F.explode("bands").alias("band"))
-    turns = [F.min(F.struct(F.xxhash64("class", F.lit(i)).alias("turn"), "class"))["class"] for i in range(LEADERS)]
-    leaders = (buckets.groupBy("band").agg(F.count(F.lit(1)).alias("size"), F.array_distinct(F.array(*turns)).alias("leaders"))
-               .where("size > 1").drop("size"))
-    shared = written(buckets.join(leaders, "band"), "buckets")
-    near_leader = _ordered(shared.select("class", F.explode("leaders").alias("other")))
-    sets = written(_shingle_sets(docs, classes.join(shared.select("class").distinct(), "class"), shingle_words), "shingles")
+    sizes = buckets.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    met = written(buckets.join(sizes, "band"), "buckets")
+    # The text that a group's copies were made from shares most buckets with them, so it becomes their leader.
+    ranked = met.join(met.groupBy("class").agg(F.sum("size").alias("weight")), "class")
+    heaviest = [F.max(F.when(F.pmod(F.xxhash64("class"), F.lit(LEADERS)) == i, F.struct("weight", "class")))["class"]
+                for i in range(LEADERS)]
+    leaders = ranked.groupBy("band").agg(F.array_compact(F.array(*heaviest)).alias("leaders"))
+    shared = met.select("class", "band").join(leaders, "band")
+    near_leader = written(_nearest_leaders(shared), "pairs")
+    sets = written(_shingle_sets(docs, classes.join(met.select("class").distinct(), "class"), shingle_words), "shingles")
     close = (near_leader.join(sets.select(F.col("class").alias("dst"), F.col("sketch").alias("other_sketch")), "dst")
              .join(sets.select(F.col("class").alias("src"), "sketch"), "src").where(_close_sketches(percent)).select("src", "dst"))
     links = written(_confirmed(close, sets, percent), "links")
 
     joined = star_components(links)
     part_of = joined.select(F.col("id").alias("class"), F.col("component").alias("part"))
-    placed = written(shared.select("band", "class").join(part_of, "class", "left")
+    placed = written(met.select("band", "class").join(part_of, "class", "left")
                      .withColumn("part", F.coalesce("part", "class")), "parts")
     main = (placed.groupBy("band", "part").agg(F.count(F.lit(1)).alias("size"))
             .groupBy("band").agg(F.count(F.lit(1)).alias("parts"), F.max(F.struct("size", "part"))["part"].alias("main_part"))
