@@ -307,9 +307,8 @@ def read_flattened(spark: SparkSession, path: str, columns: list[str]) -> DataFr
 
 
 def run_compact_export(spark: SparkSession, requests: DataFrame, make_transport, out_path: str) -> DataFrame:
-    """Fetch each request and export its plays straight to the eight-column CSV files."""
-    fetched = remote.fetch(requests, make_transport, keep=["user_name", "from_uts", "to_uts"])
-    pages = fetched.withColumn("response_id", F.monotonically_increasing_id())
+    """Fetch each request, once, and export its plays to the eight-column CSV files."""
+    pages = remote.fetch_once(requests, make_transport, keep=["user_name", "from_uts", "to_uts"])
     return export_compact(pages, out_path)
 
 

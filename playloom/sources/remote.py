@@ -12,6 +12,7 @@ never repeats a request.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import time
 import urllib.error
 import urllib.parse
@@ -21,8 +22,11 @@ from typing import Protocol
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from playloom.session import scratch_path
+
 DEFAULT_FETCH_TASKS = 8
 
 
@@ -32,7 +36,11 @@ class Transport(Protocol):
 
 
 class HttpTransport:
-    """GET requests against the service's REST endpoint, with retries like the scheduler's."""
+    """GET requests against the service's REST endpoint, with retries like the scheduler's.
+
+    Plays that come in several pages are joined into one body; a request of which any page fails has
+    failed as a whole. A body of one page is returned as it came.
+    """
 
     def __init__(self, base_url: str, api_key: str, method: str, params: Callable[[pd.Series], dict],
                  retries: int = 3, retry_delay_s: float = 10.0, timeout_s: float = 30.0):
@@ -61,11 +69,44 @@ class HttpTransport:
                 time.sleep(self.retry_delay_s)
         return status, body
 
+    def _get_all_pages(self, query: dict) -> tuple[int, str]:
+        status, body = self._get(query)
+        first = _plays(body) if status == 200 else None
+        n_pages = int(first.get("@attr", {}).get("totalPages") or 1) if first else 1
+        if n_pages <= 1:
+            return status, body
+        tracks = _tracks(first)
+        for page in range(2, n_pages + 1):
+            status, more = self._get({**query, "page": page})
+            plays = _plays(more) if status == 200 else None
+            if plays is None:
+                return (502 if status == 200 else status), more
+            # The play in progress is repeated on every page.
+            tracks += [t for t in _tracks(plays) if t.get("@attr", {}).get("nowplaying") != "true"]
+        attributes = {**first["@attr"], "totalPages": "1", "perPage": str(len(tracks))}
+        return 200, json.dumps({"recenttracks": {**first, "track": tracks, "@attr": attributes}}, ensure_ascii=False)
+
     def fetch(self, requests: pd.DataFrame) -> pd.DataFrame:
-        got = [self._get(self.params(row)) for _, row in requests.iterrows()]
+        got = [self._get_all_pages(self.params(row)) for _, row in requests.iterrows()]
         return pd.DataFrame({"http_status": [g[0] for g in got], "body": [g[1] for g in got]})
 
 
+def _plays(body: str) -> dict | None:
+    """The plays part of a body, or None if it has none."""
+    try:
+        document = json.loads(body)
+    except ValueError:
+        return None
+    plays = document.get("recenttracks") if isinstance(document, dict) else None
+    return plays if isinstance(plays, dict) else None
+
+
+def _tracks(plays: dict) -> list[dict]:
+    """The records of a page; the service writes a single one without a list."""
+    found = plays.get("track") or []
+    return found if isinstance(found, list) else [found]
+
+
 def recent_plays_params(row: pd.Series) -> dict:
     """Query of ``user.getrecenttracks`` for one request row."""
     return {"user": row["user_name"], "from": int(row["from_uts"]), "to": int(row["to_uts"]),
@@ -99,3 +140,13 @@ def fetch(requests: DataFrame, make_transport: Callable[[], Transport], keep: Se
 
     return requests.repartition(tasks).mapInPandas(run, schema)
 
+
+def fetch_once(requests: DataFrame, make_transport: Callable[[], Transport], keep: Sequence[str],
+               path: str | None = None, tasks: int = DEFAULT_FETCH_TASKS) -> DataFrame:
+    """Like ``fetch``, with a ``response_id``, but the responses are written before anything reads them, so later
+    steps never send a request again. ``path`` is a new folder, by default one in the session's checkpoint folder."""
+    spark = requests.sparkSession
+    path = path or scratch_path(spark, "responses")
+    fetched = fetch(requests, make_transport, keep, tasks).withColumn("response_id", F.monotonically_increasing_id())
+    fetched.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(fetched.schema).parquet(path)

@@ -1,10 +1,14 @@
 """Fetching through an injected transport, and the fetch-to-CSV export."""
 
 import datetime as dt
+import io
 import json
 import sys
+import urllib.error
+import urllib.parse
 
 import pandas as pd
+import pytest
 from pyspark import cloudpickle
 
 from playloom.plans import documents as D
@@ -56,3 +60,64 @@ def test_fetch_returns_status_and_body_per_request(spark):
 def test_compact_export_from_fetch(spark, scratch_dir):
     rows = J.run_compact_export(spark, _requests(spark), CannedTransport, f"{scratch_dir}/out").collect()
     assert [(r.user_name, r.position, r.song_name) for r in rows] == [("alice", 1, "song of alice")]
+
+
+class CountingTransport(CannedTransport):
+    """Leaves one file per request that it gets."""
+
+    def __init__(self, folder):
+        self.folder = folder
+
+    def fetch(self, requests: pd.DataFrame) -> pd.DataFrame:
+        for name in requests["user_name"]:
+            with open(f"{self.folder}/sent-{name}", "a") as f:
+                f.write("x")
+        return super().fetch(requests)
+
+
+def test_compact_export_sends_each_request_once(spark, tmp_path):
+    folder = str(tmp_path)
+    J.run_compact_export(spark, _requests(spark), lambda: CountingTransport(folder), f"{folder}/out").collect()
+    assert {p.name: p.read_text() for p in tmp_path.glob("sent-*")} == {"sent-alice": "x", "sent-busy": "x"}
+
+
+class Answer(io.BytesIO):
+    status = 200
+
+
+def _service(total, broken_page=None):
+    """A made-up service that has ``total`` plays in pages and repeats the play in progress on each."""
+    def urlopen(url, timeout):
+        query = {k: v[0] for k, v in urllib.parse.parse_qs(urllib.parse.urlparse(url).query).items()}
+        page, limit = int(query.get("page", 1)), int(query["limit"])
+        if page == broken_page:
+            raise urllib.error.HTTPError(url, 500, "broken", {}, io.BytesIO(b"broken"))
+        tracks = [{"name": "now", "@attr": {"nowplaying": "true"}}]
+        tracks += [{"name": f"song {i}"} for i in range((page - 1) * limit, min(page * limit, total))]
+        attributes = {"page": str(page), "totalPages": str(-(-total // limit)), "total": str(total)}
+        return Answer(json.dumps({"recenttracks": {"track": tracks, "@attr": attributes}}, indent=1).encode())
+    return urlopen
+
+
+def _fetched(monkeypatch, urlopen):
+    monkeypatch.setattr(remote.urllib.request, "urlopen", urlopen)
+    transport = remote.HttpTransport("http://service.invalid", "made-up key", "user.getrecenttracks",
+                                     remote.recent_plays_params, retries=1, retry_delay_s=0)
+    request = pd.DataFrame({"user_name": ["alice"], "from_uts": [0], "to_uts": [86400], "page_limit": [200]})
+    return transport.fetch(request).iloc[0]
+
+
+def test_all_pages_of_a_day_arrive_in_one_body(monkeypatch):
+    got = _fetched(monkeypatch, _service(450))
+    names = [t["name"] for t in json.loads(got["body"])["recenttracks"]["track"]]
+    assert got["http_status"] == 200 and names == ["now", *(f"song {i}" for i in range(450))]
+
+
+def test_a_failed_page_fails_the_request(monkeypatch):
+    assert _fetched(monkeypatch, _service(450, broken_page=3))["http_status"] == 500
+
+
+@pytest.mark.parametrize("total", [0, 3])
+def test_a_single_page_is_returned_as_it_came(monkeypatch, total):
+    body = _fetched(monkeypatch, _service(total))["body"]
+    assert body == json.dumps(json.loads(body), indent=1)
