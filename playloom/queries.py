@@ -17,7 +17,7 @@ from playloom.plans import audits, documents as D, loads as L, reports as R
 from playloom.plans import catalog as C
 from playloom.plans import jobs as J
 from playloom.plans import similar as G
-from playloom.plans import habits, recommend
+from playloom.plans import charts, habits, recommend
 from playloom.streaming import daytime as daytime_stream
 from playloom.sources.tables import table_path
 from playloom.session import require_utc, scratch_path
@@ -354,3 +354,11 @@ def artist_discoveries_by_month(spark, base):
 
 def listener_retention_by_month(spark, base):
     return habits.listener_retention_by_month(_t(spark, base, "listeners"), _t(spark, base, "listen_history"))
+
+
+def weekly_artist_chart(spark, base):
+    return charts.weekly_artist_chart(_t(spark, base, "listen_history"))
+
+
+def listening_time_by_month(spark, base):
+    return charts.listening_time_by_month(_t(spark, base, "listen_history"), _t(spark, base, "track_lengths"))

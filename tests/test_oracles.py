@@ -3,7 +3,7 @@
 import pytest
 
 import playloom.queries as Q
-from playloom.plans import artists as AR, audits, documents as D, habits, jobs as J, loads as L, reports as R, similar
+from playloom.plans import artists as AR, audits, charts, documents as D, habits, jobs as J, loads as L, reports as R, similar
 from tests.compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
 from tests.conftest import data_root
 
@@ -39,6 +39,8 @@ CASES = {
     "raw_response_landing": (Q.raw_response_landing, D.RAW_RESPONSE_LANDING_SQL),
     "artist_key_check": (Q.artist_key_check, AR.ARTIST_KEY_CHECK_SQL),
     "unsaved_plays_view": (Q.unsaved_plays_view, L.UNSAVED_VIEW_ROWS_SQL),
+    "weekly_artist_chart": (Q.weekly_artist_chart, charts.WEEKLY_ARTIST_CHART_SQL),
+    "listening_time_by_month": (Q.listening_time_by_month, charts.LISTENING_TIME_BY_MONTH_SQL),
     "listening_sessions": (Q.listening_sessions, habits.LISTENING_SESSIONS_SQL),
     "artist_discoveries_by_month": (Q.artist_discoveries_by_month, habits.ARTIST_DISCOVERIES_BY_MONTH_SQL),
     "compact_play_fields": (Q.compact_play_fields, D.COMPACT_PLAY_FIELDS_SQL),
