@@ -220,7 +220,7 @@ def rewrite_history_partitioned(history: DataFrame, out_path: str) -> DataFrame:
 def rekey_history(spark: SparkSession, history_root: str) -> str:
     """Publish a rekeyed snapshot of the current history, keeping its day partitioning."""
     current = snapshots.read_current(spark, history_root)
-    return snapshots.publish(L.history_rekey(current), history_root, partition_by=["listen_date"])
+    return snapshots.publish(L.history_rekey(current), history_root, partition_by=["listen_date"], spread_by=["user_name"])
 
 
 def export_compact(track_pages: DataFrame, out_path: str) -> DataFrame:

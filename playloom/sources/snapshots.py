@@ -44,17 +44,18 @@ def marker_of(path: str) -> str:
 
 
 def publish(df: DataFrame, root: str, validate: Callable[[DataFrame], None] | None = None,
-            partition_by: Sequence[str] = (), prefix: str = "") -> str:
+            partition_by: Sequence[str] = (), prefix: str = "", spread_by: Sequence[str] = ()) -> str:
     """Write ``df`` as a new snapshot, validate it, then make it current. Returns its path.
 
     ``prefix`` leads the snapshot name, so e.g. a stream's batch number orders snapshots.
+    ``spread_by`` names further columns by which a large partition is split over several tasks.
     """
     spark = df.sparkSession
     name = f"{prefix}{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:12]}"
     path = f"{root}/snapshots/{name}"
     writer = df.write.mode("errorifexists")
     if partition_by:
-        writer = df.repartitionByRange(*partition_by).write.mode("errorifexists").partitionBy(*partition_by)
+        writer = df.repartitionByRange(*partition_by, *spread_by).write.mode("errorifexists").partitionBy(*partition_by)
     writer.parquet(path)
     if validate is not None:
         validate(spark.read.parquet(path))
