@@ -20,8 +20,8 @@ _ASSIGN = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["'
 # Kinds of spans in the order in which equal starts are listed.
 KINDS = ("assign", "access", "hex", "random")
 SYMBOLS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
-# Strings of at least so many symbols are scored; neighbours of any other script end no string.
-_CANDIDATE = r"(?<![A-Za-z0-9+/_=\-\x{80}-\x{10FFFF}])[A-Za-z0-9+/_-]{16,}(?![\x{80}-\x{10FFFF}])"
+# Strings of at least so many symbols are scored. Any other character, such as "=", a quote or a letter of another script, bounds them.
+_CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+"
 # Log-likelihood ratio, in nats, from which a string counts as random.
 RANDOM_FROM = 10.0
 # At most so many documents with known credentials, chosen by a hash of their text, give samples for the models.

@@ -1,6 +1,7 @@
 """Each corpus query against a plain Python version, on tables with odd rows."""
 
 import os
+import random
 import zlib
 from collections import Counter
 
@@ -9,6 +10,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from playloom.llm import queries as Q
+from playloom.llm import secrets
 from tests.llm import model
 
 
@@ -37,6 +39,20 @@ def test_secrets(spark, folder, docs):
     assert rows(got, "n_assign", "n_access", "n_hex", "base_sha256") == {i: model.secrets(t) for i, t in docs.items()}
 
 
+def test_random_strings_are_found_whole_after_any_neighbour(spark):
+    keys = ["wJalrXUtnFEMI/K7MDENG/bPxRfiCYzR8kQ2mT4v", "q7Zt9XbK2mVw4RjL8sPd6GhN"]  # made up for the test
+    around = ["AWS_SECRET_ACCESS_KEY={}", "private_key={} ", "auth={}&x=1", "https://files.example.org/a?sig={}", "\u201c{}\u201d", "\u5bc6\u94a5\uff1a{}\u3002",
+              "\u5bc6\u94a5{}\u7684", "see {}, please"]
+    texts = [(form.format(key), form.format("[SECRET]")) for form in around for key in keys]
+    plain = "name=internationalization_settings \u201cmisunderstandings\u201d"
+    rng = random.Random(3)
+    samples = [("".join(rng.choices(secrets.SYMBOLS, k=40)), True) for _ in range(500)]
+    samples += [(w, False) for w in "international settings misunderstandings localization name https files example private access".split()] * 200
+    fitted = secrets.fit_random_strings(spark.createDataFrame(samples, "text string, is_random boolean"))
+    found = secrets.redact_secrets(secrets.find_secrets(spark.createDataFrame([*texts, (plain, plain)], "text string, expected string"), fitted))
+    assert [r.text for r in found.collect()] == [e for _, e in texts] + [plain]
+
+
 def test_benchmark_overlap(spark, folder, docs):
     benchmark = model.corpus()[1]
     assert (rows(Q.benchmark_overlap(spark, folder), "n_words", "n_hit", "n_items", "items_sha256", "contaminated")
