@@ -12,6 +12,7 @@ import json
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playloom.llm.license_signatures import BODIES, IDENTIFIERS, NAMES, TEXTS, VERSION
 from playloom.llm.spans import match_spans
 
 # Characters between words: ASCII other than letters and digits.
@@ -24,32 +25,32 @@ PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2
 # Label, keyword that every name of the license has, and a pattern of its names in lower-case words.
 LICENSES = [
     ("mit", "mit", "mit(?: x11)?"),
-    ("apache-1.1", "apache", "apache(?: software)?(?: license)?(?: version)? 1 1"),
-    ("apache-2", "apache", "apache(?: software)?(?: license)?(?: version)? 2(?: 0)?"),
-    ("agpl-3", "affero", "gnu affero general public license(?: version)?(?: 3)?"),
-    ("gpl-2", "general public", "gnu general public license(?: version)? 2"),
-    ("gpl-3", "general public", "gnu general public license(?: version)? 3"),
+    ("apache-1.1", "apache", "apache(?: software)?(?: license)?{v}1 1"),
+    ("apache-2", "apache", "apache(?: software)?(?: license)?{v}2(?: 0)?"),
+    ("agpl-3", "affero", "gnu affero general public license{v}(?:3)?"),
+    ("gpl-2", "general public", "gnu general public license{v}2"),
+    ("gpl-3", "general public", "gnu general public license{v}3"),
     ("gpl-2", "gpl", "(?:gnu )?gpl ?v?2(?: 0)?"),
     ("gpl-3", "gpl", "(?:gnu )?gpl ?v?3(?: 0)?"),
-    ("lgpl-2.1", "lesser general", "gnu lesser general public license(?: version)? 2 1"),
-    ("lgpl-3", "lesser general", "gnu lesser general public license(?: version)? 3"),
+    ("lgpl-2.1", "lesser general", "gnu lesser general public license{v}2 1"),
+    ("lgpl-3", "lesser general", "gnu lesser general public license{v}3"),
     ("lgpl-2.1", "lgpl", "(?:gnu )?lgpl ?v?2 1"),
     ("lgpl-3", "lgpl", "(?:gnu )?lgpl ?v?3(?: 0)?"),
     ("bsd-2-clause", "bsd", "(?:simplified bsd|bsd 2 clause|2 clause bsd)"),
     ("bsd-3-clause", "bsd", "(?:new bsd|modified bsd|bsd 3 clause|3 clause bsd)"),
     ("bsd-4-clause", "bsd", "(?:original bsd|bsd 4 clause|4 clause bsd)"),
-    ("mpl-1.1", "mozilla", "mozilla public license(?: version)? 1 1"),
-    ("mpl-2", "mozilla", "mozilla public license(?: version)? 2(?: 0)?"),
-    ("epl-1", "eclipse", "eclipse public license(?: version)? 1(?: 0)?"),
-    ("epl-2", "eclipse", "eclipse public license(?: version)? 2(?: 0)?"),
-    ("cddl-1", "common development", "common development and distribution license(?: version)?(?: 1(?: [01])?)?"),
-    ("eupl-1.2", "european union public", "european union public licen[cs]e(?: version)?(?: 1 2)?"),
-    ("artistic-2", "artistic", "artistic license(?: version)? 2(?: 0)?"),
-    ("boost-1", "boost", "boost software license(?: version)?(?: 1(?: 0)?)?"),
+    ("mpl-1.1", "mozilla", "mozilla public license{v}1 1"),
+    ("mpl-2", "mozilla", "mozilla public license{v}2(?: 0)?"),
+    ("epl-1", "eclipse", "eclipse public license{v}1(?: 0)?"),
+    ("epl-2", "eclipse", "eclipse public license{v}2(?: 0)?"),
+    ("cddl-1", "common development", "common development and distribution license{v}(?:1(?: [01])?)?"),
+    ("eupl-1.2", "european union public", "european union public licen[cs]e{v}1 2"),
+    ("artistic-2", "artistic", "artistic license{v}2(?: 0)?"),
+    ("boost-1", "boost", "boost software license{v}(?:1(?: 0)?)?"),
     ("isc", "isc", "isc"),
     ("zlib", "zlib", "zlib(?: libpng)?"),
     ("unlicense", "unlicense", "unlicense"),
-    ("wtfpl", "wtfpl", "wtfpl(?: version)?(?: 2)?"),
+    ("wtfpl", "wtfpl", "wtfpl{v}(?:2)?"),
     ("cc0", "cc0", "cc0(?: 1 0)?(?: universal)?"),
     ("cc-by", "cc by", "cc by(?= (?:[1-4] \\d|license|licence) )"),
     ("cc-by-sa", "cc by sa", "cc by sa"),
@@ -57,7 +58,7 @@ LICENSES = [
     ("cc-by-nc", "cc by nc", "cc by nc"),
     ("cc-by-nc-sa", "cc by nc sa", "cc by nc sa"),
     ("cc-by-nc-nd", "cc by nc nd", "cc by nc nd"),
-    ("ofl-1.1", "open font", "sil open font license(?: version)?(?: 1 1)?"),
+    ("ofl-1.1", "open font", "sil open font license{v}(?:1 1)?"),
 ]
 # Ways to put a work under a license, best priority first, and how sure each one is.
 NOTICES = [
@@ -74,19 +75,29 @@ OTHER_RULES = [
     ("public-domain", "public domain", "(?:dedicated to|released into|placed in|in) the public domain", 0.7),
     ("mit", "permission is hereby granted", "permission is hereby granted free of charge to any person obtaining a copy", 0.9),
     ("isc", "permission to use copy", "permission to use copy modify and or distribute this software for any purpose", 0.9),
-    ("bsd-3-clause", "endorse or promote", "may be used to endorse or promote products derived from this software", 0.7),
 ]
+# How sure the sentences of a license or its notice, its identifier and its name alone are.
+TEXT_SCORE, IDENTIFIER_SCORE, NAME_SCORE = 0.95, 0.7, 0.6
 # Texts that match no part of this hold no match of any rule or phrase.
-_GATE = (r"(?i)licen[cs]|spdx|cc[^0-9a-z]+by|(?:released|distributed|published|available|provided)[^0-9a-z]+under|subject[^0-9a-z]+to"
-         r"|all[^0-9a-z]+rights|public[^0-9a-z]+domain|permission|endorse")
+_GATE = (r"(?i)licen[cs]|spdx|cc(?:0|[^0-9a-z]+by)|(?:released|distributed|published|available|provided)[^0-9a-z]+under|subject[^0-9a-z]+to"
+         r"|all[^0-9a-z]+rights|public[^0-9a-z]*domain|permission|copyright|gpl|bsd|gfdl|cddl|eu?pl|[mc]pl[^0-9a-z]|wtfpl|(?:bu?s|of|ssp)l[^0-9a-z]"
+         r"|psf[^0-9a-z]|odbl|opendata|apache|artistic|eclipse[^0-9a-z]+org|mozilla[^0-9a-z]+org|sil[^0-9a-z]+org|creative[^0-9a-z]*commons"
+         r"|redistribut|advertising|unencumbered|fuck|software[^0-9a-z]+(?:is[^0-9a-z]+provided|developed)|altered[^0-9a-z]+source"
+         r"|anyone[^0-9a-z]+is|mit[^0-9a-z]+no|outside[^0-9a-z]+its[^0-9a-z]+scope")
 
 
 def rules() -> list[dict]:
-    """All signature rules, one for each license and way of naming it, best priority first."""
-    made = [{"priority": i, "label": label, "keyword": keyword, "pattern": notice.format(name), "score": score}
-            for i, (score, notice) in enumerate(NOTICES) for label, keyword, name in LICENSES]
-    return made + [{"priority": len(NOTICES), "label": label, "keyword": keyword, "pattern": pattern, "score": score}
-                   for label, keyword, pattern, score in OTHER_RULES]
+    """All signature rules, best priority first: sentences, each way of naming a license, other forms, identifiers and names."""
+    last = len(NOTICES) + 1
+    made = [(0, label, text, text, TEXT_SCORE) for label, texts in TEXTS.items() for text in texts]
+    made += [(0, *body, TEXT_SCORE) for body in BODIES]
+    made += [(i, label, keyword, notice.format(name), score) for i, (score, notice) in enumerate(NOTICES, 1) for label, keyword, name in LICENSES]
+    made += [(last, *rule) for rule in OTHER_RULES]
+    # The digits of a longer version number, as of a program, are no identifier.
+    made += [(last + 1, label, text, f"{text}(?! \\d)", IDENTIFIER_SCORE) for label, texts in IDENTIFIERS.items() for text in texts]
+    made += [(last + 1, *name, NAME_SCORE) for name in NAMES]
+    return [{"priority": priority, "label": label, "keyword": keyword, "pattern": pattern.replace("{v}", VERSION), "score": score}
+            for priority, label, keyword, pattern, score in made]
 
 
 def _whole_words(pattern: Column | str) -> Column:
