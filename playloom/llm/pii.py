@@ -1,8 +1,8 @@
 """Personal data replaced by keyed surrogates of the same type and format.
 
 A surrogate is a keyed one-to-one mapping of the original within its format: letters stay letters of
-the same case, digits digits, address octets octets, and check digits stay as right or wrong as they were. Given names are
-mapped one to one within names of the same gender and script. So the same person or number has the same
+the same case, digits digits, address octets octets, and check digits stay as right or wrong as they were. Listed
+names are mapped one to one within names of the same gender and script, other names letter by letter. So the same person or number has the same
 surrogate everywhere, different ones never share one, and no table of originals is kept or joined.
 """
 
@@ -15,24 +15,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playloom.llm.batches import with_computed
+from playloom.llm.names import find_names, name_groups
 
-# Given names by gender and script.
-NAMES = [
-    "Michael Christopher Matthew Anthony William Richard Charles Joseph Thomas Steven Andrew Kenneth".split(),
-    "Jennifer Elizabeth Patricia Barbara Margaret Dorothy Kimberly Michelle Rebecca Stephanie Katherine Nicole".split(),
-    "Александр Дмитрий Сергей Андрей Алексей Михаил Николай Владимир Евгений Виктор".split(),
-    "Екатерина Анастасия Наталья Светлана Татьяна Людмила Марина Галина Надежда Валентина".split(),
-]
 KINDS = {
     "email": r"[A-Za-z0-9][\w.%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
     "card": r"(?<![\w.])\d(?:[ -]?\d){12,18}(?![\w])",
     "phone": r"(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}|\(\d{3}\) ?\d{3}-\d{4}|(?<![\w.-])\d{3}[-.]\d{3}[-.]\d{4})(?!\d)",
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)",
-    "name": r"\b(?:" + "|".join(n for group in NAMES for n in group) + r")\b",
 }
 _ANY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in KINDS.items()))
 _ROUNDS = 8
+# First letter and length of the alphabets within which names are mapped.
+_ALPHABETS = [(ord("A"), 26), (ord("a"), 26), (ord("А"), 32), (ord("а"), 32)]
 
 
 class Surrogates:
@@ -41,8 +36,8 @@ class Surrogates:
     def __init__(self, key: bytes):
         self._key = hashlib.blake2b(key).digest()
         self._names = {}
-        for group in NAMES:
-            circle = sorted(group, key=lambda n: self._numbers("name", n.encode(), 4))
+        for group in name_groups():
+            circle = sorted(group, key=lambda n: self._numbers("name", group[n].encode(), 8))
             self._names.update(zip(circle, circle[1:] + circle[:1]))
 
     def _numbers(self, use: str, data: bytes, n: int) -> bytes:
@@ -70,9 +65,20 @@ class Surrogates:
             out[i] = chr(b + d)
         return "".join(out)
 
+    def _name(self, text: str) -> str:
+        """An unlisted name with its letters mapped, again and again until the result is no listed name."""
+        at = [(i, *block) for i, c in enumerate(text) for block in _ALPHABETS if 0 <= ord(c) - block[0] < block[1]]
+        out = list(text)
+        while True:
+            new = self._mapped("name", [ord(out[i]) - first for i, first, _ in at], [size for *_, size in at])
+            for (i, first, _), d in zip(at, new):
+                out[i] = chr(first + d)
+            if "".join(out) not in self._names:
+                return "".join(out)
+
     def of(self, kind: str, text: str) -> str:
         if kind == "name":
-            return self._names[text]
+            return self._names.get(text) or self._name(text)
         if kind == "ip":
             return ".".join(map(str, self._mapped(kind, [int(x) for x in text.split(".")], [256] * 4)))
         if kind == "email":
@@ -98,7 +104,7 @@ def replace_personal_data(docs: DataFrame, key: bytes, text_col: str = "text") -
     """``docs`` with personal data in the text replaced, and ``entities``. One pass, no shuffle.
 
     ``entities ARRAY<STRUCT<start, end, kind, surrogate>>`` tells where each stood in the original text, in characters.
-    E-mail addresses, bank and card numbers, telephone numbers, IPv4 addresses and given names are found. A null text
+    E-mail addresses, bank and card numbers, telephone numbers, IPv4 addresses and personal names are found. A null text
     stays null and has none. A column named ``entities`` is replaced, all others stay.
     """
     def build():
@@ -106,11 +112,15 @@ def replace_personal_data(docs: DataFrame, key: bytes, text_col: str = "text") -
 
         def replace(text):
             found, parts, at = [], [], 0
-            for m in _ANY.finditer(text or ""):
-                new = surrogates.of(m.lastgroup, m[0])
-                found.append({"start": m.start(), "end": m.end(), "kind": m.lastgroup, "surrogate": new})
-                parts += [text[at:m.start()], new]
-                at = m.end()
+            spans = [(m.start(), m.end(), m.lastgroup) for m in _ANY.finditer(text or "")]
+            # Names within an address are part of it.
+            rest = _ANY.sub(lambda m: "\0" * len(m[0]), text or "")
+            spans += [(start, end, "name") for start, end in find_names(rest)]
+            for start, end, kind in sorted(spans):
+                new = surrogates.of(kind, text[start:end])
+                found.append({"start": start, "end": end, "kind": kind, "surrogate": new})
+                parts += [text[at:start], new]
+                at = end
             return (text if not found else "".join(parts) + text[at:]), found
         return replace
 
