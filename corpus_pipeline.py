@@ -22,10 +22,13 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id."""
-    groups = near_dedup.near_duplicates(docs)
-    dropped = groups.where("NOT kept").select(F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(dropped, F.col("doc_id").eqNullSafe(F.col("_dropped")), "left_anti")
+    """One row of each group of near duplicates, the one with the smallest id; rows without an id come last."""
+    # Ids may repeat or be missing, so rows are numbered, and kept on disk so that their numbers stay.
+    rows = written(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    keyed = rows.select(F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", "_row").alias("key"), "text")
+    groups = near_dedup.near_duplicates(keyed, id_col="key")
+    dropped = groups.where("NOT kept").select(F.col("key._row").alias("_row"))
+    return rows.join(dropped, "_row", "left_anti").select(docs.columns)
 
 
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
