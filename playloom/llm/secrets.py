@@ -9,11 +9,13 @@ from __future__ import annotations
 
 import json
 import math
+from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playloom.llm.secret_samples import default_samples
 from playloom.llm.spans import match_spans, without_spans
 
 _ASSIGN = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -24,7 +26,7 @@ SYMBOLS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
 _CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+"
 # Log-likelihood ratio, in nats, from which a string counts as random.
 RANDOM_FROM = 10.0
-# At most so many documents with known credentials, chosen by a hash of their text, give samples for the models.
+# At most so many different documents with known credentials, chosen by a hash of their text, give samples for the models.
 MAX_SAMPLE_DOCUMENTS = 2000
 
 
@@ -45,22 +47,22 @@ class RandomStrings:
 
 
 def fit_random_strings(samples: DataFrame) -> RandomStrings:
-    """Fit on ``samples(text, is_random)``. Without samples of both kinds every ratio is 0."""
+    """Fit on the default samples and ``samples(text, is_random)``."""
     pairs = (samples.where("length(text) > 1 AND is_random IS NOT NULL")
              .select("is_random", F.explode(F.transform(F.sequence(F.lit(1), F.length("text") - 1),
                                                         lambda i: F.substring("text", i, F.lit(2)))).alias("pair")))
     # At most one row for each pair of characters seen that are both known symbols.
     known = pairs.where(F.regexp_like("pair", F.lit(r"^[A-Za-z0-9+/_-]{2}$")))
-    counts = {(r.is_random, r.pair): r["count"] for r in known.groupBy("is_random", "pair").count().collect()}
-    if len({kind for kind, _ in counts}) < 2:
-        return RandomStrings((0,) * len(SYMBOLS) ** 2)
+    counts = Counter((kind, text[i:i + 2]) for text, kind in default_samples() for i in range(len(text) - 1))
+    for r in known.groupBy("is_random", "pair").count().collect():
+        counts[r.is_random, r.pair] += r["count"]
 
     def log_share(kind, a, b, total):
-        return math.log((counts.get((kind, a + b), 0) + 0.5) / (total + 0.5 * len(SYMBOLS)))
+        return math.log((counts[kind, a + b] + 0.5) / (total + 0.5 * len(SYMBOLS)))
 
     ratios = []
     for a in SYMBOLS:
-        random, plain = (sum(counts.get((kind, a + b), 0) for b in SYMBOLS) for kind in (True, False))
+        random, plain = (sum(counts[kind, a + b] for b in SYMBOLS) for kind in (True, False))
         ratios += [round(100 * (log_share(True, a, b, random) - log_share(False, a, b, plain))) for b in SYMBOLS]
     return RandomStrings(tuple(ratios))
 
@@ -76,7 +78,7 @@ def sample_strings(docs: DataFrame, text_col: str = "text", max_documents: int =
     as random strings, the other words as ordinary ones."""
     text = F.col("text")
     some = (docs.select(F.col(text_col).alias("text")).where(text.rlike(rf"{_ASSIGN}|AKIA[A-Z0-9]{{12,}}|[0-9a-f]{{32,}}"))
-            .orderBy(F.xxhash64("text")).limit(max_documents))
+            .distinct().orderBy(F.xxhash64("text")).limit(max_documents))
     values = F.concat(F.filter(F.regexp_extract_all("text", F.lit(_ASSIGN), F.lit(2)), lambda v: F.length(v) >= 8),
                       F.regexp_extract_all("text", F.lit("AKIA[A-Z0-9]{12,}"), F.lit(0)),
                       F.regexp_extract_all("text", F.lit("[0-9a-f]{32,}"), F.lit(0)))
