@@ -15,6 +15,7 @@ import datetime as dt
 import json
 
 from playloom.plans import jobs as J
+from playloom.plans.documents import missing_listener_days
 from playloom.session import build_session
 from playloom.sources.tables import read_table
 
@@ -35,7 +36,7 @@ def main(argv: list[str] | None = None) -> dict:
     sub = parser.add_subparsers(dest="job", required=True)
     daily = sub.add_parser("daily-run", help="land and load the previous day, then refresh artists")
     daily.add_argument("--run-date", type=_date, required=True)
-    backfill = sub.add_parser("backfill", help="load every requested listener-day of a range")
+    backfill = sub.add_parser("backfill", help="load every landed listener-day of a range, and count those still to be fetched")
     backfill.add_argument("--first-day", type=_date, required=True)
     backfill.add_argument("--last-day", type=_date, required=True)
     backfill.add_argument("--progress", required=True)
@@ -54,9 +55,10 @@ def main(argv: list[str] | None = None) -> dict:
         result = J.run_daily(spark, pages, read_table(spark, args.tables, "artist_pages"), args.landing,
                              args.history, args.dimension, args.run_date, _ts(args.load_ts))
     else:
-        loads = J.run_backfill(spark, pages, read_table(spark, args.tables, "listeners"), args.history,
-                               args.first_day, args.last_day, _ts(args.load_ts), args.progress, args.chunk_days)
-        result = {"appended": sum(r.appended for r in loads), "chunks": len(loads)}
+        loads = J.run_backfill(spark, pages, args.history, args.first_day, args.last_day, _ts(args.load_ts),
+                               args.progress, args.chunk_days)
+        missing = missing_listener_days(read_table(spark, args.tables, "listeners"), pages, args.first_day, args.last_day)
+        result = {"appended": sum(r.appended for r in loads), "chunks": len(loads), "listener_days_to_fetch": missing.count()}
     print(json.dumps(result, default=str))
     return result
 

@@ -1,7 +1,7 @@
 """Merges into the history and the artist dimension.
 
 The history is large and partitioned by ``listen_date``; a batch only touches a
-few days, so the anti join first narrows the history to the batch's day range.
+few days, so the anti join first narrows the history to the days that occur in the batch.
 That filter reaches the scan as a partition (or row-group) filter and keeps the
 shuffle proportional to the batch, not to the history.
 """
@@ -22,15 +22,12 @@ def unsaved_plays(batch: DataFrame, history: DataFrame,
                   keys: Sequence[str] = PLAY_MATCH_KEYS) -> DataFrame:
     """Batch rows with no history row of equal listener, day and key.
 
-    Equal rows inside the batch are all kept; NULL keys never match.
+    Equal rows inside the batch are all kept; NULL keys never match. The batch is read twice, first
+    for its days, so it should be cheap to read.
     """
-    bounds = batch.agg(F.min("listen_date").alias("lo"), F.max("listen_date").alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
-        return batch
-    saved = (history.where(F.col("listen_date").between(F.lit(bounds["lo"]), F.lit(bounds["hi"])))
-             .where(F.col("surrogate_key").isNotNull())
-             .select(*keys))
-    return batch.join(saved, list(keys), "left_anti")
+    days = sorted(row[0] for row in batch.select("listen_date").distinct().collect() if row[0])
+    saved = history.where(F.col("listen_date").isin(days) & F.col("surrogate_key").isNotNull()).select(*keys)
+    return batch.join(saved, list(keys), "left_anti") if days else batch
 
 
 def first_batch_wins(plays: DataFrame, batch_col: str | Sequence[str],

@@ -7,12 +7,17 @@ row keeps a reason so a job can count what it left out.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from playloom.functions import parse_display_time, play_surrogate_key
 from playloom.operators.responses import record_fields
 from playloom.schemas import STAGED_TEXT_COLUMNS
+from playloom.sources.tables import written
+
+# Why a row is left out of a load.
+DROP_REASONS = ("marker", "no_date", "bad_date", "bad_streamable")
+
 
 def _typed(df: DataFrame, marker_col: str | None) -> DataFrame:
     """Cast ``streamable``/``dt_listen`` text and attach ``drop_reason`` (NULL when loadable)."""
@@ -62,7 +67,12 @@ def loadable(plays: DataFrame) -> DataFrame:
     return plays.where(F.col("drop_reason").isNull()).drop("drop_reason")
 
 
-def drop_counts(plays: DataFrame) -> DataFrame:
-    """Rows left out, per reason."""
-    return (plays.where(F.col("drop_reason").isNotNull())
-            .groupBy("drop_reason").agg(F.count(F.lit(1)).alias("rows")))
+def write_loadable(plays: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """The loadable plays, written once and read back, and how many rows were left out for each reason.
+
+    Both come from one pass, so whatever ``plays`` are parsed from is parsed once.
+    """
+    seen = Observation()
+    counted = plays.observe(seen, *(F.count_if(F.col("drop_reason") == reason).alias(reason) for reason in DROP_REASONS))
+    batch = written(loadable(counted), "plays")
+    return batch, {reason: n for reason, n in seen.get.items() if n}

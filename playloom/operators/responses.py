@@ -23,8 +23,6 @@ def latest_first() -> list[Column]:
     return [F.col("fetched_at").desc(), F.col("response_id").desc()]
 
 
-def earliest_first() -> list[Column]:
-    return [F.col("fetched_at").asc(), F.col("response_id").asc()]
 
 PAGE_LIMIT = 200
 
@@ -64,6 +62,12 @@ def records_of(track: Column, schema: T.ArrayType = schemas.TRACK_RECORDS) -> Co
     return F.from_json(track, schema)
 
 
+def record_texts(body: Column) -> Column:
+    """The track records as an array of JSON texts; a lone object becomes a one-element array."""
+    track = track_text(parse_document(body))
+    return F.when(F.ltrim(track).startswith("{"), F.array(track)).otherwise(F.from_json(track, "array<string>"))
+
+
 def with_records(df: DataFrame, body: str = "body", schema: T.ArrayType = schemas.TRACK_RECORDS) -> DataFrame:
     """Add ``records``: NULL when the body does not parse or has no track list."""
     doc = parse_document(body)

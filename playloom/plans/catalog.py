@@ -1,7 +1,8 @@
 """Catalog maintenance: the unsaved-plays view, column defaults and table migrations.
 
 Views are created from SQL text, so every read re-resolves the tables and sees
-rows appended since the view was defined.
+rows appended since the view was defined. A read of the unsaved plays first finds the range of staged days and then opens
+only those days of the history.
 """
 
 from __future__ import annotations
@@ -39,7 +40,8 @@ SELECT surrogate_key, user_name, artist_mbid, artist_name, streamable, mbid, alb
        song_name, song_url, dt_listen
 FROM keyed k
 WHERE NOT EXISTS (SELECT 1 FROM {{history}} h
-                  WHERE h.user_name = k.user_name AND h.listen_date = k.listen_date
+                  WHERE h.listen_date BETWEEN (SELECT min(listen_date) FROM keyed) AND (SELECT max(listen_date) FROM keyed)
+                    AND h.user_name = k.user_name AND h.listen_date = k.listen_date
                     AND h.surrogate_key = k.surrogate_key)
 """
 

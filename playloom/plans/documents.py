@@ -11,14 +11,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playloom.functions import epoch_of_day, parse_display_time, utc_day_of_epoch
 from playloom.operators.ranking import latest_per_group
 from playloom.operators.responses import (
-    earliest_first, latest_first, LISTENER_DAY, PAGE_LIMIT, explode_records, is_marker,
-    latest_successful, parse_document, record_fields, records_of, spread_for_parsing, successful, track_text,
+    latest_first, LISTENER_DAY, PAGE_LIMIT, explode_records, is_marker,
+    latest_successful, parse_document, record_fields, record_texts, records_of, spread_for_parsing, successful, track_text,
     with_day)
 from playloom.schemas import MARKER_ONLY
 from playloom.sources.landing import landing_rows
@@ -78,10 +78,7 @@ def empty_play_days(track_pages: DataFrame) -> DataFrame:
 
 def exploded_play_records(track_pages: DataFrame) -> DataFrame:
     """Every record of every successful response, re-serialised as compact JSON."""
-    track = track_text(parse_document("body"))
-    as_text = (F.when(F.ltrim(track).startswith("{"), F.array(track))
-               .otherwise(F.from_json(track, "array<string>")))
-    rows = (spread_for_parsing(successful(track_pages)).select("response_id", "user_name", as_text.alias("_recs"))
+    rows = (spread_for_parsing(successful(track_pages)).select("response_id", "user_name", record_texts(F.col("body")).alias("_recs"))
             .select("response_id", "user_name", F.posexplode("_recs").alias("position", "record")))
     marker = F.from_json(F.col("record"), MARKER_ONLY)["@attr"].isNotNull()
     return rows.select("response_id", "user_name", "position", marker.alias("is_marker"), "record")
@@ -152,20 +149,18 @@ def failed_play_fetches(track_pages: DataFrame) -> DataFrame:
 def late_scrobbles(track_pages: DataFrame) -> DataFrame:
     """Play occurrences in the last good fetch of a listener-day beyond those in the first.
 
-    Only listener-days with two or more good fetches are exploded, and only their
-    first and last bodies.
+    The fetches are compared by their times alone; only the first and last bodies of listener-days with two or more
+    good fetches are then joined to them and exploded.
     """
     doc_ok = parse_document("body")["recenttracks"].isNotNull()
-    good = successful(track_pages.select(*PAGE_COLUMNS, "http_status")).where(doc_ok)
-    grp = Window.partitionBy(*LISTENER_DAY)
-    ranked = (good.withColumn("_n", F.count(F.lit(1)).over(grp))
-              .withColumn("first_fetched_at", F.min("fetched_at").over(grp))
-              .withColumn("last_fetched_at", F.max("fetched_at").over(grp))
-              .withColumn("_first_rn", F.row_number().over(grp.orderBy(*earliest_first())))
-              .withColumn("_last_rn", F.row_number().over(grp.orderBy(*latest_first())))
-              .where((F.col("_n") > 1) & ((F.col("_first_rn") == 1) | (F.col("_last_rn") == 1))))
-    recs = explode_records(ranked.select("user_name", "from_uts", "first_fetched_at", "last_fetched_at",
-                                         "body", (F.col("_first_rn") == 1).alias("_is_first")))
+    good = successful(track_pages).where(doc_ok).select(*LISTENER_DAY, "response_id", "fetched_at")
+    when = F.struct("fetched_at", "response_id")
+    ends = good.groupBy(*LISTENER_DAY).agg(F.min(when).alias("_first"), F.max(when).alias("_last")).where("_first != _last")
+    chosen = ends.select(F.col("_first.fetched_at").alias("first_fetched_at"), F.col("_last.fetched_at").alias("last_fetched_at"),
+                         F.explode(F.array(F.struct(F.col("_first.response_id"), F.lit(True).alias("_is_first")),
+                                           F.struct(F.col("_last.response_id"), F.lit(False).alias("_is_first")))).alias("_end"))
+    bodies = track_pages.select("response_id", *LISTENER_DAY, "body").join(chosen.select("first_fetched_at", "last_fetched_at", "_end.*"), "response_id")
+    recs = explode_records(bodies.drop("response_id"))
     r = F.col("record")
     ident = [F.coalesce(r["artist"]["#text"], F.lit("")).alias("artist_name"),
              F.coalesce(r["name"], F.lit("")).alias("song_name"),
@@ -500,3 +495,19 @@ SELECT user_name, {UTC_DAY_SQL.format(c='from_uts')} AS day, artist_name, song_n
 FROM c, range(CAST(in_last - in_first AS BIGINT)) AS k(i)
 WHERE in_last > in_first
 """
+
+# Staging columns of every record of the latest response of each listener and day, numbered in body order.
+FLATTENED_EXPORT_SQL = """
+WITH l AS (SELECT * FROM track_pages WHERE http_status = 200
+           QUALIFY row_number() OVER (PARTITION BY user_name, from_uts // 86400 ORDER BY fetched_at DESC, response_id DESC) = 1),
+t AS (SELECT *, CASE WHEN json_valid(body) THEN json_extract(body, '$.recenttracks.track') END AS track FROM l),
+r AS (SELECT *, CASE json_type(track) WHEN 'ARRAY' THEN json_extract(track, '$[*]') WHEN 'OBJECT' THEN [track] END AS recs FROM t),
+e AS (SELECT user_name, from_uts, unnest(recs) AS rec, unnest(range(len(recs))) AS place FROM r WHERE recs IS NOT NULL)
+SELECT user_name, strftime(DATE '1970-01-01' + CAST(from_uts // 86400 AS INTEGER), '%y%m%d') AS file_day, CAST(place AS INTEGER) AS row_index,
+       coalesce(json_extract_string(rec, '$.artist.mbid'), '') AS artist_mbid, coalesce(json_extract_string(rec, '$.artist."#text"'), '') AS artist_name,
+       coalesce(json_extract_string(rec, '$.streamable'), '') AS streamable, coalesce(json_extract_string(rec, '$.mbid'), '') AS mbid,
+       coalesce(json_extract_string(rec, '$.album.mbid'), '') AS album_mbid, coalesce(json_extract_string(rec, '$.album."#text"'), '') AS album_name,
+       coalesce(json_extract_string(rec, '$.name'), '') AS song_name, coalesce(json_extract_string(rec, '$.url'), '') AS song_url,
+       coalesce(json_extract_string(rec, '$.date."#text"'), '') AS dt_listen, coalesce(json_extract_string(rec, '$."@attr".nowplaying'), '') AS attr_nowplaying
+FROM e
+"""

@@ -10,6 +10,7 @@ validated snapshot. Bootstraps refuse to write over an existing table.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,18 +18,22 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playloom.functions.timefmt import SECONDS_PER_DAY
-from playloom.operators.flatten import flatten, lists_as_text
+from playloom.operators.flatten import flatten, map_to_staging, text_schema
 from playloom.operators.merge import unsaved_plays
+from playloom.operators import plays as P
 from playloom.operators.plays import keyed
-from playloom.operators.responses import with_day
+from playloom.operators.paging import unfinished_days
+from playloom.operators.responses import parse_document, record_texts
 from playloom.plans import artists as AR
 from playloom.plans import documents as D
 from playloom.plans import loads as L
 from playloom.plans.loads import DAILY_PLAY_LOAD_SQL, LAST_WINDOW_SQL
 from playloom.plans.artists import ONE_PER_KEY_SQL, STAGED_ARTISTS_SQL, UPSERT_SQL, USABLE_FOR_NAMES_SQL
+from playloom.plans.fetching import Service, failed_requests, fetched_day
 from playloom.plans.reports import artists_for_day
-from playloom.schemas import HISTORY, HISTORY_COLUMNS, STAGED_COLUMNS, STAGED_PLAYS
-from playloom.sources import csvio, fs, landing, remote, snapshots
+from playloom.schemas import HISTORY, HISTORY_COLUMNS, STAGED_COLUMNS, STAGED_PLAYS, TRACK_RECORD
+from playloom.sources import csvio, documents, fs, landing, remote, snapshots
+from playloom.sources.tables import written
 
 
 class DuplicateKeys(snapshots.SnapshotRejected):
@@ -86,10 +91,6 @@ class LoadResult:
     dropped: dict[str, int]
 
 
-def _drops(drops: DataFrame) -> dict[str, int]:
-    return {r["drop_reason"]: int(r["rows"]) for r in drops.collect()}
-
-
 def _epoch(day: dt.date) -> int:
     return (day - dt.date(1970, 1, 1)).days * SECONDS_PER_DAY
 
@@ -98,22 +99,20 @@ def run_daily_load(spark: SparkSession, landing_path: str, history_path: str, da
                    load_ts) -> LoadResult:
     """Load one landed day into the history; a rerun appends nothing."""
     responses = landing.read_landing(spark, landing_path).where(F.col("day") == F.lit(day))
-    delta, drops = L.load_plan(responses, read_history(spark, history_path), load_ts, several_days=False)
-    appended = append_and_count(delta, history_path)
-    return LoadResult(appended, _drops(drops))
+    delta, dropped = L.load_plan(responses, read_history(spark, history_path), load_ts, several_days=False)
+    return LoadResult(append_and_count(delta, history_path), dropped)
 
 
-def run_backfill(spark: SparkSession, track_pages: DataFrame, listeners: DataFrame, history_path: str,
+def run_backfill(spark: SparkSession, track_pages: DataFrame, history_path: str,
                  first_day: dt.date, last_day: dt.date, load_ts, progress_path: str,
                  chunk_days: int = 31) -> list[LoadResult]:
-    """Load every requested listener-day of [first, last] in chunks of days, in order.
+    """Load every landed listener-day of [first, last] in chunks of days, in order.
 
-    Requests come from the listeners' first days. Each finished chunk leaves a
+    Responses count whether or not their listener is among the followed ones. Each finished chunk leaves a
     marker under ``progress_path``; a restarted backfill skips marked chunks, and
     a chunk interrupted mid-write is repaired by its rerun (the anti join skips
     what was saved). Within a chunk, days behave as if loaded one by one.
     """
-    requests = D.play_requests(listeners, first_day, last_day).select("user_name", "from_uts")
     done = set(fs.list_names(spark, progress_path))
     results = []
     start = first_day
@@ -121,12 +120,10 @@ def run_backfill(spark: SparkSession, track_pages: DataFrame, listeners: DataFra
         end = min(last_day, start + dt.timedelta(days=chunk_days - 1))
         marker = f"{start:%Y%m%d}-{end:%Y%m%d}"
         if marker not in done:
-            responses = (L.responses_for_days(track_pages, start, end)
-                         .join(requests, ["user_name", "from_uts"], "left_semi"))
-            delta, drops = L.load_plan(responses, read_history(spark, history_path), load_ts)
+            delta, dropped = L.load_plan(L.responses_for_days(track_pages, start, end), read_history(spark, history_path), load_ts)
             appended = append_and_count(delta, history_path)
             fs.touch(spark, f"{progress_path}/{marker}")
-            results.append(LoadResult(appended, _drops(drops)))
+            results.append(LoadResult(appended, dropped))
         start = end + dt.timedelta(days=1)
     return results
 
@@ -134,15 +131,11 @@ def run_backfill(spark: SparkSession, track_pages: DataFrame, listeners: DataFra
 def run_staged_load(spark: SparkSession, staged: DataFrame, staging_root: str, history_path: str,
                     load_ts) -> LoadResult:
     """Replace the typed staging table with this batch in one commit, then append unsaved rows."""
-    typed = L.typed_staging(staged)
-    drops = typed.where(F.col("drop_reason").isNotNull()).groupBy("drop_reason").agg(
-        F.count(F.lit(1)).alias("rows"))
-    snapshots.publish(L.typed_staging_reload(staged), staging_root)
+    dropped = run_typed_staging_reload(spark, staged, staging_root)
     batch = snapshots.read_current(spark, staging_root)
     delta = (unsaved_plays(keyed(batch), read_history(spark, history_path))
              .withColumn("dt_insert", F.lit(load_ts).cast("timestamp")).select(*HISTORY_COLUMNS))
-    appended = append_and_count(delta, history_path)
-    return LoadResult(appended, _drops(drops))
+    return LoadResult(append_and_count(delta, history_path), dropped)
 
 
 def bootstrap_history(staged: DataFrame, history_path: str, load_ts) -> None:
@@ -274,10 +267,9 @@ def run_new_artist_insert(spark: SparkSession, pages: DataFrame, dim_root: str,
 
 def run_typed_staging_reload(spark: SparkSession, staged: DataFrame, staging_root: str) -> dict[str, int]:
     """Replace the typed staging table with this batch in one commit; returns dropped rows per reason."""
-    typed = L.typed_staging(staged)
-    snapshots.publish(L.typed_staging_reload(staged), staging_root)
-    drops = typed.where(F.col("drop_reason").isNotNull()).groupBy("drop_reason").agg(F.count(F.lit(1)).alias("rows"))
-    return _drops(drops)
+    good, dropped = P.write_loadable(L.typed_staging(staged))
+    snapshots.publish(good.select("row_id", *L.TYPED_PLAY_COLUMNS), staging_root)
+    return dropped
 
 
 def write_quarantine(track_pages: DataFrame, path: str) -> DataFrame:
@@ -290,20 +282,82 @@ def write_quarantine(track_pages: DataFrame, path: str) -> DataFrame:
     return track_pages.sparkSession.read.parquet(path)
 
 
-def export_flattened(track_pages: DataFrame, out_path: str) -> DataFrame:
-    """Every record of the latest responses, flattened to dotted columns, as one CSV with a
-    header per listener and day; the first column is the record's position and lists are
-    JSON text. Returns the written rows."""
-    records = with_day(D.latest_records(track_pages))
-    flat = lists_as_text(flatten(records, "record", keep=["user_name", "day", "position"]))
-    csvio.write_csv(flat, out_path, partition_by=["user_name", "day"])
-    return flat
+# Columns of a flattened file that names the listener-day, and of the rows read back from it.
+FILE_KEYS = T.StructType([T.StructField("user_name", T.StringType()), T.StructField("file_day", T.StringType())])
+NOW_PLAYING_PATH = "@attr.nowplaying"
+
+
+def export_flattened(track_pages: DataFrame, out_path: str) -> list[str]:
+    """Every record of each listener-day's latest response as one CSV with a header; returns its columns.
+
+    The first column has no name and numbers the records from 0. The others are all fields that any record has, by their dotted
+    paths; lists are JSON text, and absent values ''.
+    """
+    responses = landing.landing_rows(track_pages).select("user_name", F.date_format("day", "yyMMdd").alias("file_day"), "body")
+    texts = written(responses.select("user_name", "file_day", F.posexplode(record_texts(F.col("body"))).alias("row", "record")), "records")
+    schema = text_schema(texts, "record", T.StructType([f for f in TRACK_RECORD.fields if f.name != "@attr"]))
+    parsed = texts.withColumn("record", F.from_json("record", schema))
+    flat = flatten(parsed, "record", keep=["user_name", "file_day", F.col("row").cast("string").alias("")])
+    columns = [c for c in flat.columns if c not in FILE_KEYS.names]
+    csvio.write_csv(flat.fillna(""), out_path, partition_by=FILE_KEYS.names, order_by=[F.col("``").cast("int")])
+    return columns
 
 
 def read_flattened(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Flattened CSV files back as text, with the listener and day from their folders."""
-    parts = T.StructType([T.StructField("user_name", T.StringType()), T.StructField("day", T.DateType())])
-    return csvio.read_csv_text(spark, path, columns, partition_schema=parts)
+    """Flattened CSV files as staged text rows, with the listener and day from their folders."""
+    flat = csvio.read_csv_text(spark, path, columns, partition_schema=FILE_KEYS)
+    playing = F.coalesce(F.col(f"`{NOW_PLAYING_PATH}`"), F.lit("")) if NOW_PLAYING_PATH in columns else F.lit("")
+    staged = map_to_staging(flat, ["user_name", "file_day", F.col("``").cast("int").alias("row_index"), playing.alias("attr_nowplaying")])
+    return staged.select(*[c for c in staged.columns if c != "attr_nowplaying"], "attr_nowplaying")
+
+
+@dataclass
+class RebuiltHistory:
+    plays: int
+    dropped: dict[str, int]
+    unreadable: DataFrame
+
+
+def rebuild_history(spark: SparkSession, archive_path: str, history_path: str, load_ts) -> RebuiltHistory:
+    """Create the history anew from an archive of documents; refuses an existing table.
+
+    ``unreadable`` lists the documents that hold no plays part, by listener, day and file.
+    """
+    if fs.exists(spark, history_path):
+        raise TableExists(history_path)
+    found = documents.read_archive(spark, archive_path)
+    plays, dropped = P.write_loadable(L.plays_of_responses(found, order=["day"]))
+    rows = plays.withColumn("dt_insert", F.lit(load_ts).cast("timestamp")).select(*HISTORY_COLUMNS)
+    by_day_ranges(rows).write.mode("errorifexists").partitionBy("listen_date").parquet(history_path)
+    unreadable = found.where(parse_document("body")["recenttracks"].isNull()).select("user_name", "day", "path")
+    return RebuiltHistory(plays.count(), dropped, unreadable)
+
+
+def run_history_repair(spark: SparkSession, history_root: str) -> tuple[str, DataFrame]:
+    """Publish a repaired snapshot of the current history; returns its path and the rows removed per listener and day."""
+    current = snapshots.read_current(spark, history_root)
+    path = snapshots.publish(L.history_repair(current), history_root, partition_by=["listen_date"], spread_by=["user_name"])
+    return path, L.repair_report(current, spark.read.parquet(path))
+
+
+def run_paged_load(spark: SparkSession, play_pages: DataFrame, history_path: str, first_day: dt.date, last_day: dt.date,
+                   load_ts) -> tuple[LoadResult, DataFrame]:
+    """Append the plays of all whole fetches in a range of days; also returns the listener-days that have none."""
+    delta, dropped = L.play_pages_load(play_pages, read_history(spark, history_path), first_day, last_day, load_ts)
+    unfinished = unfinished_days(play_pages.where(L.whole_days(first_day, last_day)))
+    return LoadResult(append_and_count(delta, history_path), dropped), unfinished
+
+
+def run_fetched_day(spark: SparkSession, listeners: DataFrame, history_path: str, dim_root: str, landing_root: str, day: dt.date, load_ts,
+                    plays: Service, artists: Service) -> tuple[LoadResult, DataFrame]:
+    """Fetch one day's plays and artists, append to the history and publish the dimension. Returns the failed requests too.
+
+    Answers are landed in a new folder below ``landing_root`` for each run.
+    """
+    path = f"{landing_root}/{day:%Y%m%d}-{uuid.uuid4().hex}"
+    fetched = fetched_day(listeners, read_history(spark, history_path), snapshots.read_current(spark, dim_root), day, load_ts, plays, artists, path)
+    publish_dimension(fetched.dimension, dim_root)
+    return LoadResult(append_and_count(fetched.new_plays, history_path), fetched.dropped), failed_requests(fetched.requests)
 
 
 def run_compact_export(spark: SparkSession, requests: DataFrame, make_transport, out_path: str) -> DataFrame:

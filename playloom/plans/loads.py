@@ -12,13 +12,14 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playloom.functions import parse_display_time, play_surrogate_key
 from playloom.functions.timefmt import SECONDS_PER_DAY
 from playloom.operators import plays as P
 from playloom.operators.merge import first_batch_wins, unsaved_plays
+from playloom.operators.paging import pages_to_load
 from playloom.operators.responses import explode_records, latest_successful, successful
 from playloom.schemas import HISTORY_COLUMNS, LOAD_RECORDS, STAGED_COLUMNS
 
@@ -38,12 +39,15 @@ def day_range(track_pages: DataFrame) -> tuple[dt.date, dt.date]:
     return start, end
 
 
+def whole_days(first_day: dt.date, last_day: dt.date) -> Column:
+    """Whether a window starts at 00:00 UTC of a day in [first, last]."""
+    return F.col("from_uts").between(_epoch(first_day), _epoch(last_day)) & (F.col("from_uts") % SECONDS_PER_DAY == 0)
+
+
 def responses_for_days(track_pages: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:
     """Latest successful response per listener and whole-day window starting in [first, last]."""
-    in_range = (F.col("from_uts").between(_epoch(first_day), _epoch(last_day))
-                & (F.col("from_uts") % SECONDS_PER_DAY == 0))
     pages = track_pages.select("response_id", "user_name", "from_uts", "fetched_at", "http_status", "body")
-    return latest_successful(pages.where(in_range))
+    return latest_successful(pages.where(whole_days(first_day, last_day)))
 
 
 def plays_of_responses(responses: DataFrame, order: Sequence[str] = ("from_uts",)) -> DataFrame:
@@ -54,27 +58,26 @@ def plays_of_responses(responses: DataFrame, order: Sequence[str] = ("from_uts",
 
 
 def load_plan(responses: DataFrame, history: DataFrame, load_ts, several_days: bool = True,
-              order: Sequence[str] = ("from_uts",)) -> tuple[DataFrame, DataFrame]:
+              order: Sequence[str] = ("from_uts",)) -> tuple[DataFrame, dict[str, int]]:
     """Rows a one-by-one load of ``responses`` (one per listener-day) would append, and drop counts.
 
     Responses are loaded as if in ``order`` (window day by default): a key
     appended by an earlier response is not appended again by a later one.
 
-    Both are plans, computed afresh whenever they are read. A writing job caches the rows
-    before it appends them, and releases them afterwards.
+    The bodies are parsed once, right away; the rows to append are a plan over the written plays. A writing
+    job caches them before it appends them, and releases them afterwards.
     """
-    plays = plays_of_responses(responses, order)
-    good = P.loadable(plays)
+    batch, dropped = P.write_loadable(plays_of_responses(responses, order))
     if several_days:
-        good = first_batch_wins(good, list(order))
-    delta = (unsaved_plays(good, history)
+        batch = first_batch_wins(batch, list(order))
+    delta = (unsaved_plays(batch, history)
              .withColumn("dt_insert", F.lit(load_ts).cast("timestamp"))
              .select(*HISTORY_COLUMNS))
-    return delta, P.drop_counts(plays)
+    return delta, dropped
 
 
 def play_backfill_plan(track_pages: DataFrame, history: DataFrame, first_day: dt.date,
-                       last_day: dt.date, load_ts) -> tuple[DataFrame, DataFrame]:
+                       last_day: dt.date, load_ts) -> tuple[DataFrame, dict[str, int]]:
     """The backfill of [first, last] straight from the response log."""
     return load_plan(responses_for_days(track_pages, first_day, last_day), history, load_ts,
                      several_days=first_day != last_day)
@@ -90,6 +93,12 @@ def daily_play_load(track_pages: DataFrame, history: DataFrame, day: dt.date, lo
     return play_backfill_plan(track_pages, history, day, day, load_ts)[0]
 
 
+def play_pages_load(play_pages: DataFrame, history: DataFrame, first_day: dt.date, last_day: dt.date,
+                    load_ts) -> tuple[DataFrame, dict[str, int]]:
+    """Rows to append from the latest whole fetch of each listener-day in [first, last], and drop counts."""
+    return load_plan(pages_to_load(play_pages.where(whole_days(first_day, last_day))), history, load_ts, several_days=False)
+
+
 def typed_staging(staged: DataFrame) -> DataFrame:
     """Dated, valid staged rows cast to their column types, with ``drop_reason``."""
     return P.typed_staged(staged)
@@ -155,6 +164,28 @@ def history_rekey(history: DataFrame) -> DataFrame:
     return history.withColumn("surrogate_key", play_surrogate_key()).select(*HISTORY_COLUMNS)
 
 
+# History columns that some rows lack; the key needs all of them.
+OPTIONAL_TEXT = ["artist_mbid", "mbid", "album_mbid", "album_name", "song_name", "song_url"]
+
+
+def history_repair(history: DataFrame) -> DataFrame:
+    """The history with absent text as '', current keys, and each play only as its first load saved it.
+
+    Rows without a key never matched a later load, which then saved them again. Once they have their key, all rows of
+    a listener, day and key with the earliest ``dt_insert`` stay, since one load saves equal plays together.
+    """
+    filled = history_rekey(history.fillna("", OPTIONAL_TEXT))
+    saved = Window.partitionBy("user_name", "listen_date", "surrogate_key")
+    return filled.withColumn("_first", F.min("dt_insert").over(saved)).where(F.col("dt_insert") == F.col("_first")).drop("_first")
+
+
+def repair_report(history: DataFrame, repaired: DataFrame) -> DataFrame:
+    """(user_name, listen_date, removed) for every listener and day that lost rows."""
+    per_day = [df.groupBy("user_name", "listen_date").agg(F.count(F.lit(1)).alias(name)) for df, name in ((history, "before"), (repaired, "after"))]
+    return (per_day[0].join(per_day[1], ["user_name", "listen_date"]).where("before > after")
+            .select("user_name", "listen_date", (F.col("before") - F.col("after")).alias("removed")))
+
+
 def stale_history_keys(history: DataFrame) -> DataFrame:
     """Groups of rows whose stored key differs from the recomputed one."""
     recomputed = play_surrogate_key()
@@ -257,13 +288,17 @@ HISTORY_PARTITIONED_WRITE_SQL = "SELECT * FROM listen_history"
 
 # Loadable plays of the latest successful responses for whole-day windows from
 # {first} to {last} (epoch seconds), typed and keyed, with the window start.
-RESPONSE_PLAYS_SQL = """
-WITH l AS (
-  SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY user_name, from_uts ORDER BY fetched_at DESC, response_id DESC) AS rn
-    FROM track_pages
-    WHERE http_status = 200 AND from_uts BETWEEN {first} AND {last} AND from_uts % 86400 = 0)
-  WHERE rn = 1),
+LATEST_BODIES_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_name, from_uts ORDER BY fetched_at DESC, response_id DESC) AS rn
+  FROM track_pages
+  WHERE http_status = 200 AND from_uts BETWEEN {first} AND {last} AND from_uts % 86400 = 0)
+WHERE rn = 1
+"""
+
+# The same for any rows of {bodies} with a listener, a window start and a body.
+PLAYS_OF_BODIES_SQL = """
+WITH l AS ({bodies}),
 t AS (SELECT *, CASE WHEN json_valid(body) THEN json_extract(body, '$.recenttracks.track') END AS track FROM l),
 r AS (SELECT *, CASE json_type(track) WHEN 'ARRAY' THEN json_extract(track, '$[*]')
                                      WHEN 'OBJECT' THEN [track] END AS recs FROM t),
@@ -287,6 +322,8 @@ SELECT *, md5(artist_mbid || artist_name || CAST(streamable AS VARCHAR) || mbid
 FROM f WHERE dt_listen IS NOT NULL AND streamable IS NOT NULL
 """
 
+RESPONSE_PLAYS_SQL = PLAYS_OF_BODIES_SQL.format(bodies=LATEST_BODIES_SQL)
+
 # Appended rows: a key is appended from the first window holding it, unless already saved.
 RESPONSE_LOAD_SQL = """
 WITH p AS ({plays}),
@@ -307,3 +344,35 @@ DAILY_PLAY_LOAD_SQL = RESPONSE_LOAD_SQL.format(
 
 PLAY_BACKFILL_SQL = RESPONSE_LOAD_SQL.format(
     plays=RESPONSE_PLAYS_SQL.format(first=FIRST_WINDOW_SQL, last=LAST_WINDOW_SQL))
+
+# Rows to append from pages: the latest whole fetch of each listener-day counts.
+PAGED_PLAY_LOAD_SQL = """
+WITH answers AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY user_name, from_uts, fetch_id, page ORDER BY fetched_at DESC, page_id DESC) AS best
+                 FROM play_pages WHERE http_status = 200 AND from_uts % 86400 = 0) WHERE best = 1),
+sized AS (SELECT *, max(CASE WHEN page = 1 THEN CAST(json_extract_string(body, '$.recenttracks."@attr".totalPages') AS INTEGER) END)
+                    OVER (PARTITION BY user_name, from_uts, fetch_id) AS total FROM answers),
+whole AS (SELECT user_name, from_uts, fetch_id, max(fetched_at) AS answered_at FROM sized WHERE page <= total
+          GROUP BY ALL HAVING count(*) = max(total)),
+chosen AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY user_name, from_uts ORDER BY answered_at DESC, fetch_id DESC) AS best FROM whole) WHERE best = 1),
+p AS ({plays})
+SELECT surrogate_key, user_name, artist_mbid, artist_name, streamable, mbid, album_mbid, album_name, song_name,
+       song_url, dt_listen, TIMESTAMPTZ '2025-01-01 00:00:00+00' AS dt_insert, listen_date
+FROM p WHERE NOT EXISTS (SELECT 1 FROM listen_history h WHERE h.user_name = p.user_name
+                         AND h.listen_date = p.listen_date AND h.surrogate_key = p.surrogate_key)
+""".format(plays=PLAYS_OF_BODIES_SQL.format(bodies="SELECT s.* FROM sized s JOIN chosen c USING (user_name, from_uts, fetch_id) WHERE s.page <= s.total"))
+
+HISTORY_REPAIR_SQL = f"""
+WITH filled AS (SELECT * REPLACE (coalesce(artist_mbid, '') AS artist_mbid, coalesce(mbid, '') AS mbid, coalesce(album_mbid, '') AS album_mbid,
+                                  coalesce(album_name, '') AS album_name, coalesce(song_name, '') AS song_name, coalesce(song_url, '') AS song_url) FROM listen_history),
+keyed AS (SELECT * REPLACE ({PLAY_KEY_SQL} AS surrogate_key) FROM filled)
+SELECT * FROM keyed QUALIFY dt_insert = min(dt_insert) OVER (PARTITION BY user_name, listen_date, surrogate_key)
+"""
+
+# Every play of every archived document: the latest response of each listener and day.
+DOCUMENT_ARCHIVE_SQL = """
+SELECT surrogate_key, user_name, artist_mbid, artist_name, streamable, mbid, album_mbid, album_name, song_name,
+       song_url, dt_listen, TIMESTAMPTZ '2025-01-01 00:00:00+00' AS dt_insert, listen_date FROM ({plays})
+""".format(plays=PLAYS_OF_BODIES_SQL.format(bodies="""
+  SELECT * FROM track_pages WHERE http_status = 200
+  QUALIFY row_number() OVER (PARTITION BY user_name, from_uts // 86400 ORDER BY fetched_at DESC, response_id DESC) = 1"""))

@@ -17,8 +17,10 @@ from playloom.plans import audits, documents as D, loads as L, reports as R
 from playloom.plans import catalog as C
 from playloom.plans import jobs as J
 from playloom.plans import similar as G
-from playloom.plans import charts, habits, recommend
+from playloom.plans import artist_versions, charts, fetching, habits, recommend, shared_listeners
 from playloom.streaming import daytime as daytime_stream
+from playloom.streaming import plays as play_stream
+from playloom.sources import documents
 from playloom.sources.tables import table_path
 from playloom.session import require_utc, scratch_path
 from playloom.sources.tables import read_table
@@ -104,6 +106,10 @@ def history_rekey(spark, base):
     return L.history_rekey(_t(spark, base, "listen_history"))
 
 
+def history_repair(spark, base):
+    return L.history_repair(_t(spark, base, "listen_history"))
+
+
 def stale_history_keys(spark, base):
     return L.stale_history_keys(_t(spark, base, "listen_history"))
 
@@ -163,6 +169,11 @@ def play_backfill(spark, base):
     return L.play_backfill(pages, _t(spark, base, "listen_history"), first, last, LOAD_TS)
 
 
+def paged_play_load(spark, base):
+    pages = _t(spark, base, "play_pages")
+    return L.play_pages_load(pages, _t(spark, base, "listen_history"), *L.day_range(pages), LOAD_TS)[0]
+
+
 def play_documents(spark, base):
     return D.play_documents(_t(spark, base, "track_pages"))
 
@@ -328,6 +339,39 @@ def daytime_weekday_stream(spark, base):
                                      f"{root}/checkpoint")
 
 
+def document_archive_rebuild(spark, base):
+    root = scratch_path(spark, "archive")
+    documents.write_archive(_t(spark, base, "track_pages"), f"{root}/documents")
+    J.rebuild_history(spark, f"{root}/documents", f"{root}/history", LOAD_TS)
+    return J.read_history(spark, f"{root}/history")
+
+
+def flattened_play_export(spark, base):
+    path = scratch_path(spark, "flattened-export")
+    return J.read_flattened(spark, path, J.export_flattened(_t(spark, base, "track_pages"), path))
+
+
+def fetched_daily_run(spark, base):
+    pages, last = _t(spark, base, "play_pages"), L.day_range(_t(spark, base, "play_pages"))[1]
+    plays = fetching.recorded_service(pages, {"user_name": "user_name", "from_uts": "from_uts", "page": "page", "fetch_id": "fetch_id"}, "page_id", ["fetch_id"])
+    artists = fetching.recorded_service(_t(spark, base, "artist_pages"), {"artist_name": "artist_query", "lang": "lang"}, "lookup_id")
+    return fetching.fetched_day(_t(spark, base, "listeners"), _t(spark, base, "listen_history"), _t(spark, base, "artist_dim"), last, LOAD_TS,
+                                plays, artists, scratch_path(spark, "fetched-day")).requests
+
+
+def artist_attribute_history(spark, base):
+    return artist_versions.artist_attribute_history(_t(spark, base, "artist_dim"), _t(spark, base, "artist_pages"))
+
+
+def artist_identities(spark, base):
+    return artist_versions.artist_identities(_t(spark, base, "artist_dim"), _t(spark, base, "artist_pages"))
+
+
+def play_stream_load(spark, base):
+    root = scratch_path(spark, "play-stream")
+    return play_stream.run_to_end(spark, table_path(base, "track_pages"), table_path(base, "listen_history"), root, f"{root}/checkpoint")
+
+
 # the similar-artists graph
 
 def similar_artist_components(spark, base):
@@ -338,6 +382,10 @@ def similar_artist_rank(spark, base):
     return G.similar_artist_rank(_t(spark, base, "artist_pages"))
 
 
+def artists_with_shared_listeners(spark, base):
+    return shared_listeners.artists_with_shared_listeners(_t(spark, base, "listen_history"))
+
+
 def listener_artist_recommendations(spark, base):
     return recommend.listener_artist_recommendations(_t(spark, base, "listen_history"))
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
 WRITE_OPTIONS = {
@@ -30,11 +30,12 @@ READ_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "errorifexists") -> None:
+def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "errorifexists",
+              order_by: Sequence[Column] = ()) -> None:
     """Write ``df`` as CSV; with ``partition_by`` each value combination gets one folder
-    and, since rows are first grouped by those columns, one file."""
+    and, since rows are first grouped by those columns, one file, in the order of ``order_by``."""
     if partition_by:
-        df = df.repartition(*partition_by)
+        df = df.repartition(*partition_by).sortWithinPartitions(*partition_by, *order_by)
     writer = df.write.mode(mode).options(**WRITE_OPTIONS)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -1,10 +1,13 @@
-"""Whole-file JSON documents: one response per file, read verbatim."""
+"""Whole-file JSON documents: one response per file, written and read verbatim."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playloom.sources.landing import landing_rows
+from playloom.sources.tables import written
+
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """One row per file under ``path``: its location and its full text as ``body``.
@@ -14,3 +17,27 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """
     return (spark.read.text(path, wholetext=True)
             .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("body")))
+
+
+def write_archive(track_pages: DataFrame, path: str) -> None:
+    """One file per listener and UTC day with the body of the latest successful response, byte for byte.
+
+    Files lie in folders named by listener and day. An empty body is no document and gets no file.
+    """
+    docs = landing_rows(track_pages).select("user_name", "day", "body").where("body != ''")
+    ends = docs.select(F.right("body", F.lit(1)).alias("end"))
+    if ends.where("end != '}'").isEmpty():
+        last = ["}"]
+    else:  # damaged bodies can end in any character
+        docs = written(docs, "documents")
+        last = [row.end for row in docs.select(F.right("body", F.lit(1)).alias("end")).distinct().collect()]
+    for end in last:
+        # A text file closes each line with a separator. With a document's last character as the separator, the file is just the document.
+        (docs.where(F.right("body", F.lit(1)) == end).select("user_name", "day", F.expr("left(body, length(body) - 1)").alias("value"))
+         .write.mode("append").option("lineSep", end).partitionBy("user_name", "day").text(path))
+
+
+def read_archive(spark: SparkSession, path: str) -> DataFrame:
+    """(user_name, day, path, body) of every archived document; listener and day come from its place, as text and date."""
+    return (spark.read.schema("value string, user_name string, day date").text(path, wholetext=True)
+            .select("user_name", "day", F.col("_metadata.file_path").alias("path"), F.col("value").alias("body")))

@@ -8,7 +8,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ("listeners", "track_pages", "track_lengths", "staged_plays", "listen_history", "artist_pages", "artist_dim")
+TABLES = ("listeners", "track_pages", "play_pages", "track_lengths", "staged_plays", "listen_history", "artist_pages", "artist_dim")
 
 
 def duck(base: str) -> duckdb.DuckDBPyConnection:

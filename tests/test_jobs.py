@@ -59,19 +59,26 @@ def test_backfill_equals_daily_loads_in_order(spark, base, scratch_dir):
 
 def test_backfill_job_resumes_without_duplicates(spark, base, scratch_dir):
     pages = read_table(spark, base, "track_pages")
-    listeners = read_table(spark, base, "listeners")
     last = L.day_range(pages)[1]
     first = last - dt.timedelta(days=9)
     hist, progress = f"{scratch_dir}/history", f"{scratch_dir}/progress"
     _copy_history(spark, base, hist)
-    J.run_backfill(spark, pages, listeners, hist, first, first + dt.timedelta(days=4), LOAD_TS, progress, 5)
+    J.run_backfill(spark, pages, hist, first, first + dt.timedelta(days=4), LOAD_TS, progress, 5)
     after_part = J.read_history(spark, hist).count()
-    J.run_backfill(spark, pages, listeners, hist, first, last, LOAD_TS, progress, 5)
+    J.run_backfill(spark, pages, hist, first, last, LOAD_TS, progress, 5)
     total = J.read_history(spark, hist).count()
-    J.run_backfill(spark, pages, listeners, hist, first, last, LOAD_TS, progress, 5)
+    J.run_backfill(spark, pages, hist, first, last, LOAD_TS, progress, 5)
     assert J.read_history(spark, hist).count() == total >= after_part
 
 
+def test_backfill_job_loads_unlisted_listeners(spark, base, scratch_dir):
+    pages = read_table(spark, base, "track_pages").withColumn("user_name", F.concat(F.lit("not followed "), "user_name"))
+    first, last = L.day_range(pages)
+    loads = J.run_backfill(spark, pages, f"{scratch_dir}/history", first, last, LOAD_TS, f"{scratch_dir}/progress")
+    assert sum(load.appended for load in loads) == J.read_history(spark, f"{scratch_dir}/history").count() > 1000
+    assert sum(load.dropped.get("marker", 0) for load in loads) > 0
+
+
 def test_upsert_twice_equals_once(spark, base):
     pages = read_table(spark, base, "artist_pages")
     dim = read_table(spark, base, "artist_dim")
@@ -177,9 +184,10 @@ def test_loads_see_rows_saved_by_others(spark, base, scratch_dir):
     read_table(spark, base, "listen_history").write.parquet(path)
     history = spark.read.parquet(path)
     first, last = L.day_range(pages)
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
     gained = L.play_backfill(pages, history, first, last, dt.datetime(2025, 1, 1))
     saved = gained.toPandas()
-    assert len(saved) and not spark.sparkContext._jsc.getPersistentRDDs()
+    assert len(saved) and set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
     spark.createDataFrame(saved, gained.schema).write.mode("append").parquet(path)
     assert L.play_backfill(pages, spark.read.parquet(path), first, last, dt.datetime(2025, 1, 1)).count() == 0
 
@@ -224,10 +232,18 @@ def test_audit_column_changes_the_table(spark, base):
 def test_table_migration_keeps_data(spark, base, scratch_dir):
     history = read_table(spark, base, "listen_history")
     dim = read_table(spark, base, "artist_dim")
-    out = {r["name"]: r["n_rows"] for r in C.migrate_tables(spark, history, dim, f"{scratch_dir}/wh").collect()}
+    rows = C.migrate_tables(spark, history, dim, f"{scratch_dir}/wh").collect()
+    out = {r["name"]: r["n_rows"] for r in rows} | {"database": rows[0]["database"]}
     assert out["listen_history"] == history.count()
     assert out["artist_dim"] == dim.count()
     assert out["raw_plays"] == 0 and out["unsaved_songs"] == 0
+    # The view works over the renamed tables: a new staged play shows up, a saved one doesn't.
+    db = out["database"]
+    spark.sql(f"INSERT INTO {db}.raw_plays VALUES ('ann', '', 'A', '0', '', '', '', 'song', '', '5 Jan 2024, 10:00')")
+    spark.sql(f"INSERT INTO {db}.raw_plays SELECT user_name, artist_mbid, artist_name, CAST(streamable AS STRING), mbid, album_mbid, album_name, song_name, "
+              f"song_url, date_format(dt_listen, 'd MMM yyyy, HH:mm') FROM {db}.listen_history WHERE listen_date = DATE'2024-03-01'")
+    assert [r.song_name for r in spark.table(f"{db}.unsaved_songs").collect()] == ["song"]
+    assert not spark.catalog.tableExists(f"{db}.unsaved_plays")
 
 
 def test_compact_export_files_read_back_exactly(spark, base, scratch_dir):

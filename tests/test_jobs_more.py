@@ -114,4 +114,15 @@ def test_cli_backfill_resumes(spark, scratch_dir):
     done = cli.main(args)
     assert done["chunks"] == 2 and done["appended"] > 0
     again = cli.main(args)
-    assert again == {"appended": 0, "chunks": 0}
+    assert again == {"appended": 0, "chunks": 0, "listener_days_to_fetch": done["listener_days_to_fetch"]}
+
+
+def test_repair_publishes_and_reports(spark, scratch_dir):
+    history, root = read_table(spark, base(), "listen_history"), f"{scratch_dir}/history"
+    snapshots.publish(history, root, partition_by=["listen_date"])
+    path, removed = J.run_history_repair(spark, root)
+    assert snapshots.current_path(spark, root) == path
+    repaired = spark.read.parquet(path)
+    assert sum(r.removed for r in removed.collect()) == history.count() - repaired.count() > 0
+    assert repaired.where("surrogate_key IS NULL").count() == 0
+    assert_same_rows(rows_of_spark(L.history_repair(repaired).select(*history.columns)), rows_of_spark(repaired.select(*history.columns)))

@@ -3,7 +3,7 @@
 import pytest
 
 import playloom.queries as Q
-from playloom.plans import artists as AR, audits, charts, documents as D, habits, jobs as J, loads as L, reports as R, similar
+from playloom.plans import artist_versions, artists as AR, audits, charts, documents as D, fetching, habits, jobs as J, loads as L, reports as R, shared_listeners, similar
 from tests.compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
 from tests.conftest import data_root
 
@@ -56,6 +56,14 @@ CASES = {
     "truncated_play_days": (Q.truncated_play_days, D.TRUNCATED_PLAY_DAYS_SQL),
     "daily_play_load": (Q.daily_play_load, L.DAILY_PLAY_LOAD_SQL),
     "play_backfill": (Q.play_backfill, L.PLAY_BACKFILL_SQL),
+    "paged_play_load": (Q.paged_play_load, L.PAGED_PLAY_LOAD_SQL),
+    "fetched_daily_run": (Q.fetched_daily_run, fetching.FETCHED_DAY_SQL),
+    "history_repair": (Q.history_repair, L.HISTORY_REPAIR_SQL),
+    "document_archive_rebuild": (Q.document_archive_rebuild, L.DOCUMENT_ARCHIVE_SQL),
+    "flattened_play_export": (Q.flattened_play_export, D.FLATTENED_EXPORT_SQL),
+    "artist_attribute_history": (Q.artist_attribute_history, artist_versions.ARTIST_ATTRIBUTE_HISTORY_SQL),
+    "artist_identities": (Q.artist_identities, artist_versions.ARTIST_IDENTITIES_SQL),
+    "artists_with_shared_listeners": (Q.artists_with_shared_listeners, shared_listeners.SHARED_LISTENERS_SQL),
     "artist_fields": (Q.artist_fields, AR.ARTIST_FIELDS_SQL),
     "latest_staged_artists": (Q.latest_staged_artists, AR.LATEST_STAGED_ARTISTS_SQL),
     "unsaved_artists": (Q.unsaved_artists, AR.UNSAVED_ARTISTS_SQL),

@@ -1,14 +1,20 @@
 """Plan checks: queries stay in the JVM, filters and column pruning reach the scans."""
 
+import datetime as dt
 import inspect
+import json
 
 import pytest
 
 import playloom.queries as Q
+from playloom.plans import jobs as J, loads as L
+from playloom.schemas import TRACK_PAGES
+from playloom.sources.tables import read_table
 from tests.conftest import data_root
 
 WRITES = {"compact_play_export", "projected_play_export", "csv_round_trip", "history_partitioned_write",
-          "table_migration", "daytime_weekday_stream", "listener_artist_recommendations"}
+          "table_migration", "daytime_weekday_stream", "listener_artist_recommendations", "play_stream_load",
+          "flattened_play_export", "document_archive_rebuild"}
 NAMES = sorted(n for n, f in inspect.getmembers(Q, inspect.isfunction)
                if f.__module__ == Q.__name__ and not n.startswith("_") and n not in WRITES)
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "PythonMapInArrow", "FlatMapGroupsInPandas")
@@ -24,10 +30,22 @@ def test_no_python_in_plan(spark, name):
     assert not any(node in plan for node in PYTHON_NODES), plan
 
 
-def test_daily_load_pushes_window_filter_to_scan(spark):
-    plan = plan_of(Q.daily_play_load(spark, f"{data_root()}/sf0.01"))
+def test_loads_read_only_their_window_days(spark):
+    pages = read_table(spark, f"{data_root()}/sf0.01", "track_pages")
+    plan = plan_of(L.responses_for_days(pages, dt.date(2024, 12, 30), dt.date(2024, 12, 31)))
     assert "PushedFilters: [IsNotNull(from_uts), IsNotNull(http_status), GreaterThanOrEqual(from_uts" in plan
-    assert "LessThanOrEqual(listen_date" in plan
+
+
+def test_load_parses_once_and_opens_only_days_that_occur(spark, scratch_dir):
+    # Made-up plays; one has a date long before the others.
+    dates = ["1 Jan 1970, 00:10", "30 Dec 2024, 10:00", "31 Dec 2024, 10:00"]
+    tracks = [{"name": "a", "streamable": "0", "date": {"#text": d}} for d in dates]
+    row = (1, "ann", 1735516800, 1735603200, dt.datetime(2025, 1, 1), 200, json.dumps({"recenttracks": {"track": tracks}}))
+    J.rewrite_history_partitioned(read_table(spark, f"{data_root()}/sf0.01", "listen_history"), f"{scratch_dir}/history")
+    delta, dropped = L.load_plan(spark.createDataFrame([row], TRACK_PAGES), J.read_history(spark, f"{scratch_dir}/history"), dt.datetime(2025, 1, 1))
+    plan = plan_of(delta)
+    assert delta.count() == 3 and not dropped
+    assert "from_json" not in plan and "listen_date#" in plan and "PartitionFilters: [listen_date" in plan and " IN (1970-01-01,2024-12-30,2024-12-31)" in plan
 
 
 def test_report_reads_only_needed_columns(spark):

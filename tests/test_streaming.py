@@ -1,6 +1,7 @@
 """Streams against their batch results, including a stop and restart from the checkpoint."""
 
 import datetime as dt
+import json
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 from playloom.plans import jobs as J
 from playloom.plans import loads as L
 from playloom.plans import reports as R
-from playloom.sources.tables import read_table
+from playloom.schemas import TRACK_PAGES
+from playloom.sources.tables import read_table, table_path
 from playloom.streaming import daytime, plays
 from tests.compare import assert_same_rows, rows_of_spark
 from tests.conftest import data_root
@@ -34,27 +36,36 @@ def test_daytime_stream_survives_restart(spark, scratch_dir):
     assert_same_rows(rows_of_spark(got.select("year", "day", "cnt")), rows_of_spark(want))
 
 
-def test_play_stream_matches_backfill_and_restarts(spark, scratch_dir):
+def test_play_stream_is_independent_of_order_and_batches(spark, scratch_dir):
     base = f"{data_root()}/sf0.01"
-    pages = read_table(spark, base, "track_pages")
-    history = read_table(spark, base, "listen_history")
-    last = L.day_range(pages)[1]
-    recent = pages.where(F.col("from_uts") >= int((last - dt.date(1970, 1, 1)).days - 20) * 86400)
-    parts = _split(recent, "fetched_at", 3)
-    src, hist, ck = f"{scratch_dir}/src", f"{scratch_dir}/hist", f"{scratch_dir}/ck"
-    J.append_history(history, hist)
-    parts[0].coalesce(1).write.mode("append").parquet(src)
-    plays.run_to_end(spark, src, hist, ck, max_files_per_trigger=1)
-    for part in parts[1:]:
-        part.coalesce(1).write.mode("append").parquet(src)
-    plays.run_to_end(spark, src, hist, ck, max_files_per_trigger=1)
-    plays.run_to_end(spark, src, hist, ck, max_files_per_trigger=1)
+    pages, history_path = read_table(spark, base, "track_pages"), table_path(base, "listen_history")
     cols = [c for c in J.HISTORY_COLUMNS if c != "dt_insert"]
-    gained = J.read_history(spark, hist).select(*cols).exceptAll(history.select(*cols))
-    first, last_day = L.day_range(recent)
-    batch = L.play_backfill(recent, history, first, last_day, dt.datetime(2025, 1, 1)).select(*cols)
-    assert gained.count() > 0
-    assert_same_rows(rows_of_spark(gained), rows_of_spark(batch))
+    batch = L.play_backfill(pages, read_table(spark, base, "listen_history"), *L.day_range(pages), dt.datetime(2025, 1, 1)).select(*cols)
+    expected = rows_of_spark(batch)
+    assert expected
+    for name, order in (("in_turn", F.col("fetched_at")), ("backwards", F.col("fetched_at").desc())):
+        src, root, ck = (f"{scratch_dir}/{name}/{part}" for part in ("source", "tables", "checkpoint"))
+        parts = _split(pages, order, 3)
+        parts[0].coalesce(1).write.mode("append").parquet(src)
+        plays.run_to_end(spark, src, history_path, root, ck, max_files_per_trigger=1)
+        for part in parts[1:]:
+            part.coalesce(1).write.mode("append").parquet(src)
+        plays.run_to_end(spark, src, history_path, root, ck, max_files_per_trigger=1)
+        gained = plays.run_to_end(spark, src, history_path, root, ck)
+        assert_same_rows(rows_of_spark(gained.select(*cols)), expected)
+
+
+def test_replaced_fetch_takes_its_rows_back(spark, scratch_dir):
+    # Made-up responses: the second fetch no longer has the play of the first, and a repeated batch changes nothing.
+    def response(number, hour, *songs):
+        tracks = [{"name": s, "streamable": "0", "date": {"#text": "05 Jan 2024, 10:00"}} for s in songs]
+        return number, "ann", 1704412800, 1704499200, dt.datetime(2024, 1, 6, hour), 200, json.dumps({"recenttracks": {"track": tracks}})
+
+    root, history = f"{scratch_dir}/tables", f"{scratch_dir}/history"
+    songs = lambda: sorted(r.song_name for r in plays.read_current_history(spark, history, root).collect())
+    for run, given, left in (("1", response(1, 9, "a", "b"), ["a", "b"]), ("2", response(3, 11), []), ("3", response(2, 10, "b"), []), ("4", response(4, 12, "c", "c"), ["c", "c"])):
+        plays.load_batch(spark, spark.createDataFrame([given], TRACK_PAGES), history, root, run, dt.datetime(2025, 1, 1))
+        assert songs() == left
 
 
 def test_daytime_stream_keeps_only_recent_snapshots(spark, scratch_dir):
