@@ -80,7 +80,7 @@ OTHER_RULES = [
 TEXT_SCORE, IDENTIFIER_SCORE, NAME_SCORE = 0.95, 0.7, 0.6
 # Texts that match no part of this hold no match of any rule or phrase.
 _GATE = (r"(?i)licen[cs]|spdx|cc(?:0|[^0-9a-z]+by)|(?:released|distributed|published|available|provided)[^0-9a-z]+under|subject[^0-9a-z]+to"
-         r"|all[^0-9a-z]+rights|public[^0-9a-z]*domain|permission|copyright|gpl|bsd|gfdl|cddl|eu?pl|[mc]pl[^0-9a-z]|wtfpl|(?:bu?s|of|ssp)l[^0-9a-z]"
+         r"|all[^0-9a-z]+rights|public[^0-9a-z]*domain|permission|copyright|gpl|bsd|gfdl|cddl|eu?pl|[mc]pl[^a-uw-z]|wtfpl|(?:bu?s|of|ssp)l[^0-9a-z]"
          r"|psf[^0-9a-z]|odbl|opendata|apache|artistic|eclipse[^0-9a-z]+org|mozilla[^0-9a-z]+org|sil[^0-9a-z]+org|creative[^0-9a-z]*commons"
          r"|redistribut|advertising|unencumbered|fuck|software[^0-9a-z]+(?:is[^0-9a-z]+provided|developed)|altered[^0-9a-z]+source"
          r"|anyone[^0-9a-z]+is|mit[^0-9a-z]+no|outside[^0-9a-z]+its[^0-9a-z]+scope")

@@ -18,13 +18,16 @@ from playloom.llm.batches import with_computed
 from playloom.llm.names import find_names, name_groups
 
 KINDS = {
-    "email": r"[A-Za-z0-9][\w.%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
+    # The part before the @ has at most 64 characters, so a long word without one is passed in a time in proportion.
+    "email": r"[A-Za-z0-9][\w.%+-]{0,63}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
     "card": r"(?<![\w.])\d(?:[ -]?\d){12,18}(?![\w])",
     "phone": r"(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}|\(\d{3}\) ?\d{3}-\d{4}|(?<![\w.-])\d{3}[-.]\d{3}[-.]\d{4})(?!\d)",
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)",
 }
 _ANY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in KINDS.items()))
+# Country calling codes have one, two or three digits, told apart by the first ones.
+_COUNTRY = re.compile(r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}|\d)")
 _ROUNDS = 8
 # First letter and length of the alphabets within which names are mapped.
 _ALPHABETS = [(ord("A"), 26), (ord("a"), 26), (ord("А"), 32), (ord("а"), 32)]
@@ -85,7 +88,7 @@ class Surrogates:
             body, dot, top = text.rpartition(".")
             return self._characters(kind + top, body) + dot + top
         if kind == "phone" and text[0] == "+":
-            country = re.match(r"\+\d{1,3}(?=\D)|\+\d", text)[0]
+            country = _COUNTRY.match(text)[0]
             return country + self._characters(kind + country, text[len(country):])
         if kind == "card":
             body, last = text[:-1], int(text[-1])

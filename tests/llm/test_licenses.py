@@ -33,6 +33,7 @@ WORDINGS = [
     ("This is free and unencumbered software released into the public domain.", "unlicense"),
     ("Creative Commons Attribution-NonCommercial-ShareAlike 4.0", "cc-by-nc-sa"), ("Creative Commons Attribution 4.0 International", "cc-by"),
     ("https://creativecommons.org/licenses/by-nc-nd/4.0/", "cc-by-nc-nd"),
+    ("Covered by MPLv2.", "mpl-2"), ("MPL2", "mpl-2"),
     ("Apache 2.0.48 runs on FreeBSD and was developed at MIT", ""),
 ]
 
@@ -59,3 +60,21 @@ def test_keywords_stand_in_their_patterns():
     for rule in licenses.rules():
         re.compile(rule["pattern"])
         assert rule["keyword"].split()[0] in rule["pattern"]
+
+
+def test_the_gate_hides_no_wording_of_a_name():
+    # Each pattern of a name with its choices written out: alone in a text, it has to pass the gate.
+    def wordings(pattern):
+        while (inner := re.search(r"\(\?<?[!:=]([^()]*)\)(\?)?", pattern)):
+            around = pattern[:inner.start()], pattern[inner.end():]
+            if inner[0][2] != ":":  # what stands around the name
+                pattern = "".join(around)
+                continue
+            return [w for choice in (*inner[1].split("|"), *([""] if inner[2] else [])) for w in wordings(choice.join(around))]
+        if (choice := re.search(r"\[(\w+)\](\?)?|(.)\?", pattern)):
+            return [w for c in (*(choice[1] or choice[3]), *([""] if choice[2] or choice[3] else [])) for w in wordings(pattern[:choice.start()] + c + pattern[choice.end():])]
+        return [pattern]
+
+    names = [rule["pattern"] for rule in licenses.rules() if rule["score"] == licenses.NAME_SCORE and "\\" not in rule["pattern"]]
+    hidden = [w for name in names for w in wordings(name) if not re.search(licenses._GATE, f" {w} ")]
+    assert len(names) > 30 and hidden == []
