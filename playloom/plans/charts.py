@@ -35,17 +35,21 @@ def weekly_artist_chart(history: DataFrame, length: int = CHART_LENGTH) -> DataF
                         F.count(F.lit(1)).over(so_far).alias("weeks_on_chart"))
 
 
+def known_lengths(track_lengths: DataFrame) -> DataFrame:
+    """(song_url, duration_ms): each track's latest length above zero."""
+    return (track_lengths.where("duration_ms > 0 AND song_url IS NOT NULL").groupBy("song_url")
+            .agg(F.max(F.struct("updated_at", "length_id", "duration_ms"))["duration_ms"].alias("duration_ms")))
+
+
 def listening_time_by_month(history: DataFrame, track_lengths: DataFrame) -> DataFrame:
     """Per listener and month: plays, plays of tracks with a known length, and the sum of these lengths.
 
     A track's latest length above zero counts. Every play is in ``plays``, whatever is known of its track.
     """
-    lengths = (track_lengths.where("duration_ms > 0 AND song_url IS NOT NULL").groupBy("song_url")
-               .agg(F.max(F.struct("updated_at", "length_id", "duration_ms"))["duration_ms"].alias("duration_ms")))
     per_track = (history.groupBy("user_name", F.trunc(F.to_date("dt_listen"), "month").alias("month"), "song_url")
                  .agg(F.count(F.lit(1)).alias("plays")))
     timed = F.when(F.col("duration_ms").isNotNull(), F.col("plays")).otherwise(0)
-    return (per_track.join(lengths, "song_url", "left").groupBy("user_name", "month")
+    return (per_track.join(known_lengths(track_lengths), "song_url", "left").groupBy("user_name", "month")
             .agg(F.sum("plays").alias("plays"), F.sum(timed).alias("timed_plays"),
                  F.coalesce(F.sum(F.col("plays") * F.col("duration_ms")), F.lit(0)).cast("bigint").alias("listened_ms")))
 

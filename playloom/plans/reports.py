@@ -156,19 +156,23 @@ def enriched_plays(history: DataFrame, dim: DataFrame, broadcast_rows: int = DEF
         "dim_key", "artist_url", "tags", "dt_published")
 
 
+def tags_of_artists(dim: DataFrame) -> DataFrame:
+    """(artist_name, tag): the distinct normalised tags of each artist's current dimension row."""
+    return (current_dim_per_name(dim)
+            .select("artist_name", F.explode(F.array_distinct(
+                F.transform("tags", lambda t: F.lower(F.trim(t))))).alias("tag"))
+            .where(F.col("tag").isNotNull()))
+
+
 def tag_plays_by_year(history: DataFrame, dim: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Plays and listeners per normalised tag and year.
 
     History is first reduced to (artist, year, listener) counts, so the join with
     the tags sees one row per listener and artist-year instead of one per play.
     """
-    tags = (current_dim_per_name(dim)
-            .select("artist_name", F.explode(F.array_distinct(
-                F.transform("tags", lambda t: F.lower(F.trim(t))))).alias("tag"))
-            .where(F.col("tag").isNotNull()))
     per_user = (history.groupBy("artist_name", F.year("dt_listen").alias("year"), "user_name")
                 .agg(F.count(F.lit(1)).alias("plays")))
-    return (per_user.join(broadcast_if_small(tags, broadcast_rows), "artist_name")
+    return (per_user.join(broadcast_if_small(tags_of_artists(dim), broadcast_rows), "artist_name")
             .groupBy("tag", "year")
             .agg(F.sum("plays").alias("plays"), F.countDistinct("user_name").alias("listeners")))
 

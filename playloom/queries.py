@@ -17,7 +17,7 @@ from playloom.plans import audits, documents as D, loads as L, reports as R
 from playloom.plans import catalog as C
 from playloom.plans import jobs as J
 from playloom.plans import similar as G
-from playloom.plans import artist_versions, charts, fetching, habits, recommend, shared_listeners
+from playloom.plans import artist_versions, charts, fetching, habits, recap, recommend, reconciliation, shared_listeners
 from playloom.streaming import daytime as daytime_stream
 from playloom.streaming import plays as play_stream
 from playloom.sources import documents
@@ -408,5 +408,17 @@ def weekly_artist_chart(spark, base):
     return charts.weekly_artist_chart(_t(spark, base, "listen_history"))
 
 
+def song_skip_rates(spark, base):
+    return recap.song_skip_rates(_t(spark, base, "listen_history"), _t(spark, base, "track_lengths"))
+
+
+def listener_year_recap(spark, base):
+    return recap.listener_year_recap(_t(spark, base, "listen_history"), _t(spark, base, "artist_dim"), _t(spark, base, "track_lengths"))
+
+
+def history_reconciliation(spark, base):
+    return reconciliation.history_reconciliation(_t(spark, base, "track_pages"), _t(spark, base, "listen_history"))
+
+
 def listening_time_by_month(spark, base):
     return charts.listening_time_by_month(_t(spark, base, "listen_history"), _t(spark, base, "track_lengths"))

@@ -3,7 +3,7 @@
 import pytest
 
 import playloom.queries as Q
-from playloom.plans import artist_versions, artists as AR, audits, charts, documents as D, fetching, habits, jobs as J, loads as L, reports as R, shared_listeners, similar
+from playloom.plans import artist_versions, artists as AR, audits, charts, documents as D, fetching, habits, jobs as J, loads as L, recap, reconciliation, reports as R, shared_listeners, similar
 from tests.compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
 from tests.conftest import data_root
 
@@ -64,6 +64,9 @@ CASES = {
     "artist_attribute_history": (Q.artist_attribute_history, artist_versions.ARTIST_ATTRIBUTE_HISTORY_SQL),
     "artist_identities": (Q.artist_identities, artist_versions.ARTIST_IDENTITIES_SQL),
     "artists_with_shared_listeners": (Q.artists_with_shared_listeners, shared_listeners.SHARED_LISTENERS_SQL),
+    "song_skip_rates": (Q.song_skip_rates, recap.SONG_SKIP_RATES_SQL),
+    "listener_year_recap": (Q.listener_year_recap, recap.LISTENER_YEAR_RECAP_SQL),
+    "history_reconciliation": (Q.history_reconciliation, reconciliation.HISTORY_RECONCILIATION_SQL),
     "artist_fields": (Q.artist_fields, AR.ARTIST_FIELDS_SQL),
     "latest_staged_artists": (Q.latest_staged_artists, AR.LATEST_STAGED_ARTISTS_SQL),
     "unsaved_artists": (Q.unsaved_artists, AR.UNSAVED_ARTISTS_SQL),
