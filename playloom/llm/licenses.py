@@ -116,9 +116,10 @@ def find_licenses(docs: DataFrame, text_col: str = "text") -> DataFrame:
     text = F.coalesce(F.col(text_col), F.lit(""))
     line = F.concat(F.lit(" "), F.regexp_replace(F.translate(text, _CAPITALS, _SMALL), f"[{_BETWEEN}]+", " "), F.lit(" "))
     line = F.regexp_replace(line, "^ +", " ")
+    words = "_" * (1 + max(map(len, docs.columns)))  # a name that no column has
     gated = docs.withColumns({"n_words": F.regexp_count(text, F.lit(f"[^{_BETWEEN}]+")).cast("bigint"),
-                              "_line": F.when(text.rlike(_GATE), line)})
-    line = F.col("_line")
+                              words: F.when(text.rlike(_GATE), line)})
+    line = F.col(words)
 
     def word_at(start):
         before = F.substring(line, F.lit(1), start)
@@ -145,4 +146,4 @@ def find_licenses(docs: DataFrame, text_col: str = "text") -> DataFrame:
     found = gated.withColumns({"phrases": F.when(line.isNotNull(), F.array_sort(F.concat(*phrases))), "licenses": F.when(line.isNotNull(), hits)})
     kept = F.array_sort(F.filter("licenses", lambda a: ~F.exists("licenses", lambda b: hidden(a, b))))
     return (found.withColumns({"phrases": F.coalesce("phrases", F.array().cast(none["phrases"])),
-                               "licenses": F.coalesce(kept, F.array().cast(none["licenses"]))}).drop("_line"))
+                               "licenses": F.coalesce(kept, F.array().cast(none["licenses"]))}).drop(words))

@@ -65,7 +65,10 @@ def assign_shards(docs: DataFrame, shards: int, key_cols: list[str], virtual_nod
     spark = docs.sparkSession
     points = _points(spark, shards, virtual_nodes)
     places, owners = [p for p, _ in points], [s for _, s in points]
-    at = F.pmod(F.xxhash64(*key_cols), F.lit(_RING))
+    # The given columns travel in one struct, so that none can clash with the columns made here.
+    kept = [c for c in docs.columns if c.lower() not in ("shard", "slot")]
+    keys = [F.col("row")[c] for c in key_cols]
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in kept)).alias("row"), F.pmod(F.xxhash64(*key_cols), F.lit(_RING)).alias("_at"))
     # The ring is cut into equal cells, so that a cell's number leads to the few points in it.
     cells = 4096
     width = _RING // cells
@@ -74,15 +77,14 @@ def assign_shards(docs: DataFrame, shards: int, key_cols: list[str], virtual_nod
     after = F.get(starts, (F.col("_at") / width).cast("int"))
     most = max(bisect.bisect_left(places, (c + 1) * width) - bisect.bisect_left(places, c * width) for c in range(cells))
     passed = sum((F.coalesce(F.get(table, F.col("_arc") + i) < F.col("_at"), F.lit(False)).cast("int") for i in range(most)), F.lit(0))
-    placed = (docs.drop("shard", "slot").withColumn("_at", at).withColumn("_arc", after)
+    placed = (rows.withColumn("_arc", after)
               .withColumn("_arc", F.pmod(F.col("_arc") + passed, F.lit(len(places)))))
 
     counts = {r["_arc"]: r["count"] for r in placed.groupBy("_arc").count().collect()}
     parts = F.from_json(F.lit(json.dumps(plan_arcs(counts, owners, shards))),
                         "array<struct<arc:int,first:bigint,after:bigint,shard:int,slot:bigint>>")
     parts = spark.range(1).select(F.inline(parts))
-    ranked = placed.withColumn("_rank", F.row_number().over(Window.partitionBy("_arc").orderBy("_at", *key_cols)) - 1)
+    ranked = placed.withColumn("_rank", F.row_number().over(Window.partitionBy("_arc").orderBy("_at", *keys)) - 1)
     # One row for each virtual node and a few more, whatever the number of documents.
     return (ranked.join(F.broadcast(parts), (F.col("_arc") == F.col("arc")) & (F.col("_rank") >= F.col("first")) & (F.col("_rank") < F.col("after")))
-            .withColumn("slot", F.col("slot") + F.col("_rank") - F.col("first"))
-            .drop("_at", "_arc", "_rank", "arc", "first", "after"))
+            .select(*(F.col("row")[c].alias(c) for c in kept), "shard", (F.col("slot") + F.col("_rank") - F.col("first")).alias("slot")))
