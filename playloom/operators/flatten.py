@@ -63,17 +63,6 @@ def flatten(df: DataFrame, column: str, keep: list[str] | None = None) -> DataFr
     return df.select(*(keep or []), *_leaves(F.col(column), dtype, ""))
 
 
-def lists_as_text(df: DataFrame) -> DataFrame:
-    """Array and map columns as JSON text, since CSV holds only flat values."""
-    cols = []
-    for field in df.schema.fields:
-        c = F.col(f"`{field.name}`")
-        if isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
-            c = F.to_json(c)
-        cols.append(c.alias(field.name))
-    return df.select(*cols)
-
-
 def map_to_staging(flat: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Dotted record columns to the nine staging columns; absent columns or values become ''."""
     present = set(flat.columns)
