@@ -8,6 +8,7 @@ shuffle proportional to the batch, not to the history.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -18,6 +19,17 @@ from playloom.schemas import ARTIST_DIM_COLUMNS
 PLAY_MATCH_KEYS = ["user_name", "listen_date", "surrogate_key"]
 
 
+def _on_days(days: Sequence[dt.date]) -> str:
+    """Condition for ``listen_date`` to be one of the sorted ``days``; days in a row make one range."""
+    ranges: list[list[dt.date]] = []
+    for day in days:
+        if ranges and day - ranges[-1][1] == dt.timedelta(days=1):
+            ranges[-1][1] = day
+        else:
+            ranges.append([day, day])
+    return " OR ".join(f"listen_date BETWEEN DATE'{first}' AND DATE'{last}'" for first, last in ranges) or "false"
+
+
 def unsaved_plays(batch: DataFrame, history: DataFrame,
                   keys: Sequence[str] = PLAY_MATCH_KEYS) -> DataFrame:
     """Batch rows with no history row of equal listener, day and key.
@@ -26,7 +38,7 @@ def unsaved_plays(batch: DataFrame, history: DataFrame,
     for its days, so it should be cheap to read.
     """
     days = sorted(row[0] for row in batch.select("listen_date").distinct().collect() if row[0])
-    saved = history.where(F.col("listen_date").isin(days) & F.col("surrogate_key").isNotNull()).select(*keys)
+    saved = history.where(_on_days(days)).where(F.col("surrogate_key").isNotNull()).select(*keys)
     return batch.join(saved, list(keys), "left_anti") if days else batch
 
 

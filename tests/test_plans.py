@@ -3,6 +3,7 @@
 import datetime as dt
 import inspect
 import json
+import re
 
 import pytest
 
@@ -45,7 +46,9 @@ def test_load_parses_once_and_opens_only_days_that_occur(spark, scratch_dir):
     delta, dropped = L.load_plan(spark.createDataFrame([row], TRACK_PAGES), J.read_history(spark, f"{scratch_dir}/history"), dt.datetime(2025, 1, 1))
     plan = plan_of(delta)
     assert delta.count() == 3 and not dropped
-    assert "from_json" not in plan and "listen_date#" in plan and "PartitionFilters: [listen_date" in plan and " IN (1970-01-01,2024-12-30,2024-12-31)" in plan
+    assert "from_json" not in plan
+    # The stray day is a range of its own; long filters are cut off in the plan's text.
+    assert re.search(r"PartitionFilters: \[\S+ >= 1970-01-01\) AND \(listen_date#\d+ <= 1970-01-01\)\) OR \(\(listen_date#\d+ >= 2024", plan), plan
 
 
 def test_report_reads_only_needed_columns(spark):
