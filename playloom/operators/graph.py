@@ -1,6 +1,6 @@
-"""Graph algorithms on edge DataFrames: connected components and PageRank.
+"""Graph algorithms on edge DataFrames: connected components, PageRank and the spreading of labels.
 
-Both iterate joins and aggregations on the edge list; the Spark driver only loops
+All iterate joins and aggregations on the edge list; the Spark driver only loops
 over iterations and reads one number per iteration. Each iteration reads the
 previous state twice (to send messages and to compare), so the state is
 written as a reliable checkpoint in the session's checkpoint folder after
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playloom.operators.joins import DEFAULT_BROADCAST_ROWS
-from playloom.session import checkpoint_root
+from playloom.session import checkpoint_root, scratch_path
 
 
 def _cut(df: DataFrame) -> DataFrame:
@@ -127,3 +127,34 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9,
         if change < tolerance:
             return ranks.select("id", "score")
     raise RuntimeError(f"scores have not settled after {max_iterations} iterations")
+
+
+def spread_labels(edges: DataFrame, labels: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+    """Undirected ``edges(src, dst)``, ``labels(id, label)`` → ``(id, label, round, neighbours)`` for vertices that had no label.
+
+    In each round, every vertex still without labels whose neighbours have some gets the label that most of these
+    neighbours have, or all of them that tie; ``neighbours`` says how many that is. Repeated edges and labels count once.
+    Labels move one link per round, so a vertex only hears from those reached in the round before, and only these and
+    those of one round earlier have to be told from new ones. Raises ``RuntimeError`` rather than return unfinished labels.
+    """
+    labels = _cut(labels.select("id", "label").distinct())
+    labelled = labels.select("id").distinct()
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).where("src != dst").distinct()
+    edges = _cut(both.join(labelled.withColumnRenamed("id", "dst"), "dst", "left_anti").select("src", "dst"))
+    path = scratch_path(edges.sparkSession, "labels")
+    schema = edges.select(F.col("dst").alias("id")).join(labels, "id").select(
+        "id", "label", F.lit(0).cast("bigint").alias("neighbours"), F.lit(0).alias("round")).schema
+    latest, known = labels, None
+    for number in range(1, max_rounds + 1):
+        votes = (edges.join(latest.select(F.col("id").alias("src"), "label"), "src")
+                 .groupBy(F.col("dst").alias("id"), "label").agg(F.count(F.lit(1)).alias("neighbours")))
+        if known is not None:
+            votes = votes.join(known, "id", "left_anti")
+        most = votes.groupBy("id").agg(F.max("neighbours").alias("neighbours"))
+        votes.join(most, ["id", "neighbours"]).select("id", "label", "neighbours").write.parquet(f"{path}/round={number}")
+        found = edges.sparkSession.read.schema(schema).parquet(path)
+        new = found.where(F.col("round") == number)
+        if new.isEmpty():
+            return found.select("id", "label", "round", "neighbours")
+        latest, known = new, found.where(F.col("round") >= number - 1).select("id").distinct()
+    raise RuntimeError(f"labels still spread after {max_rounds} rounds")

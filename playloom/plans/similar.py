@@ -1,4 +1,4 @@
-"""The similar-artists graph from the artist lookups: components and importance."""
+"""The similar-artists graph from the artist lookups: components, importance, and tags for artists without any."""
 
 from __future__ import annotations
 
@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playloom.operators import artists as A
-from playloom.operators.graph import connected_components, pagerank
+from playloom.operators.graph import connected_components, pagerank, spread_labels
+from playloom.sources.tables import written
 
 
 def _valid(c):
@@ -40,6 +41,18 @@ def similar_artist_rank(pages: DataFrame) -> DataFrame:
     return pagerank(edges).select(F.col("id").alias("artist_name"), "score")
 
 
+def inferred_artist_tags(pages: DataFrame) -> DataFrame:
+    """Tags for artists without own ones, from the artists most like them: in rounds, the tag that most tagged neighbours have."""
+    used = A.with_document(A.latest_lookup(pages)).where(F.col("outcome") == "ok")
+    artist = F.col("doc.artist")
+    known = written(used.select(artist["name"].alias("id"), A.tag_names(artist["tags"]).alias("tags"),
+                                A.similar_names(artist["similar"]).alias("similar")).where(_valid(F.col("id"))), "artists")
+    tags = known.select("id", F.explode("tags").alias("label")).select("id", F.trim(F.lower("label")).alias("label"))
+    links = known.select(F.col("id").alias("src"), F.explode("similar").alias("dst"))
+    spread = spread_labels(links.where(_valid(F.col("dst"))), tags.where(_valid(F.col("label"))))
+    return spread.select(F.col("id").alias("artist_name"), F.col("label").alias("tag"), "round", "neighbours")
+
+
 # DuckDB restatement over a view named artist_pages: reachability by a recursive union,
 # which is quadratic in a component's size and meant only for checking small graphs.
 SIMILAR_ARTIST_COMPONENTS_SQL = """

@@ -17,7 +17,7 @@ from playloom.plans import audits, documents as D, loads as L, reports as R
 from playloom.plans import catalog as C
 from playloom.plans import jobs as J
 from playloom.plans import similar as G
-from playloom.plans import artist_versions, charts, fetching, habits, recap, recommend, reconciliation, shared_listeners
+from playloom.plans import artist_versions, charts, erasure, fetching, habits, recap, recommend, reconciliation, shared_listeners
 from playloom.streaming import daytime as daytime_stream
 from playloom.streaming import plays as play_stream
 from playloom.sources import documents
@@ -359,6 +359,11 @@ def fetched_daily_run(spark, base):
                                 plays, artists, scratch_path(spark, "fetched-day")).requests
 
 
+def listener_erasure(spark, base):
+    tables = {t: _t(spark, base, t) for t in erasure.LISTENER_TABLES}
+    return erasure.erase_listeners(tables, erasure.first_registered(tables["listeners"]), scratch_path(spark, "erasure")).report
+
+
 def artist_attribute_history(spark, base):
     return artist_versions.artist_attribute_history(_t(spark, base, "artist_dim"), _t(spark, base, "artist_pages"))
 
@@ -382,6 +387,10 @@ def similar_artist_rank(spark, base):
     return G.similar_artist_rank(_t(spark, base, "artist_pages"))
 
 
+def inferred_artist_tags(spark, base):
+    return G.inferred_artist_tags(_t(spark, base, "artist_pages"))
+
+
 def artists_with_shared_listeners(spark, base):
     return shared_listeners.artists_with_shared_listeners(_t(spark, base, "listen_history"))
 

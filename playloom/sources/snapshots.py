@@ -43,9 +43,9 @@ def marker_of(path: str) -> str:
     return f"{root}/{MARKERS}/{name}"
 
 
-def publish(df: DataFrame, root: str, validate: Callable[[DataFrame], None] | None = None,
-            partition_by: Sequence[str] = (), prefix: str = "", spread_by: Sequence[str] = ()) -> str:
-    """Write ``df`` as a new snapshot, validate it, then make it current. Returns its path.
+def stage(df: DataFrame, root: str, validate: Callable[[DataFrame], None] | None = None,
+          partition_by: Sequence[str] = (), prefix: str = "", spread_by: Sequence[str] = ()) -> str:
+    """Write ``df`` as a new snapshot and validate it, without making it current. Returns its path.
 
     ``prefix`` leads the snapshot name, so e.g. a stream's batch number orders snapshots.
     ``spread_by`` names further columns by which a large partition is split over several tasks.
@@ -58,6 +58,13 @@ def publish(df: DataFrame, root: str, validate: Callable[[DataFrame], None] | No
         writer = df.repartitionByRange(*partition_by, *spread_by).write.mode("errorifexists").partitionBy(*partition_by)
     writer.parquet(path)
     if validate is not None:
-        validate(spark.read.parquet(path))
-    fs.touch(spark, f"{root}/{MARKERS}/{name}")
+        validate(spark.read.schema(df.schema).parquet(path))
+    return path
+
+
+def publish(df: DataFrame, root: str, validate: Callable[[DataFrame], None] | None = None,
+            partition_by: Sequence[str] = (), prefix: str = "", spread_by: Sequence[str] = ()) -> str:
+    """Write ``df`` as a new snapshot, validate it, then make it current; parameters as for ``stage``. Returns its path."""
+    path = stage(df, root, validate, partition_by, prefix, spread_by)
+    fs.touch(df.sparkSession, marker_of(path))
     return path

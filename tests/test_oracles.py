@@ -3,7 +3,7 @@
 import pytest
 
 import playloom.queries as Q
-from playloom.plans import artist_versions, artists as AR, audits, charts, documents as D, fetching, habits, jobs as J, loads as L, recap, reconciliation, reports as R, shared_listeners, similar
+from playloom.plans import artist_versions, artists as AR, audits, charts, documents as D, erasure, fetching, habits, jobs as J, loads as L, recap, reconciliation, reports as R, shared_listeners, similar
 from tests.compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
 from tests.conftest import data_root
 
@@ -58,6 +58,7 @@ CASES = {
     "play_backfill": (Q.play_backfill, L.PLAY_BACKFILL_SQL),
     "paged_play_load": (Q.paged_play_load, L.PAGED_PLAY_LOAD_SQL),
     "fetched_daily_run": (Q.fetched_daily_run, fetching.FETCHED_DAY_SQL),
+    "listener_erasure": (Q.listener_erasure, erasure.LISTENER_ERASURE_SQL),
     "history_repair": (Q.history_repair, L.HISTORY_REPAIR_SQL),
     "document_archive_rebuild": (Q.document_archive_rebuild, L.DOCUMENT_ARCHIVE_SQL),
     "flattened_play_export": (Q.flattened_play_export, D.FLATTENED_EXPORT_SQL),
