@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playloom.llm.license_signatures import BODIES, IDENTIFIERS, NAMES, TEXTS, VERSION
-from playloom.llm.spans import match_spans
+from playloom.llm.spans import match_spans, running
 
 # Characters between words: ASCII other than letters and digits.
 _BETWEEN = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
@@ -104,6 +104,31 @@ def _whole_words(pattern: Column | str) -> Column:
     return F.concat(F.lit("(?<= )(?:"), F.lit(pattern) if isinstance(pattern, str) else pattern, F.lit(")(?= )"))
 
 
+def _without_contained(hits: Column, out: str) -> Column:
+    """The detections in order, without those inside another of better priority or inside a longer one of the same.
+
+    Taken by start, longer ones first, whatever contains a detection comes before it. So it is enough to
+    remember, for each priority, the one that reaches furthest.
+    """
+    in_turn = F.array_sort(F.transform(hits, lambda h: F.struct(h["start"].alias("start"), (-h["end"]).alias("back"), h["priority"].alias("priority"),
+                                                                h["label"].alias("label"), h["score"].alias("score"))))
+    priorities = sorted({r["priority"] for r in rules()})
+    furthest = F.array(*(F.struct(F.lit(p).alias("priority"), F.lit(0).alias("start"), F.lit(-1).alias("end")) for p in priorities))
+
+    def step(state, hit):
+        end = -hit["back"]
+        longer = lambda f: f["end"] - f["start"] > end - hit["start"]
+        hidden = F.exists(state, lambda f: (f["end"] >= end) & (
+            (f["priority"] < hit["priority"]) | ((f["priority"] == hit["priority"]) & longer(f))))
+        this = F.struct(hit["priority"].alias("priority"), hit["start"].alias("start"), end.alias("end"))
+        after = F.transform(state, lambda f: F.when((f["priority"] == hit["priority"]) & (end > f["end"]), this).otherwise(f))
+        kept = F.array(F.struct(hit["start"].alias("start"), end.alias("end"), hit["priority"].alias("priority"),
+                                hit["label"].alias("label"), hit["score"].alias("score")))
+        return after, F.when(hidden, F.array().cast(out)).otherwise(kept)
+
+    return F.array_sort(running(in_turn, furthest, step, out))
+
+
 def find_licenses(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with ``n_words BIGINT``, ``phrases`` and ``licenses``.
 
@@ -121,13 +146,10 @@ def find_licenses(docs: DataFrame, text_col: str = "text") -> DataFrame:
                               words: F.when(text.rlike(_GATE), line)})
     line = F.col(words)
 
-    def word_at(start):
-        before = F.substring(line, F.lit(1), start)
-        return (F.length(before) - F.length(F.replace(before, F.lit(" "), F.lit(""))) - 1).cast("bigint")
-
     def places(phrase, label):
-        return F.transform(match_spans(line, _whole_words(phrase)),
-                           lambda s: F.struct(word_at(s["start"]).alias("word"), F.lit(label).alias("label")))
+        # Measured in spaces, a match starts at its first word's number plus one, for the space before the first word.
+        found = match_spans(line, _whole_words(phrase), measure=lambda t: F.length(t) - F.length(F.replace(t, F.lit(" "), F.lit(""))))
+        return F.transform(found, lambda s: F.struct((s["start"] - 1).cast("bigint").alias("word"), F.lit(label).alias("label")))
 
     phrases = [places(*x) for x in PHRASES.items()]
     table = F.from_json(F.lit(json.dumps(rules())), "array<struct<priority:int,label:string,keyword:string,pattern:string,score:double>>")
@@ -136,14 +158,8 @@ def find_licenses(docs: DataFrame, text_col: str = "text") -> DataFrame:
         lambda r: F.transform(match_spans(line, _whole_words(r["pattern"])), lambda s: F.struct(
             s["start"].alias("start"), s["end"].alias("end"), r["priority"].alias("priority"), r["label"].alias("label"), r["score"].alias("score")))))
 
-    def hidden(a, b):
-        inside = (b["start"] <= a["start"]) & (b["end"] >= a["end"])
-        longer = b["end"] - b["start"] > a["end"] - a["start"]
-        return inside & ((b["priority"] < a["priority"]) | ((b["priority"] == a["priority"]) & longer))
-
     none = {"phrases": "array<struct<word:bigint,label:string>>",
             "licenses": "array<struct<start:int,end:int,priority:int,label:string,score:double>>"}
     found = gated.withColumns({"phrases": F.when(line.isNotNull(), F.array_sort(F.concat(*phrases))), "licenses": F.when(line.isNotNull(), hits)})
-    kept = F.array_sort(F.filter("licenses", lambda a: ~F.exists("licenses", lambda b: hidden(a, b))))
     return (found.withColumns({"phrases": F.coalesce("phrases", F.array().cast(none["phrases"])),
-                               "licenses": F.coalesce(kept, F.array().cast(none["licenses"]))}).drop(words))
+                               "licenses": F.coalesce(_without_contained(F.col("licenses"), none["licenses"]), F.array().cast(none["licenses"]))}).drop(words))

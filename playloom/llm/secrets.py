@@ -76,9 +76,11 @@ def _known_forms(text: Column) -> dict[str, Column]:
 def sample_strings(docs: DataFrame, text_col: str = "text", max_documents: int = MAX_SAMPLE_DOCUMENTS) -> DataFrame:
     """Labelled samples (text, is_random) from documents that hold credentials of known form: their values
     as random strings, the other words as ordinary ones."""
-    text = F.col("text")
-    some = (docs.select(F.col(text_col).alias("text")).where(text.rlike(rf"{_ASSIGN}|AKIA[A-Z0-9]{{12,}}|[0-9a-f]{{32,}}"))
-            .distinct().orderBy(F.xxhash64("text")).limit(max_documents))
+    texts = docs.select(F.col(text_col).alias("text")).withColumn("hash", F.xxhash64("text"))
+    known = F.col("text").rlike(rf"{_ASSIGN}|AKIA[A-Z0-9]{{12,}}|[0-9a-f]{{32,}}")
+    # Only hashes are sorted; at most max_documents of them are broadcast, and only their texts are read again, one of each.
+    chosen = texts.where(known).select("hash").distinct().orderBy("hash").limit(max_documents)
+    some = texts.join(F.broadcast(chosen), "hash", "left_semi").groupBy("hash").agg(F.first("text").alias("text"))
     values = F.concat(F.filter(F.regexp_extract_all("text", F.lit(_ASSIGN), F.lit(2)), lambda v: F.length(v) >= 8),
                       F.regexp_extract_all("text", F.lit("AKIA[A-Z0-9]{12,}"), F.lit(0)),
                       F.regexp_extract_all("text", F.lit("[0-9a-f]{32,}"), F.lit(0)))

@@ -1,4 +1,8 @@
-"""Places of regular-expression matches, as column expressions."""
+"""Places of regular-expression matches, as column expressions.
+
+A running total over an array copies what it has gathered at each step, so long arrays are handled in chunks: a
+text with very many matches then takes time nearly in proportion to them.
+"""
 
 from __future__ import annotations
 
@@ -7,40 +11,83 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Elements gathered before they are added to the rest.
+CHUNK = 256
+
+
+def chunks(items: Column) -> Column:
+    """The array cut into arrays of ``CHUNK`` elements; none for an empty array."""
+    starts = F.filter(F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(CHUNK)), lambda i: i <= F.size(items))
+    return F.transform(starts, lambda i: F.slice(items, i, F.lit(CHUNK)))
+
+
+def running(items: Column, zero: Column, step: Callable[[Column, Column], tuple[Column, Column]], out: str) -> Column:
+    """An array of type ``out``: walks over ``items`` with a state that begins as ``zero``.
+
+    ``step(state, item)`` gives the next state and an array of results for the item.
+    """
+    none = F.array().cast(out)
+
+    def pack(state, found):
+        return F.struct(state.alias("state"), found.alias("found"))
+
+    def add(s, item):
+        state, found = step(s["state"], item)
+        return pack(state, F.concat(s["found"], found))
 
-def match_spans(text: Column, pattern: Column | str, keep: Callable[[Column], Column] | None = None) -> Column:
+    def add_chunk(s, chunk):
+        return F.aggregate(chunk, pack(s["state"], none), add, lambda r: pack(r["state"], F.concat(s["found"], r["found"])))
+
+    return F.aggregate(chunks(items), pack(zero, none), add_chunk, lambda s: s["found"])
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def match_spans(text: Column, pattern: Column | str, keep: Callable[[Column], Column] | None = None,
+                measure: Callable[[Column], Column] = F.length) -> Column:
     """``ARRAY<STRUCT<start INT, end INT>>`` of the leftmost non-overlapping matches, in characters, end exclusive.
 
     ``keep`` tells from a match's text whether it counts. The text between the matches and the matches themselves
-    alternate, so their lengths add up to the positions. Texts without a match skip all of that.
+    alternate, so their lengths add up to the positions; ``measure`` gives these lengths, if not in characters.
+    Texts without a match skip all of that.
     """
     pattern = F.lit(pattern) if isinstance(pattern, str) else pattern
-    none = F.array().cast("array<struct<start:int,end:int>>")
+    spans = "array<struct<start:int,end:int>>"
     parts = F.zip_with(F.regexp_extract_all(text, pattern, F.lit(0)), F.split(text, pattern, -1),
-                       lambda hit, gap: F.struct(hit.alias("hit"), F.length(gap).alias("gap")))
+                       lambda hit, gap: F.struct(hit.alias("hit"), measure(gap).alias("gap"), measure(hit).alias("size")))
 
-    def add(state, part):
-        start = state["at"] + part["gap"]
-        end = start + F.length(part["hit"])
+    def step(at, part):
+        start = at + part["gap"]
+        end = start + part["size"]
         span = F.array(F.struct(start.alias("start"), end.alias("end")))
-        found = F.concat(state["found"], span)
-        if keep is not None:
-            found = F.when(keep(part["hit"]), found).otherwise(state["found"])
-        return F.struct(end.alias("at"), found.alias("found"))
+        return end, span if keep is None else F.when(keep(part["hit"]), span).otherwise(F.array().cast(spans))
 
-    hits = F.filter(parts, lambda p: p["hit"].isNotNull())
-    found = F.aggregate(hits, F.struct(F.lit(0).alias("at"), none.alias("found")), add, lambda s: s["found"])
-    return F.when(F.regexp_like(text, pattern), found).otherwise(none)
+    found = bound(F.filter(parts, lambda p: p["hit"].isNotNull()), lambda hits: running(hits, F.lit(0), step, spans))
+    return F.when(F.regexp_like(text, pattern), found).otherwise(F.array().cast(spans))
 
 
 def without_spans(text: Column, spans: Column, mark: str) -> Column:
     """The text with each of the spans, sorted by start, replaced by ``mark``; overlapping ones by a single mark."""
-    def add(state, span):
-        fresh = span["start"] >= state["at"]
-        before = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"),
-                        F.when(fresh, F.concat(state["out"], before, F.lit(mark))).otherwise(state["out"]).alias("out"))
+    kept = "array<struct<start:int,end:int>>"
+
+    def step(at, span):
+        # The text between the spans so far and this one, unless they overlap.
+        gap = F.array(F.struct(at.alias("start"), span["start"].alias("end")))
+        return F.greatest(at, span["end"]), F.when(span["start"] >= at, gap).otherwise(F.array().cast(kept))
+
+    def part(whole, start, end):
+        return F.substring(whole, start + 1, end - start)
+
+    def joined(gaps):
+        # Each chunk takes its stretch of the text once and cuts it up from there.
+        first, last = F.element_at(gaps, 1)["start"], F.element_at(gaps, -1)["end"]
+        return bound(part(text, first, last), lambda stretch: F.array_join(F.transform(
+            gaps, lambda g: F.concat(part(stretch, g["start"] - first, g["end"] - first), F.lit(mark))), ""))
 
-    rest = lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text)))
+    gaps = running(spans, F.lit(0), step, kept)
+    rest = F.substring(text, F.array_max(F.transform(spans, lambda s: s["end"])) + 1, F.length(text))
     return F.when(F.size(spans) == 0, text).otherwise(
-        F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), add, rest))
+        F.concat(bound(gaps, lambda g: F.array_join(F.transform(chunks(g), joined), "")), rest))
