@@ -126,7 +126,7 @@ def _without_contained(hits: Column, out: str) -> Column:
                                 hit["label"].alias("label"), hit["score"].alias("score")))
         return after, F.when(hidden, F.array().cast(out)).otherwise(kept)
 
-    return F.array_sort(running(in_turn, furthest, step, out))
+    return F.when(F.size(hits) < 2, hits).otherwise(F.array_sort(running(in_turn, furthest, step, out)))
 
 
 def find_licenses(docs: DataFrame, text_col: str = "text") -> DataFrame:

@@ -15,10 +15,19 @@ from pyspark.sql import functions as F
 CHUNK = 256
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def chunks(items: Column) -> Column:
     """The array cut into arrays of ``CHUNK`` elements; none for an empty array."""
-    starts = F.filter(F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(CHUNK)), lambda i: i <= F.size(items))
-    return F.transform(starts, lambda i: F.slice(items, i, F.lit(CHUNK)))
+    def cut(all_items):
+        starts = F.sequence(F.lit(1), F.size(all_items), F.lit(CHUNK))
+        return F.when(F.size(all_items) <= CHUNK, F.filter(F.array(all_items), lambda x: F.size(x) > 0)).otherwise(
+            F.transform(starts, lambda i: F.slice(all_items, i, F.lit(CHUNK))))
+
+    return bound(items, cut)
 
 
 def running(items: Column, zero: Column, step: Callable[[Column, Column], tuple[Column, Column]], out: str) -> Column:
@@ -41,11 +50,6 @@ def running(items: Column, zero: Column, step: Callable[[Column, Column], tuple[
     return F.aggregate(chunks(items), pack(zero, none), add_chunk, lambda s: s["found"])
 
 
-def bound(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once, however often it is used."""
-    return F.element_at(F.transform(F.array(value), use), 1)
-
-
 def match_spans(text: Column, pattern: Column | str, keep: Callable[[Column], Column] | None = None,
                 measure: Callable[[Column], Column] = F.length) -> Column:
     """``ARRAY<STRUCT<start INT, end INT>>`` of the leftmost non-overlapping matches, in characters, end exclusive.
@@ -65,7 +69,7 @@ def match_spans(text: Column, pattern: Column | str, keep: Callable[[Column], Co
         span = F.array(F.struct(start.alias("start"), end.alias("end")))
         return end, span if keep is None else F.when(keep(part["hit"]), span).otherwise(F.array().cast(spans))
 
-    found = bound(F.filter(parts, lambda p: p["hit"].isNotNull()), lambda hits: running(hits, F.lit(0), step, spans))
+    found = running(F.filter(parts, lambda p: p["hit"].isNotNull()), F.lit(0), step, spans)
     return F.when(F.regexp_like(text, pattern), found).otherwise(F.array().cast(spans))
 
 
@@ -90,4 +94,4 @@ def without_spans(text: Column, spans: Column, mark: str) -> Column:
     gaps = running(spans, F.lit(0), step, kept)
     rest = F.substring(text, F.array_max(F.transform(spans, lambda s: s["end"])) + 1, F.length(text))
     return F.when(F.size(spans) == 0, text).otherwise(
-        F.concat(bound(gaps, lambda g: F.array_join(F.transform(chunks(g), joined), "")), rest))
+        F.concat(F.array_join(F.transform(chunks(gaps), joined), ""), rest))
