@@ -10,17 +10,17 @@ are read in a single pass without a shuffle; a benchmark larger than ``block_byt
 from __future__ import annotations
 
 import math
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playloom.llm.batches import with_computed
+from playloom.llm.batches import mixed, with_computed
 
 WINDOW_WORDS = 10
-# Benchmark text, in UTF-8 bytes, whose runs are sought in one pass and held by every task.
+# Benchmark text, in UTF-8 bytes, whose runs are sought in one pass and held by every Python process.
 BLOCK_BYTES = 16_000_000
 
 # Lower-case ASCII letters, digits and every byte of a non-ASCII character are parts of words.
@@ -35,67 +35,108 @@ def plain_words(text: str | None) -> list[bytes]:
     return text.encode("utf-8", "surrogatepass").translate(_WORD_BYTES).split() if text else []
 
 
-def windows(words: list[bytes], length: int = WINDOW_WORDS) -> list[bytes]:
-    """Every run of ``length`` words, or all words as one run if there are fewer."""
-    return [b" %s " % b" ".join(words[i:i + length]) for i in range(max(1, len(words) - length + 1))] if words else []
+class RunSearch:
+    """Finds every occurrence of many byte strings, jumping over text that can't hold any.
 
+    The strings are stretches ``[start, end)`` of ``buffer``. They stay there: what is kept for each is its place, in arrays.
+    """
 
-class RunSearch:
-    """Finds every occurrence of many byte strings, jumping over text that can't hold any."""
-
-    def __init__(self, runs: Iterable[bytes]):
-        runs = set(runs)
-        self._least = least = min(map(len, runs))
-        # Blocks long enough that a block of ordinary text is rarely part of a run.
-        self._block = block = max(1, min(least, math.ceil(math.log(2 * least * len(runs), 8))))
-        self._far = least - block + 1
-        self._jump: dict[bytes, int] = {}
-        self._ending: dict[bytes, list[bytes]] = defaultdict(list)
-        for run in runs:
-            for end in range(block, least + 1):
-                part = run[end - block:end]
-                self._jump[part] = min(self._jump.get(part, self._far), least - end)
-            self._ending[run[least - min(least, 2 * block):least]].append(run)
-        self._tail = min(least, 2 * block)
-
-    def find(self, text: bytes) -> Iterator[tuple[int, bytes]]:
-        """(start, run) of every occurrence, overlapping ones included."""
-        least, block, tail, far = self._least, self._block, self._tail, self._far
-        jump, ending = self._jump.get, self._ending.get
-        end, stop = least, len(text)
-        while end <= stop:
-            step = jump(text[end - block:end], far)
-            if step:
-                end += step
+    def __init__(self, buffer: bytes, starts: np.ndarray, ends: np.ndarray):
+        self._least = least = int((ends - starts).min())
+        self._block = block = min(8, least)
+        self._back = min(block, least - block)
+        # Eight places for each byte of text, so that few blocks share one by chance; sharing only shortens jumps.
+        self._bits = max(10, (8 * len(buffer)).bit_length())
+        grams = self._grams(buffer)
+        self._jump = np.full(1 << self._bits, min(255, least - block + 1), np.uint8)
+        for end in range(max(block, least - 254), least + 1):  # later, shorter jumps replace longer ones
+            self._jump[self._places(grams[starts + (end - block)])] = least - end
+        endings = self._endings(grams, starts + (least - block))
+        order = np.argsort(endings, kind="stable")
+        self._buffer, self._starts, self._ends, self._runs, self._keys = buffer, starts[order], ends[order], order, endings[order]
+
+    def _grams(self, text: bytes) -> np.ndarray:
+        """The block that begins at each byte, as a number."""
+        whole = np.ndarray(len(text) - self._block + 1, "<u8", text + bytes(8), strides=(1,))
+        return whole & np.uint64((1 << 8 * self._block) - 1)
+
+    def _places(self, grams: np.ndarray) -> np.ndarray:
+        return (grams * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self._bits)
+
+    def _endings(self, grams: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """A hash of the two blocks up to the end of those that begin ``at``."""
+        return mixed(grams[at] + mixed(grams[at - self._back]))
+
+    def find(self, text: bytes) -> Iterator[tuple[int, int, int]]:
+        """(start, end, number of the string) of every occurrence, overlapping ones included."""
+        if len(text) < self._least:
+            return
+        grams = self._grams(text)
+        jumps = self._jump[self._places(grams)].tobytes()
+        at, stop, ended = self._least - self._block, len(jumps), []
+        while at < stop:
+            step = jumps[at]
+            if not step:
+                ended.append(at)
+                step = 1
+            at += step
+        if not ended:
+            return
+        ended = np.array(ended)
+        keys = self._endings(grams, ended)
+        low, high = np.searchsorted(self._keys, keys), np.searchsorted(self._keys, keys, "right")
+        for i in np.flatnonzero(high > low):
+            start = int(ended[i]) + self._block - self._least
+            for k in range(low[i], high[i]):
+                run = self._buffer[self._starts[k]:self._ends[k]]
+                if text.startswith(run, start):
+                    yield start, start + len(run), int(self._runs[k])
+
+
+class BenchmarkSearch:
+    """The runs of benchmark items, prepared for search once in each Python process that holds this object."""
+
+    def __init__(self, items: list[tuple[str | None, str]], length: int):
+        self._items, self._length = items, length
+
+    @cached_property
+    def _searches(self) -> list[tuple[RunSearch, np.ndarray]]:
+        lines, starts, ends, owners, offset = [], [], [], [], 0
+        for number, (_, text) in enumerate(self._items):
+            line = b" %s " % b" ".join(plain_words(text))
+            spaces = _spaces(line)
+            if len(line) == 2:
                 continue
-            for run in ending(text[end - tail:end], ()):
-                if text.startswith(run, end - least):
-                    yield end - least, run
-            end += 1
-
-
-def _finder(items: list[tuple[str, str | None]], length: int):
-    """A function from a text and what earlier passes found to (n_words, hit ranges, item ids)."""
-    of_run: dict[bytes, set[str]] = defaultdict(set)
-    for item, text in items:
-        for run in windows(plain_words(text), length):
-            of_run[run].add(item)
-    groups = [[r for r in of_run if len(r) < _SHORT], [r for r in of_run if len(r) >= _SHORT]]
-    searches = [RunSearch(g) for g in groups if g]
-
-    def find(text, ranges, found):
+            last = min(self._length, len(spaces) - 1)
+            # Each different run of the item once.
+            runs = {line[a:b + 1]: (a, b + 1) for a, b in zip(spaces[:-last].tolist(), spaces[last:].tolist())}
+            places = np.array(list(runs.values()), np.int64) + offset
+            starts.append(places[:, 0])
+            ends.append(places[:, 1])
+            owners.append(np.full(len(places), number, np.int64))
+            lines.append(line)
+            offset += len(line)
+        if not lines:
+            return []
+        buffer, starts, ends, owners = b"".join(lines), *map(np.concatenate, (starts, ends, owners))
+        short = ends - starts < _SHORT
+        return [(RunSearch(buffer, starts[part], ends[part]), owners[part]) for part in (short, ~short) if part.any()]
+
+    def find(self, text: str | None, ranges, found):
+        """(n_words, hit ranges, item ids) of a text, added to what earlier passes found."""
         words = plain_words(text)
         line = b" %s " % b" ".join(words)
-        hits = [hit for search in searches for hit in search.find(line)]
+        hits = [(start, end, owners[run]) for search, owners in self._searches for start, end, run in search.find(line)]
         ranges, found = [(r["first"], r["after"]) for r in ranges or ()], set(found or ())
         if hits:
-            spaces = np.flatnonzero(np.frombuffer(line, np.uint8) == 32)
-            firsts = np.searchsorted(spaces, [start for start, _ in hits])
-            ranges += [(int(first), int(first) + run.count(b" ") - 1) for first, (_, run) in zip(firsts, hits)]
-            found.update(x for _, run in hits for x in of_run[run] if x is not None)
+            bounds = np.searchsorted(_spaces(line), [(start, end - 1) for start, end, _ in hits])
+            ranges += map(tuple, bounds.tolist())
+            found.update(item for item in {self._items[owner][0] for _, _, owner in hits} if item is not None)
         return len(words), [{"first": a, "after": b} for a, b in _merged(ranges)], sorted(found)
 
-    return find
+
+def _spaces(line: bytes) -> np.ndarray:
+    return np.flatnonzero(np.frombuffer(line, np.uint8) == 32)
 
 
 def _merged(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -128,13 +169,8 @@ def find_benchmark_runs(docs: DataFrame, benchmark: DataFrame, length: int = WIN
     found = docs.drop("n_words", *none).withColumns(none) if text_col not in none else docs
     for block in range(n_blocks):
         rows = [(r.id, r.text) for r in items.where(F.pmod(F.xxhash64("id", "text"), F.lit(n_blocks)) == block).collect()]
-        shared = docs.sparkSession.sparkContext.broadcast(rows)
-
-        def build(shared=shared):
-            find = _finder(shared.value, length)
-            return lambda text, ranges, ids: find(text, ranges, ids)
-
-        found = with_computed(found, [text_col, "hit_ranges", "hit_items"], fields, build)
+        shared = docs.sparkSession.sparkContext.broadcast(BenchmarkSearch(rows, length))
+        found = with_computed(found, [text_col, "hit_ranges", "hit_items"], fields, lambda shared=shared: shared.value.find)
     return found
 
 
