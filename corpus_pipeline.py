@@ -32,8 +32,8 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no run of words of a benchmark item."""
-    found = decontaminate.find_benchmark_runs(docs, read_table(spark, sf_dir, "benchmark"))
+    """Documents that hold no full run of words of a benchmark item; items too short for one, which any text may hold, drop none."""
+    found = decontaminate.find_benchmark_runs(docs, read_table(spark, sf_dir, "benchmark"), least_words=decontaminate.WINDOW_WORDS)
     return found.where(F.size("hit_ranges") == 0).select(docs.columns)
 
 

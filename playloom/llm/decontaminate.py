@@ -152,16 +152,17 @@ def _merged(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 def find_benchmark_runs(docs: DataFrame, benchmark: DataFrame, length: int = WINDOW_WORDS, text_col: str = "text",
                         item_col: str = "item_id", item_text_col: str = "text",
-                        block_bytes: int = BLOCK_BYTES) -> DataFrame:
+                        block_bytes: int = BLOCK_BYTES, least_words: int = 1) -> DataFrame:
     """``docs`` with the benchmark text found in each row.
 
     Adds ``n_words BIGINT``, ``hit_ranges ARRAY<STRUCT<first, after>>`` (word positions covered
     by any run, from 0, ``after`` exclusive, joined and in order) and ``hit_items
     ARRAY<STRING>`` (ids of the items found, distinct and sorted as strings). An item of fewer than ``length`` words counts
     as one run; an item without words, or a null text, is never found and has no words. An item without an id
-    marks ranges but isn't listed. Repeated items count once. All other columns of ``docs`` stay.
+    marks ranges but isn't listed. Items of fewer than ``least_words`` words are left out. Repeated items count once. All other columns of ``docs`` stay.
     """
-    items = benchmark.select(F.col(item_col).cast("string").alias("id"), F.col(item_text_col).alias("text")).where("text IS NOT NULL")
+    items = benchmark.select(F.col(item_col).cast("string").alias("id"), F.col(item_text_col).alias("text")).where(
+        F.regexp_count("text", F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")) >= least_words)
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_blocks = max(1, math.ceil(size / block_bytes))
     fields = "n_words bigint, hit_ranges array<struct<first:bigint,after:bigint>>, hit_items array<string>"

@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from playloom.llm import queries as Q
 from playloom.llm import secrets
+from playloom.llm.decontaminate import plain_words
 from tests.llm import model
 
 
@@ -120,7 +121,7 @@ def test_pipeline_stages(spark, folder, docs):
     assert not set(left["quality"]) & {i * 3 for i in range(60, 80)} and set(left["quality"]) >= {i * 3 for i in range(60)}
     groups = model.groups([(i, r.text) for i, r in left["quality"].items()], 5)
     assert set(left["near_duplicates"]) == {i for i, g in groups.items() if g[2]}
-    benchmark = model.corpus()[1]
+    benchmark = [item for item in model.corpus()[1] if len(plain_words(item[1])) >= 10]  # shorter ones drop no document
     assert set(left["decontamination"]) == {i for i, r in left["near_duplicates"].items() if not model.overlap(r.text, benchmark)[4]}
     assert set(left["secrets"]) == set(left["encoding"]) == set(left["decontamination"])
     for i, r in left["secrets"].items():
