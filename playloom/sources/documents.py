@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from playloom.sources import files, fs
 from playloom.sources.landing import landing_rows
 from playloom.sources.tables import written
 
@@ -25,6 +27,9 @@ def write_archive(track_pages: DataFrame, path: str) -> None:
     Files lie in folders named by listener and day. An empty body is no document and gets no file.
     """
     docs = landing_rows(track_pages).select("user_name", "day", "body").where("body != ''")
+    if fs.disk_path(docs.sparkSession, path):
+        files.write_groups(docs, path, ["user_name", "day"], F.col("body"))
+        return
     ends = docs.select(F.right("body", F.lit(1)).alias("end"))
     if ends.where("end != '}'").isEmpty():
         last = ["}"]
@@ -39,5 +44,8 @@ def write_archive(track_pages: DataFrame, path: str) -> None:
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """(user_name, day, path, body) of every archived document; listener and day come from its place, as text and date."""
+    if fs.disk_path(spark, path):
+        places = T.StructType([T.StructField("user_name", T.StringType()), T.StructField("day", T.DateType())])
+        return files.read_groups(spark, path, places, ["body"], lambda text: [(text,)]).select("user_name", "day", "path", "body")
     return (spark.read.schema("value string, user_name string, day date").text(path, wholetext=True)
             .select("user_name", "day", F.col("_metadata.file_path").alias("path"), F.col("value").alias("body")))

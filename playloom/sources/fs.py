@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def disk_path(spark: SparkSession, path: str) -> str | None:
+    """The plain path of a file or folder on a disk; None on any other storage."""
+    fs, p = _fs(spark, path)
+    return str(p.toUri().getPath()) if fs.getUri().getScheme() == "file" else None
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file (its name carries the information)."""
     fs, p = _fs(spark, path)

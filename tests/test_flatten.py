@@ -4,6 +4,7 @@ import csv
 import datetime as dt
 import glob
 import json
+import os
 
 import pytest
 
@@ -56,6 +57,18 @@ def test_archive_keeps_documents_byte_for_byte(spark, scratch_dir):
         J.rebuild_history(spark, f"{scratch_dir}/archive", f"{scratch_dir}/history", dt.datetime(2025, 1, 1))
 
 
+def test_archive_has_just_the_documents_and_is_listed_by_the_tasks(spark, scratch_dir):
+    # Made-up documents; one listener has no name.
+    pages = spark.createDataFrame([response(i, user, 19000 + day, f'{{"{user}": {day}}}') for i, (user, day) in enumerate(
+        (u, d) for u in ("a%b", "Ж", None) for d in range(3))], TRACK_PAGES)
+    documents.write_archive(pages, f"{scratch_dir}/archive")
+    assert [len(os.listdir(day)) for day in glob.glob(f"{scratch_dir}/archive/*/*")] == [1] * 9
+    found = documents.read_archive(spark, f"{scratch_dir}/archive")
+    assert found.inputFiles() == []
+    assert {(r.user_name, (r.day - dt.date(2022, 1, 8)).days, r.body) for r in found.collect()} == {
+        (u, d, f'{{"{u}": {d}}}') for u in ("a%b", "Ж", None) for d in range(3)}
+
+
 def test_missing_date_column_loads_nothing(spark):
     flat = spark.createDataFrame([("1", "a")], "`artist.#text` string, name string")
     mapped = map_to_staging(flat).drop("dt_listen")
