@@ -69,6 +69,17 @@ def test_archive_has_just_the_documents_and_is_listed_by_the_tasks(spark, scratc
         (u, d, f'{{"{u}": {d}}}') for u in ("a%b", "Ж", None) for d in range(3)}
 
 
+def test_flattened_files_stand_alone_and_are_listed_by_the_tasks(spark, scratch_dir):
+    # Made-up records, one with a field name that needs quoting.
+    track = {"name": "a\r\nb", "artist": {"#text": ""}, "odd`name": "\r"}
+    pages = spark.createDataFrame([response(i, "ann", 19000 + i, json.dumps({"recenttracks": {"track": [track] * 2}})) for i in range(3)], TRACK_PAGES)
+    columns = J.export_flattened(pages, f"{scratch_dir}/flat")
+    assert "odd`name" in columns
+    assert [len(os.listdir(day)) for day in glob.glob(f"{scratch_dir}/flat/*/*")] == [1] * 3
+    back = J.read_flattened(spark, f"{scratch_dir}/flat", columns)
+    assert back.inputFiles() == [] and [(r.song_name, r.artist_name) for r in back.collect()] == [("a\r\nb", "")] * 6
+
+
 def test_missing_date_column_loads_nothing(spark):
     flat = spark.createDataFrame([("1", "a")], "`artist.#text` string, name string")
     mapped = map_to_staging(flat).drop("dt_listen")
