@@ -218,7 +218,7 @@ def rekey_history(spark: SparkSession, history_root: str) -> str:
 
 def export_compact(track_pages: DataFrame, out_path: str) -> DataFrame:
     """One eight-column CSV with header per listener and day; returns the exported rows."""
-    rows = D.compact_export_rows(track_pages)
+    rows = written(D.compact_export_rows(track_pages), "compact-rows")
     csvio.write_csv(rows.drop("position"), out_path, partition_by=["user_name", "day"])
     return rows
 
