@@ -227,6 +227,7 @@ def export_projected(track_pages: DataFrame, out_path: str, quarantine_path: str
     """Ten-column CSVs of accepted records; rejected records go to the quarantine table."""
     accepted, rejected = D.projected_export_split(track_pages)
     rejected.write.mode("errorifexists").parquet(quarantine_path)
+    accepted = written(accepted, "projected-rows")
     csvio.write_csv(accepted.drop("position"), out_path, partition_by=["user_name", "day"])
     return accepted
 

@@ -166,6 +166,14 @@ def test_compact_export_parses_once_and_writes_only_the_files(spark, base, scrat
     assert "from_json" not in rows._jdf.queryExecution().toString()
 
 
+def test_projected_export_parses_once_and_writes_only_the_files(spark, base, scratch_dir):
+    import glob
+    import os
+    rows = J.export_projected(read_table(spark, base, "track_pages"), f"{scratch_dir}/projected", f"{scratch_dir}/quarantine")
+    assert {len(os.listdir(day)) for day in glob.glob(f"{scratch_dir}/projected/*/*")} == {1}
+    assert "from_json" not in rows._jdf.queryExecution().toString()
+
+
 def test_landing_replaces_only_written_days(spark, base, scratch_dir):
     pages = read_table(spark, base, "track_pages")
     path = f"{scratch_dir}/landing"
