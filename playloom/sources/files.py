@@ -73,7 +73,7 @@ def read_groups(spark: SparkSession, path: str, folders: T.StructType, columns:
                 records: Callable[[bytes], Iterable[Sequence[str | bytes | None]]]) -> DataFrame:
     """The ``records`` of every file as ``columns`` of text, then the values of its ``folders`` and its ``path``."""
     root, no_value, most = fs.disk_path(spark, path), NO_VALUE, BATCH_BYTES
-    tops = [name for name in fs.list_names(spark, path) if name.startswith(f"{folders.names[0]}=")]
+    tops = [name for name in sorted(os.listdir(root)) if name.startswith(f"{folders.names[0]}=")]
     names = [*folders.names, "path"]
 
     def batch(rows: list, places: list) -> pa.RecordBatch:
